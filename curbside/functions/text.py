@@ -55,3 +55,8 @@ def normalize_gender(c: Column | str) -> Column:
             .when(g == "m", F.lit("male"))
             .when(g == "f", F.lit("female"))
             .otherwise(g))
+
+
+def strip_space(c: Column | str) -> Column:
+    r"""Remove leading and trailing ASCII whitespace (space, \t, \n, \r, \f, \v)."""
+    return F.regexp_replace(_col(c), r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$", "")

@@ -97,3 +97,119 @@ def publish_order_view_file(spark: SparkSession, root: str, target: str | None =
     target = target or new_scratch_path(spark, "order_view_file")
     write_parquet(ov.order_view_lake(_t(spark, root)), target, files=files, overwrite=overwrite)
     return spark.read.parquet(target)
+
+
+# Sales reports -------------------------------------------------------------
+
+from curbside.plans import sales as _sales  # noqa: E402
+
+
+def daily_truck_sales(spark: SparkSession, root: str) -> DataFrame:
+    return _sales.daily_truck_sales(_t(spark, root))
+
+
+def monthly_city_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return _sales.monthly_city_revenue(_t(spark, root))
+
+
+def menu_item_sales(spark: SparkSession, root: str) -> DataFrame:
+    return _sales.menu_item_sales(_t(spark, root))
+
+
+def top_items_per_truck(spark: SparkSession, root: str) -> DataFrame:
+    return _sales.top_items_per_truck(_t(spark, root))
+
+
+def basket_size_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return _sales.basket_size_histogram(_t(spark, root))
+
+
+def hourly_demand_profile(spark: SparkSession, root: str) -> DataFrame:
+    return _sales.hourly_demand_profile(_t(spark, root))
+
+
+def channel_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return _sales.channel_mix_by_month(_t(spark, root))
+
+
+def location_rank_in_city(spark: SparkSession, root: str) -> DataFrame:
+    return _sales.location_rank_in_city(_t(spark, root))
+
+
+def revenue_rollup_geo(spark: SparkSession, root: str) -> DataFrame:
+    return _sales.revenue_rollup_geo(_t(spark, root))
+
+
+def franchise_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return _sales.franchise_revenue(_t(spark, root))
+
+
+def truck_utilization(spark: SparkSession, root: str) -> DataFrame:
+    return _sales.truck_utilization(_t(spark, root))
+
+
+def shift_performance(spark: SparkSession, root: str) -> DataFrame:
+    return _sales.shift_performance(_t(spark, root))
+
+
+def service_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return _sales.service_time_percentiles(_t(spark, root))
+
+
+def order_value_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return _sales.order_value_percentiles(_t(spark, root))
+
+
+def running_revenue_per_truck(spark: SparkSession, root: str) -> DataFrame:
+    return _sales.running_revenue_per_truck(_t(spark, root))
+
+
+def yoy_truck_growth(spark: SparkSession, root: str) -> DataFrame:
+    return _sales.yoy_truck_growth(_t(spark, root))
+
+
+def truck_class_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return _sales.truck_class_revenue(_t(spark, root))
+
+
+def ev_fleet_share(spark: SparkSession, root: str) -> DataFrame:
+    return _sales.ev_fleet_share(_t(spark, root))
+
+
+def menu_margin(spark: SparkSession, root: str) -> DataFrame:
+    return _sales.menu_margin(_t(spark, root))
+
+
+def item_pair_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    return _sales.item_pair_cooccurrence(_t(spark, root))
+
+
+def city_channel_revenue_pivot(spark: SparkSession, root: str) -> DataFrame:
+    return _sales.city_channel_revenue_pivot(_t(spark, root))
+
+
+def location_truck_visits(spark: SparkSession, root: str) -> DataFrame:
+    return _sales.location_truck_visits(_t(spark, root))
+
+
+def order_line_view(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the line-level view partitioned by order month into ``target``
+    (a new folder by default) and return it read back."""
+    target = target or new_scratch_path(spark, "order_line_view")
+    from pyspark.sql import functions as F
+    view = _sales.order_line_view(_t(spark, root))
+    view.withColumn("order_month", F.date_format("order_time", "yyyy-MM")).write \
+        .mode("overwrite").partitionBy("order_month").parquet(target)
+    return spark.read.parquet(target).select(*_sales.ORDER_LINE_VIEW_COLUMNS)
+
+
+def truck_fleet_summary(spark: SparkSession, root: str) -> DataFrame:
+    return _sales.truck_fleet_summary(_t(spark, root))
+
+
+def truck_menu_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return _sales.truck_menu_catalog(_t(spark, root))
+
+
+def franchise_truck_counts(spark: SparkSession, root: str) -> DataFrame:
+    return _sales.franchise_truck_counts(_t(spark, root))
