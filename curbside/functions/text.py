@@ -43,8 +43,8 @@ def normalize_channel(c: Column | str) -> Column:
 
 
 def normalize_code(c: Column | str) -> Column:
-    """Currency or country code trimmed and upper-cased."""
-    return F.upper(F.trim(_col(c)))
+    """Currency or country code trimmed of whitespace and upper-cased."""
+    return F.upper(strip_space(c))
 
 
 def normalize_gender(c: Column | str) -> Column:

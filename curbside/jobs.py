@@ -213,3 +213,118 @@ def truck_menu_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def franchise_truck_counts(spark: SparkSession, root: str) -> DataFrame:
     return _sales.franchise_truck_counts(_t(spark, root))
+
+
+# Customer analytics ----------------------------------------------------
+
+from curbside.plans import customers as _customers  # noqa: E402
+from curbside.plans import menu as _menu  # noqa: E402
+from curbside.plans import quality as _quality  # noqa: E402
+
+
+def churn_risk_customers(spark: SparkSession, root: str) -> DataFrame:
+    return _customers.churn_risk_customers(_t(spark, root))
+
+
+def top_customers_per_city(spark: SparkSession, root: str) -> DataFrame:
+    return _customers.top_customers_per_city(_t(spark, root))
+
+
+def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    return _customers.customer_lifetime_value(_t(spark, root))
+
+
+def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    return _customers.customer_rfm_scores(_t(spark, root))
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return _customers.customer_cohort_retention(_t(spark, root))
+
+
+def customer_order_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return _customers.customer_order_gaps(_t(spark, root))
+
+
+def new_vs_returning_orders(spark: SparkSession, root: str) -> DataFrame:
+    return _customers.new_vs_returning_orders(_t(spark, root))
+
+
+def loyalty_share_by_city(spark: SparkSession, root: str) -> DataFrame:
+    return _customers.loyalty_share_by_city(_t(spark, root))
+
+
+def customer_demographics_sales(spark: SparkSession, root: str) -> DataFrame:
+    return _customers.customer_demographics_sales(_t(spark, root))
+
+
+def favourite_brand_match(spark: SparkSession, root: str) -> DataFrame:
+    return _customers.favourite_brand_match(_t(spark, root))
+
+
+def customer_email_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return _customers.customer_email_duplicates(_t(spark, root))
+
+
+def repeat_purchase_rate_by_brand(spark: SparkSession, root: str) -> DataFrame:
+    return _customers.repeat_purchase_rate_by_brand(_t(spark, root))
+
+
+def order_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return _quality.order_total_reconciliation(_t(spark, root))
+
+
+def orphan_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    return _quality.orphan_order_lines(_t(spark, root))
+
+
+def orders_without_lines(spark: SparkSession, root: str) -> DataFrame:
+    return _quality.orders_without_lines(_t(spark, root))
+
+
+def unknown_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
+    return _quality.unknown_dimension_keys(_t(spark, root))
+
+
+def duplicate_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
+    return _quality.duplicate_dimension_keys(_t(spark, root))
+
+
+def conflicting_order_versions(spark: SparkSession, root: str) -> DataFrame:
+    return _quality.conflicting_order_versions(_t(spark, root))
+
+
+def data_quality_profile(spark: SparkSession, root: str) -> DataFrame:
+    return _quality.data_quality_profile(_t(spark, root))
+
+
+def price_deviation(spark: SparkSession, root: str) -> DataFrame:
+    return _quality.price_deviation(_t(spark, root))
+
+
+def currency_consistency(spark: SparkSession, root: str) -> DataFrame:
+    return _quality.currency_consistency(_t(spark, root))
+
+
+def discount_usage(spark: SparkSession, root: str) -> DataFrame:
+    return _quality.discount_usage(_t(spark, root))
+
+
+def menu_health_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return _menu.menu_health_metrics(_t(spark, root))
+
+
+def health_flag_sales(spark: SparkSession, root: str) -> DataFrame:
+    return _menu.health_flag_sales(_t(spark, root))
+
+
+def city_reference_clean(spark: SparkSession, root: str) -> DataFrame:
+    return _menu.city_reference_clean(_t(spark, root))
+
+
+def deduplicate_order_lines(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the distinct order lines as the cleaned line table in ``target``
+    (a new folder by default) and return it read back."""
+    target = target or new_scratch_path(spark, "order_detail_clean")
+    write_parquet(_quality.deduplicate_order_lines(_t(spark, root)), target, files=None, overwrite=True)
+    return spark.read.parquet(target)
