@@ -328,3 +328,25 @@ def deduplicate_order_lines(spark: SparkSession, root: str, target: str | None =
     target = target or new_scratch_path(spark, "order_detail_clean")
     write_parquet(_quality.deduplicate_order_lines(_t(spark, root)), target, files=None, overwrite=True)
     return spark.read.parquet(target)
+
+
+# Loads, audits and quarantine ---------------------------------------------
+
+from curbside.plans import pipeline as _pipeline  # noqa: E402
+from curbside.schemas import ALL_TABLES  # noqa: E402
+from curbside.sources import ingest as _ingest  # noqa: E402
+
+
+def typed_cast_rejects(spark: SparkSession, root: str, quarantine: str | None = None,
+                       clean_root: str | None = None) -> DataFrame:
+    """Write failing fields to a quarantine table and the passing rows to
+    clean tables; return the quarantine table."""
+    quarantine = quarantine or new_scratch_path(spark, "quarantine")
+    clean_root = clean_root or new_scratch_path(spark, "clean")
+    return _pipeline.quarantine_load(spark, _t(spark, root), quarantine, clean_root)
+
+
+def load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Files, rows and first-column counts of each stored table."""
+    t = _t(spark, root)
+    return _ingest.load_audit(spark, {n: t[n] for n in ALL_TABLES})

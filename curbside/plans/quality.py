@@ -209,3 +209,66 @@ def discount_usage(t: Tables) -> DataFrame:
     return j.select("month", "discounted_orders", "order_discount",
                     F.coalesce("discounted_lines", F.lit(0)).cast("bigint").alias("discounted_lines"),
                     "line_discount")
+
+
+# Field checks of the strict typed load that real extracts fail, as
+# (table, column, rule); each rule applies to non-NULL, non-empty text.
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+CAST_CHECKS = [
+    ("order_header", "order_ts", "timestamp"),
+    ("order_header", "order_currency", "max3"),
+    ("order_header", "order_tax_amount", "decimal"),
+    ("order_header", "order_discount_amount", "decimal"),
+    ("order_detail", "quantity", "quantity"),
+    ("menu", "menu_item_health_metrics_obj", "json"),
+    ("country", "city_population", "digits"),
+    ("country", "iso_currency", "max3"),
+]
+
+
+def _passes(text, rule: str):
+    if rule == "timestamp":
+        return parse_order_time(text).isNotNull()
+    if rule == "max3":
+        return F.char_length(text) <= 3
+    if rule == "decimal":
+        return text.rlike(DECIMAL_TEXT)
+    if rule == "quantity":
+        return text.try_cast("decimal(38,10)").between(-99999, 99999)
+    if rule == "json":
+        return F.try_parse_json(text).isNotNull()
+    if rule == "digits":
+        return text.rlike("^[0-9]+$")
+    raise ValueError(rule)
+
+
+def cast_failures(df: DataFrame, table: str) -> DataFrame:
+    """One row per failing field of ``table`` (repeated rows repeat)."""
+    checks = [(c, r) for t, c, r in CAST_CHECKS if t == table]
+    row_id = F.col(df.columns[0]).cast("bigint")
+    fails = []
+    for col, rule in checks:
+        text = F.col(col).cast("string")
+        bad = text.isNotNull() & (text != "") & ~F.coalesce(_passes(text, rule), F.lit(False))
+        fails.append(F.when(bad, F.struct(F.lit(col).alias("column_name"), text.alias("bad_value"))))
+    exploded = df.select(row_id.alias("row_id"),
+                         F.explode(F.filter(F.array(*fails), lambda x: x.isNotNull())).alias("f"))
+    return exploded.select(F.lit(table).alias("table_name"), "f.column_name", "row_id", "f.bad_value")
+
+
+def passing_rows(df: DataFrame, table: str) -> DataFrame:
+    """The rows of ``table`` whose checked fields all pass."""
+    ok = F.lit(True)
+    for t, col, rule in CAST_CHECKS:
+        if t == table:
+            text = F.col(col).cast("string")
+            ok = ok & (text.isNull() | (text == "") | F.coalesce(_passes(text, rule), F.lit(False)))
+    return df.where(ok)
+
+
+CHECKED_TABLES = ["order_header", "order_detail", "menu", "country"]
+
+
+def typed_cast_rejects(t: Tables) -> DataFrame:
+    """Every field occurrence that would fail the strict typed load."""
+    return reduce(DataFrame.unionAll, [cast_failures(t[n], n) for n in CHECKED_TABLES])

@@ -198,3 +198,26 @@ def _source_columns() -> dict[str, list[tuple[str, bool]]]:
 
 DATA_QUALITY_PROFILE_SQL = " UNION ALL ".join(
     _profile(t, cols) for t, cols in _source_columns().items())
+
+
+def _reject(table: str, col: str, row_id: str, bad: str) -> str:
+    v = f"CAST({col} AS VARCHAR)"
+    return (f"SELECT '{table}' AS table_name, '{col}' AS column_name, "
+            f"CAST({row_id} AS BIGINT) AS row_id, {v} AS bad_value FROM {table} "
+            f"WHERE {v} IS NOT NULL AND {v} <> '' AND NOT coalesce({bad}, FALSE)")
+
+
+_TS_OK = f"({parsed_ts('order_ts')}) IS NOT NULL"
+
+TYPED_CAST_REJECTS_SQL = " UNION ALL ".join([
+    _reject("order_header", "order_ts", "order_id", _TS_OK),
+    _reject("order_header", "order_currency", "order_id", "char_length(order_currency) <= 3"),
+    _reject("order_header", "order_tax_amount", "order_id",
+            "regexp_full_match(order_tax_amount, '-?[0-9]+(\\.[0-9]+)?')"),
+    _reject("order_header", "order_discount_amount", "order_id",
+            "regexp_full_match(order_discount_amount, '-?[0-9]+(\\.[0-9]+)?')"),
+    _reject("order_detail", "quantity", "order_detail_id", "quantity BETWEEN -99999 AND 99999"),
+    _reject("menu", "menu_item_health_metrics_obj", "menu_id", "json_valid(menu_item_health_metrics_obj)"),
+    _reject("country", "city_population", "country_id", "regexp_full_match(city_population, '[0-9]+')"),
+    _reject("country", "iso_currency", "country_id", "char_length(iso_currency) <= 3"),
+])
