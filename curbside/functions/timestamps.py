@@ -31,3 +31,19 @@ def parse_order_time(c: Column | str) -> Column:
 def month_start(ts: Column | str) -> Column:
     """First day of the month of a timestamp or date, as a date."""
     return F.trunc(F.to_date(_col(ts)), "month")
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def wall_clock_to_instant(ts: Column | str) -> Column:
+    """A ``timestamp_ntz`` wall-clock time as the ``timestamp`` instant with
+    the same reading in UTC, whatever the session time zone. Event-time
+    watermarks need an instant type."""
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(ts))
+    return F.timestamp_micros(micros)
+
+
+def instant_to_wall_clock(ts: Column | str) -> Column:
+    """Inverse of :func:`wall_clock_to_instant`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.lit(_EPOCH).cast("timestamp_ntz"))
