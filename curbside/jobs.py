@@ -350,3 +350,38 @@ def load_audit(spark: SparkSession, root: str) -> DataFrame:
     """Files, rows and first-column counts of each stored table."""
     t = _t(spark, root)
     return _ingest.load_audit(spark, {n: t[n] for n in ALL_TABLES})
+
+
+# Sketches, arrivals and models -----------------------------------------
+
+from curbside.plans import approx as _approx  # noqa: E402
+from curbside.plans import arrivals as _arrivals  # noqa: E402
+from curbside.plans import ml as _ml  # noqa: E402
+
+
+def approx_distinct_customers_per_truck(spark: SparkSession, root: str) -> DataFrame:
+    return _approx.approx_distinct_customers_per_truck(_t(spark, root))
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return _approx.approx_order_value_quantiles(_t(spark, root))
+
+
+def approx_item_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
+    return _approx.approx_item_heavy_hitters(_t(spark, root))
+
+
+def late_order_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return _arrivals.late_order_arrivals(_t(spark, root))
+
+
+def customer_segments_kmeans(spark: SparkSession, root: str) -> DataFrame:
+    return _ml.customer_segments_kmeans(_t(spark, root))
+
+
+def daily_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return _ml.daily_demand_forecast(_t(spark, root))
+
+
+def item_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return _ml.item_recommendations(_t(spark, root))
