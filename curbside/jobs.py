@@ -11,13 +11,23 @@ checkpoint folder (``spark.checkpoint.dir``) and can be given explicitly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbside.operators import dimensions as dims
 from curbside.operators import orders as ords
+from curbside.plans import approx as _approx
+from curbside.plans import arrivals as _arrivals
+from curbside.plans import customers as _customers
+from curbside.plans import menu as _menu
+from curbside.plans import ml as _ml
 from curbside.plans import order_view as ov
+from curbside.plans import pipeline as _pipeline
+from curbside.plans import quality as _quality
+from curbside.plans import sales as _sales
+from curbside.schemas import ALL_TABLES, LAKE_TABLES
+from curbside.sources import ingest as _ingest
 from curbside.sources.catalog import register_parquet_tables
 from curbside.sources.sinks import new_scratch_path, write_parquet
-from curbside.schemas import LAKE_TABLES
 from curbside.tables import Tables
 
 
@@ -101,8 +111,6 @@ def publish_order_view_file(spark: SparkSession, root: str, target: str | None =
 
 # Sales reports -------------------------------------------------------------
 
-from curbside.plans import sales as _sales  # noqa: E402
-
 
 def daily_truck_sales(spark: SparkSession, root: str) -> DataFrame:
     return _sales.daily_truck_sales(_t(spark, root))
@@ -196,7 +204,6 @@ def order_line_view(spark: SparkSession, root: str, target: str | None = None) -
     """Write the line-level view partitioned by order month into ``target``
     (a new folder by default) and return it read back."""
     target = target or new_scratch_path(spark, "order_line_view")
-    from pyspark.sql import functions as F
     view = _sales.order_line_view(_t(spark, root))
     view.withColumn("order_month", F.date_format("order_time", "yyyy-MM")).write \
         .mode("overwrite").partitionBy("order_month").parquet(target)
@@ -217,10 +224,6 @@ def franchise_truck_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # Customer analytics ----------------------------------------------------
 
-from curbside.plans import customers as _customers  # noqa: E402
-from curbside.plans import menu as _menu  # noqa: E402
-from curbside.plans import quality as _quality  # noqa: E402
-
 
 def churn_risk_customers(spark: SparkSession, root: str) -> DataFrame:
     return _customers.churn_risk_customers(_t(spark, root))
@@ -332,10 +335,6 @@ def deduplicate_order_lines(spark: SparkSession, root: str, target: str | None =
 
 # Loads, audits and quarantine ---------------------------------------------
 
-from curbside.plans import pipeline as _pipeline  # noqa: E402
-from curbside.schemas import ALL_TABLES  # noqa: E402
-from curbside.sources import ingest as _ingest  # noqa: E402
-
 
 def typed_cast_rejects(spark: SparkSession, root: str, quarantine: str | None = None,
                        clean_root: str | None = None) -> DataFrame:
@@ -354,10 +353,6 @@ def load_audit(spark: SparkSession, root: str) -> DataFrame:
 
 # Sketches, arrivals and models -----------------------------------------
 
-from curbside.plans import approx as _approx  # noqa: E402
-from curbside.plans import arrivals as _arrivals  # noqa: E402
-from curbside.plans import ml as _ml  # noqa: E402
-
 
 def approx_distinct_customers_per_truck(spark: SparkSession, root: str) -> DataFrame:
     return _approx.approx_distinct_customers_per_truck(_t(spark, root))
