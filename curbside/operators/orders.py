@@ -61,21 +61,37 @@ def mean_as_double(df: DataFrame, name: str) -> Column:
     return F.avg(name)
 
 
+def lines_by_order(detail: DataFrame, *cols: str) -> DataFrame:
+    """Order lines hash-partitioned on ``order_id``.
+
+    Every order-level step after it (the semi join to headers, a distinct
+    over all line columns, a count of distinct items, the per-order
+    aggregate) groups on ``order_id`` or a superset of it, so all of them
+    reuse this one exchange. Without it Spark shuffles the lines once per
+    step whenever the header side is broadcast. Orders hold a handful of
+    lines, so no partition is skewed by it.
+    """
+    picked = detail.select(*cols) if cols else detail
+    return picked.repartition(F.col("order_id"))
+
+
 def order_metrics(header: DataFrame, detail: DataFrame, profile: str = LAKE) -> DataFrame:
     """Basket metrics per identified order that has lines.
 
     Lines are reduced to identified orders with a left semi join (no
-    distinct key list is materialised) and grouped once by ``order_id``.
-    Lake rules return the unit-price mean as double; warehouse rules keep
-    it as an exact decimal mean rounded half up to 8 places.
+    distinct key list is materialised) and grouped by ``order_id``; the
+    lines cross the network once (:func:`lines_by_order`), even for the
+    distinct item count. Lake rules return the unit-price mean as double;
+    warehouse rules keep it as an exact decimal mean rounded half up to 8
+    places.
     """
     _check(profile)
     ids = header.where(F.col("customer_id").isNotNull()).select(
         F.col("order_id").cast("bigint").alias("order_id"))
-    lines = detail.select(
+    lines = lines_by_order(detail.select(
         F.col("order_id").cast("bigint").alias("order_id"),
         "menu_item_id", "quantity", "unit_price",
-    ).join(ids, "order_id", "left_semi")
+    )).join(ids, "order_id", "left_semi")
     if profile == LAKE:
         price_mean = mean_as_double(lines, "unit_price").alias("avg_unit_price")
     else:
@@ -91,12 +107,13 @@ def order_metrics(header: DataFrame, detail: DataFrame, profile: str = LAKE) ->
 def sales_lines(header: DataFrame, detail: DataFrame) -> DataFrame:
     """Distinct order lines whose order exists in the header table.
 
-    The semi join hash-partitions lines by ``order_id``; the following
-    distinct groups on all columns, a superset of ``order_id``, so Spark
-    reuses that partitioning and the reduction costs one shuffle.
+    The lines are hash-partitioned by ``order_id`` once
+    (:func:`lines_by_order`); the semi join, the distinct over all columns
+    (a superset of ``order_id``) and any later per-order aggregate reuse
+    that partitioning, so the reduction costs one shuffle of the lines.
     """
     ids = header.select("order_id")
-    return detail.join(ids, "order_id", "left_semi").select(*detail.columns).distinct()
+    return lines_by_order(detail).join(ids, "order_id", "left_semi").select(*detail.columns).distinct()
 
 
 def header_times(header: DataFrame, *cols: str) -> DataFrame:
