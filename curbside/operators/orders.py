@@ -105,15 +105,20 @@ def order_metrics(header: DataFrame, detail: DataFrame, profile: str = LAKE) ->
 
 
 def sales_lines(header: DataFrame, detail: DataFrame) -> DataFrame:
-    """Distinct order lines whose order exists in the header table.
-
-    The lines are hash-partitioned by ``order_id`` once
-    (:func:`lines_by_order`); the semi join, the distinct over all columns
-    (a superset of ``order_id``) and any later per-order aggregate reuse
-    that partitioning, so the reduction costs one shuffle of the lines.
+    """Order lines whose order exists in the header table, exact copies
+    counted once.
+
+    Lines that share an ``order_detail_id`` are copies of one record, so one
+    row per (``order_id``, ``order_detail_id``) is the same as one row per
+    distinct line; keying on the two ids instead of all nine columns lets
+    the scan read only the columns a report uses. The lines are
+    hash-partitioned by ``order_id`` once (:func:`lines_by_order`); the semi
+    join, the de-duplication and any later per-order aggregate reuse that
+    partitioning, so the reduction costs one shuffle of the lines.
     """
     ids = header.select("order_id")
-    return lines_by_order(detail).join(ids, "order_id", "left_semi").select(*detail.columns).distinct()
+    return (lines_by_order(detail).join(ids, "order_id", "left_semi")
+            .dropDuplicates(["order_id", "order_detail_id"]))
 
 
 def header_times(header: DataFrame, *cols: str) -> DataFrame:

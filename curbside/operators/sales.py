@@ -22,6 +22,15 @@ from pyspark.sql import functions as F
 from curbside.functions import parse_order_time
 from curbside.operators.orders import sales_lines
 
+
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row frame (a global aggregate) to every
+    row of ``df``. The one row is broadcast, a size bound that holds at any
+    scale, and matched on a constant key, so ``df`` is never shuffled."""
+    return (df.withColumn("_one", F.lit(1))
+            .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one"))
+
+
 def zero_money() -> Column:
     """Zero as money (decimal(38,4))."""
     return F.lit(0).cast("decimal(38,4)")
@@ -60,9 +69,11 @@ def revenue_by(groups: DataFrame, totals: DataFrame, keys: list[str]) -> DataFra
     """Sum order totals per group.
 
     ``groups`` holds (order_id, *keys) rows; it is made distinct first so an
-    order counts once per group. Orders without lines add 0 revenue.
+    order counts once per group. Orders without lines add 0 revenue. The
+    combinations are hash-partitioned on ``order_id`` before the distinct,
+    so the distinct and the join to the per-order totals share one shuffle.
     """
-    g = groups.select("order_id", *keys).distinct()
+    g = groups.select("order_id", *keys).repartition(F.col("order_id")).distinct()
     return g.join(totals, "order_id", "left").groupBy(*keys).agg(
         F.count(F.lit(1)).alias("orders"),
         F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines"),

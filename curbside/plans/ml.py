@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from curbside.operators.orders import sales_lines
 from curbside.operators.ranking import global_row_number
-from curbside.operators.sales import with_time
+from curbside.operators.sales import with_scalars, with_time
 from curbside.plans.customers import customer_lifetime_value
 from curbside.tables import Tables
 
@@ -85,7 +85,7 @@ def daily_demand_forecast(t: Tables, days: int = FORECAST_DAYS, weeks: int = HIS
     last = units.agg(F.max("day").alias("_last")) if as_of is None else \
         t.spark.range(1).select(F.lit(as_of).cast("date").alias("_last"))
     window_start = F.date_sub(F.col("_last"), 7 * weeks - 1)
-    recent = units.withColumn("_k", F.lit(1)).join(last.withColumn("_k", F.lit(1)), "_k").where(
+    recent = with_scalars(units, last).where(
         (F.col("day") >= window_start) & (F.col("day") <= F.col("_last")))
     pairs = recent.select("truck_id", "menu_item_id", "_last").distinct()
     targets = pairs.select("*", F.explode(F.sequence(F.lit(1), F.lit(days))).alias("_ahead")).withColumn(

@@ -16,7 +16,7 @@ from curbside.functions import normalize_channel, truck_class
 from curbside.functions.text import strip_space
 from curbside.operators.orders import sales_lines
 from curbside.operators.quantiles import exact_percentiles
-from curbside.operators.sales import zero_money, order_totals, revenue_by, with_time
+from curbside.operators.sales import order_totals, revenue_by, with_scalars, with_time, zero_money
 from curbside.tables import Tables
 
 
@@ -84,8 +84,7 @@ def basket_size_histogram(t: Tables) -> DataFrame:
 
 
 def _with_share(per_group: DataFrame, totals: DataFrame, keys: list[str]) -> DataFrame:
-    joined = per_group.join(totals, keys, "inner") if keys else \
-        per_group.withColumn("_k", F.lit(1)).join(totals.withColumn("_k", F.lit(1)), "_k").drop("_k")
+    joined = per_group.join(totals, keys, "inner") if keys else with_scalars(per_group, totals)
     return joined.withColumn("share", F.col("orders") / F.col("_all")).drop("_all")
 
 
@@ -321,8 +320,7 @@ def item_pair_cooccurrence(t: Tables, min_together: int = 20) -> DataFrame:
         F.col("together") >= min_together)
     ca = item_counts.select(F.col("menu_item_id").alias("item_a"), F.col("cnt").alias("ca"))
     cb = item_counts.select(F.col("menu_item_id").alias("item_b"), F.col("cnt").alias("cb"))
-    j = (together.join(ca, "item_a").join(cb, "item_b")
-         .withColumn("_k", F.lit(1)).join(n_baskets.withColumn("_k", F.lit(1)), "_k"))
+    j = with_scalars(together.join(ca, "item_a").join(cb, "item_b"), n_baskets)
     support = F.col("together") / F.col("N")
     return j.select(
         "item_a", "item_b", F.col("together").cast("bigint"), support.alias("support"),
