@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from curbside.functions import normalize_channel, truck_class
 from curbside.functions.text import strip_space
+from curbside.operators.cooccurrence import pair_counts
 from curbside.operators.orders import sales_lines
 from curbside.operators.quantiles import exact_percentiles
+from curbside.operators.ranking import global_row_number
 from curbside.operators.sales import order_totals, revenue_by, with_scalars, with_time, zero_money
 from curbside.tables import Tables
 
@@ -300,24 +302,35 @@ def menu_margin(t: Tables) -> DataFrame:
     return j.select("menu_item_id", "units", "revenue", "cost", "margin", share.alias("margin_share"))
 
 
+# Frequent items up to this count are broadcast to the baskets; the count is
+# measured before the join, and larger item sets are joined by a shuffle.
+BROADCAST_ITEMS = 100_000
+
+
 def item_pair_cooccurrence(t: Tables, min_together: int = 20) -> DataFrame:
     """Support, confidence and lift of item pairs bought in one order.
 
     A pair can only reach ``min_together`` baskets if each item does, so
     items are first pruned to those in at least that many baskets (exact
-    Apriori pruning); pairs are then formed within each basket only.
+    Apriori pruning) and given dense indices. Pair counts are the entries
+    of the basket-item Gram matrix (:func:`pair_counts`), summed over tasks;
+    no basket's pairs are listed as rows.
     """
     lines = sales_lines(t["order_header"], t["order_detail"])
     basket = lines.select("order_id", "menu_item_id").where(F.col("menu_item_id").isNotNull()).distinct()
     n_baskets = basket.agg(F.count_distinct("order_id").alias("N"))
     item_counts = basket.groupBy("menu_item_id").agg(F.count(F.lit(1)).alias("cnt"))
     frequent = item_counts.where(F.col("cnt") >= min_together).select("menu_item_id")
-    fb = basket.join(frequent, "menu_item_id", "left_semi")
-    a = fb.select("order_id", F.col("menu_item_id").alias("item_a"))
-    b = fb.select("order_id", F.col("menu_item_id").alias("item_b"))
-    pairs = a.join(b, "order_id").where(F.col("item_a") < F.col("item_b"))
-    together = pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("together")).where(
+    index = global_row_number(frequent, [F.asc("menu_item_id")], "_idx").withColumn(
+        "_idx", F.col("_idx") - 1)
+    n_items = index.count()
+    side = F.broadcast(index) if n_items <= BROADCAST_ITEMS else index
+    memberships = basket.join(side, "menu_item_id").select("order_id", "_idx")
+    counts = pair_counts(memberships, "order_id", "_idx", n_items).where(
         F.col("together") >= min_together)
+    ia = index.select(F.col("_idx").alias("a"), F.col("menu_item_id").alias("item_a"))
+    ib = index.select(F.col("_idx").alias("b"), F.col("menu_item_id").alias("item_b"))
+    together = counts.join(ia, "a").join(ib, "b").select("item_a", "item_b", "together")
     ca = item_counts.select(F.col("menu_item_id").alias("item_a"), F.col("cnt").alias("ca"))
     cb = item_counts.select(F.col("menu_item_id").alias("item_b"), F.col("cnt").alias("cb"))
     j = with_scalars(together.join(ca, "item_a").join(cb, "item_b"), n_baskets)
