@@ -31,3 +31,14 @@ def test_matches_sql(spark, request, which, name, module):
     folder = request.getfixturevalue(which)
     job = getattr(jobs, name)
     assert_same_rows(job(spark, folder), getattr(module, name.upper() + "_SQL"), folder)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_order_gaps_with_hot_customers_split(spark, request, which):
+    """With a threshold low enough that many customers count as hot (and
+    are split by day), the gaps equal the SQL statement's."""
+    from curbside.plans import customers
+    from curbside.tables import Tables
+    folder = request.getfixturevalue(which)
+    df = customers.customer_order_gaps(Tables.from_folder(spark, folder), hot_rows=2)
+    assert_same_rows(df, customers_sql.CUSTOMER_ORDER_GAPS_SQL, folder)
