@@ -65,6 +65,17 @@ def with_time(header: DataFrame) -> DataFrame:
     })
 
 
+def order_combos(df: DataFrame, *cols) -> DataFrame:
+    """Distinct (order_id, *cols) rows, hash-partitioned on ``order_id``.
+
+    Partitioning on the order alone before the distinct means a later join
+    or aggregate on ``order_id`` reuses this exchange instead of shuffling
+    the combinations a second time; Spark drops the repartition when the
+    rows are already partitioned that way.
+    """
+    return df.select("order_id", *cols).repartition(F.col("order_id")).distinct()
+
+
 def revenue_by(groups: DataFrame, totals: DataFrame, keys: list[str]) -> DataFrame:
     """Sum order totals per group.
 
@@ -73,7 +84,7 @@ def revenue_by(groups: DataFrame, totals: DataFrame, keys: list[str]) -> DataFra
     combinations are hash-partitioned on ``order_id`` before the distinct,
     so the distinct and the join to the per-order totals share one shuffle.
     """
-    g = groups.select("order_id", *keys).repartition(F.col("order_id")).distinct()
+    g = order_combos(groups, *keys)
     return g.join(totals, "order_id", "left").groupBy(*keys).agg(
         F.count(F.lit(1)).alias("orders"),
         F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbside.operators.sales import order_combos
 from curbside.tables import Tables
 
 # Relative standard deviation of the distinct-count sketch; the reported
@@ -50,7 +51,7 @@ def approx_item_heavy_hitters(t: Tables, share: float = 0.05) -> DataFrame:
     """
     lines = t["order_detail"].where(F.col("menu_item_id").isNotNull()).groupBy(
         "order_id", "menu_item_id").agg(F.count(F.lit(1)).alias("n"))
-    pairs = t["order_header"].select("order_id", "truck_id").distinct()
+    pairs = order_combos(t["order_header"], "truck_id")
     countries = t["truck"].select("truck_id", "country").distinct()
     order_country = pairs.join(countries, "truck_id").select("order_id", "country").distinct()
     counts = lines.join(order_country, "order_id").groupBy("country", "menu_item_id").agg(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curbside.functions import normalize_code, parse_order_time
+from curbside.operators.sales import order_combos
 from curbside.schemas import ALL_TABLES
 from curbside.tables import Tables
 
@@ -23,7 +24,7 @@ def order_total_reconciliation(t: Tables) -> DataFrame:
     """Header amounts that differ from the sum of their line prices."""
     lines = (t["order_detail"].where(F.col("menu_item_id").isNotNull() & F.col("price").isNotNull())
              .distinct().groupBy("order_id").agg(F.sum("price").alias("line_total")))
-    pairs = t["order_header"].select("order_id", "order_amount").distinct()
+    pairs = order_combos(t["order_header"], "order_amount")
     j = pairs.join(lines, "order_id", "left").withColumn(
         "line_total", F.coalesce("line_total", F.lit(0).cast("decimal(38,4)")).cast("decimal(38,4)"))
     j = j.where(~F.col("order_amount").eqNullSafe(F.col("line_total")))
@@ -180,7 +181,7 @@ def currency_consistency(t: Tables) -> DataFrame:
         F.col("code").isNotNull())
     expected = trucks.join(codes, "country").groupBy("truck_id").agg(
         F.array_sort(F.collect_set("code")).alias("expected"))
-    combos = t["order_header"].select("order_id", "truck_id", "order_currency").distinct()
+    combos = order_combos(t["order_header"], "truck_id", "order_currency")
     j = combos.join(expected, "truck_id")
     cur = normalize_code("order_currency")
     bad = cur.isNull() | ~F.array_contains(F.col("expected"), cur)

@@ -18,7 +18,14 @@ from curbside.operators.cooccurrence import pair_counts
 from curbside.operators.orders import sales_lines
 from curbside.operators.quantiles import exact_percentiles
 from curbside.operators.ranking import global_row_number
-from curbside.operators.sales import order_totals, revenue_by, with_scalars, with_time, zero_money
+from curbside.operators.sales import (
+    order_combos,
+    order_totals,
+    revenue_by,
+    with_scalars,
+    with_time,
+    zero_money,
+)
 from curbside.tables import Tables
 
 
@@ -63,7 +70,7 @@ def top_items_per_truck(t: Tables, top: int = 3) -> DataFrame:
     only the best rows per truck before the final shuffle.
     """
     h = t["order_header"]
-    pairs = h.select("order_id", "truck_id").where(F.col("truck_id").isNotNull()).distinct()
+    pairs = order_combos(h.where(F.col("truck_id").isNotNull()), "truck_id")
     lines = sales_lines(h, t["order_detail"]).where(
         F.col("menu_item_id").isNotNull() & F.col("quantity").isNotNull())
     per_order = lines.groupBy("order_id", "menu_item_id").agg(F.sum("quantity").alias("u"))
@@ -123,7 +130,7 @@ def channel_mix_by_month(t: Tables) -> DataFrame:
 def location_rank_in_city(t: Tables) -> DataFrame:
     """Revenue per location within its city, dense-ranked (1 = best)."""
     h = t["order_header"]
-    pairs = h.select("order_id", "location_id").distinct()
+    pairs = order_combos(h, "location_id")
     cities = t["truck_location"].select("location_id", "city").distinct()
     placed = pairs.join(cities, "location_id", "inner")
     rev = revenue_by(placed, _totals(t), ["city", "location_id"])
@@ -133,7 +140,7 @@ def location_rank_in_city(t: Tables) -> DataFrame:
 
 
 def _order_trucks(t: Tables, *truck_cols: str) -> DataFrame:
-    pairs = t["order_header"].select("order_id", "truck_id").distinct()
+    pairs = order_combos(t["order_header"], "truck_id")
     trucks = t["truck"].select("truck_id", *truck_cols).distinct()
     return pairs.join(trucks, "truck_id", "inner")
 
@@ -259,7 +266,7 @@ def yoy_truck_growth(t: Tables) -> DataFrame:
 def truck_class_revenue(t: Tables) -> DataFrame:
     """Trucks, orders and revenue per lake truck class; unknown trucks
     form the class 'unknown'."""
-    pairs = t["order_header"].select("order_id", "truck_id").distinct()
+    pairs = order_combos(t["order_header"], "truck_id")
     classes = t["truck"].select("truck_id", truck_class("year").alias("truck_class")).distinct()
     j = pairs.join(classes, "truck_id", "left").withColumn(
         "truck_class", F.coalesce("truck_class", F.lit("unknown")))
@@ -352,7 +359,7 @@ def city_channel_revenue_pivot(t: Tables) -> DataFrame:
     bucket = F.coalesce(
         F.create_map(*[x for k, v in CHANNEL_COLUMNS.items() for x in (F.lit(k), F.lit(v))])[ch],
         F.lit("other"))
-    combos = h.select("order_id", "truck_id", bucket.alias("bucket")).distinct()
+    combos = order_combos(h, "truck_id", bucket.alias("bucket"))
     cities = t["truck"].select("truck_id", "primary_city").distinct()
     placed = combos.join(cities, "truck_id", "inner")
     rev = revenue_by(placed, _totals(t), ["primary_city", "bucket"])
