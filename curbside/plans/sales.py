@@ -324,7 +324,10 @@ def item_pair_cooccurrence(t: Tables, min_together: int = 20) -> DataFrame:
     no basket's pairs are listed as rows.
     """
     lines = sales_lines(t["order_header"], t["order_detail"])
-    basket = lines.select("order_id", "menu_item_id").where(F.col("menu_item_id").isNotNull()).distinct()
+    # Written once to the checkpoint folder: the item index, the counts and
+    # the Gram product all read it, instead of each re-running the line shuffle.
+    basket = (lines.select("order_id", "menu_item_id").where(F.col("menu_item_id").isNotNull())
+              .distinct().checkpoint())
     n_baskets = basket.agg(F.count_distinct("order_id").alias("N"))
     item_counts = basket.groupBy("menu_item_id").agg(F.count(F.lit(1)).alias("cnt"))
     frequent = item_counts.where(F.col("cnt") >= min_together).select("menu_item_id")
