@@ -25,10 +25,11 @@ def raw_tables(spark: SparkSession, raw_root: str) -> Tables:
 
 
 def refresh(spark: SparkSession, landing_root: str, raw_root: str, curated: str,
-            files: int | None = None) -> DataFrame:
+            files: int | None = None, ingest_partitions: int | None = None) -> DataFrame:
     """Ingest the lake tables, rebuild the lake order view from them and
-    replace the curated output; returns the published view read back."""
-    ingest_lake(spark, landing_root, raw_root)
+    replace the curated output; returns the published view read back.
+    ``ingest_partitions`` widens the ingest of few large gzip files."""
+    ingest_lake(spark, landing_root, raw_root, partitions=ingest_partitions)
     view = ov.order_view_lake(raw_tables(spark, raw_root))
     write_parquet(view, curated, files=files, overwrite=True)
     return spark.read.parquet(curated)

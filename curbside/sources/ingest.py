@@ -21,17 +21,24 @@ def raw_path(raw_root: str, spec: TableSpec) -> str:
 
 
 def ingest_lake(spark: SparkSession, landing_root: str, raw_root: str,
-                tables: dict[str, TableSpec] | None = None) -> DataFrame:
+                tables: dict[str, TableSpec] | None = None,
+                partitions: int | None = None) -> DataFrame:
     """Convert each lake table's landing folder to a raw Parquet table.
 
     Files are read by position with the lake schema (permissive) and each
     raw table is replaced, so running the job twice gives the same tables.
     Tables commit one after another; an exception stops the job. Returns
     one row per table with the records written.
+
+    A gzip file is read by one task, so a landing folder of a few large
+    files scans narrowly; ``partitions`` spreads the rows over that many
+    tasks (and output files) before the write.
     """
     rows = []
     for name, spec in (tables or LAKE_TABLES).items():
         df = csv_scan(spark, landing_path(landing_root, spec), spec.lake_schema())
+        if partitions:
+            df = df.repartition(partitions)
         out = raw_path(raw_root, spec)
         df.write.mode("overwrite").parquet(out)
         # Row counts come from the Parquet footers, not a second CSV pass.
