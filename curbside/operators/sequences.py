@@ -39,6 +39,9 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[
     if n_hot == 0:
         return df.select("*", *[F.lag(c).over(w).alias(prefix + c) for c in carry])
 
+    # The rows are read three more times below; a reliable checkpoint keeps
+    # that from recomputing (and re-planning) everything upstream.
+    df = df.checkpoint()
     side = F.broadcast(hot) if n_hot <= BROADCAST_KEYS else hot
     plain = df.join(side, keys, "left_anti").select(
         "*", *[F.lag(c).over(w).alias(prefix + c) for c in carry])
@@ -57,3 +60,36 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[
         *[F.when(F.col("_pos") == 1, F.col(f"_before._c_{c}")).otherwise(F.col("_in_" + c))
           .alias(prefix + c) for c in carry])
     return plain.unionByName(fixed)
+
+
+def with_position(df: DataFrame, keys: list[str], order: list[str], slice_of: Column,
+                  name: str = "position", hot_rows: int = HOT_ROWS) -> DataFrame:
+    """``df`` plus ``name``, the 1-based position of each row within its
+    ``keys`` group in the order ``order`` (unique within a group).
+
+    Hot keys are cut by ``slice_of`` (never decreasing along ``order``):
+    positions inside a slice come from its own window, and each slice adds
+    the rows of the key's earlier slices, summed over a table with one row
+    per (key, slice).
+    """
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = sizes.where(F.col("_rows") > hot_rows).select(*keys)
+    n_hot = hot.count()
+    w = Window.partitionBy(*keys).orderBy(*order)
+    if n_hot == 0:
+        return df.select("*", F.row_number().over(w).cast("bigint").alias(name))
+
+    df = df.checkpoint()
+    side = F.broadcast(hot) if n_hot <= BROADCAST_KEYS else hot
+    plain = df.join(side, keys, "left_anti").select(
+        "*", F.row_number().over(w).cast("bigint").alias(name))
+    sliced = df.join(side, keys, "left_semi").withColumn("_slice", slice_of)
+    ws = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    inside = sliced.select("*", F.row_number().over(ws).alias("_pos"))
+    counts = sliced.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = counts.select(*keys, "_slice", F.coalesce(F.sum("_cnt").over(
+        Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_offset"))
+    fixed = inside.join(before, [*keys, "_slice"]).select(
+        *df.columns, (F.col("_offset") + F.col("_pos")).cast("bigint").alias(name))
+    return plain.unionByName(fixed)

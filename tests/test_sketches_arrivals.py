@@ -181,3 +181,21 @@ def test_recommendations_shape(spark, small_dir):
     assert per.count() == counts.select("customer_id").distinct().count()
     known = counts.select("menu_item_id").distinct()
     assert recs.join(known, "menu_item_id", "left_anti").count() == 0
+
+
+@pytest.mark.parametrize("which", FOLDERS)
+def test_customer_history_same_when_customers_are_split(spark, request, which):
+    """Treating every customer with more than one record as hot (split by
+    arrival slices of 7 rows) gives the same history as plain windows."""
+    folder = request.getfixturevalue(which)
+    rec = arrivals.with_arrival(spark.read.parquet(f"{folder}/customer_loyalty.parquet"))
+    rec = rec.withColumn(arrivals.ARRIVAL, F.col("_file_rank") * F.lit(1 << 40) + F.col("_row"))
+    plain = arrivals.customer_history(rec)
+    old = arrivals.ARRIVAL_SLICE
+    arrivals.ARRIVAL_SLICE = 7
+    try:
+        split = arrivals.customer_history(rec, hot_rows=1)
+        assert split.count() == plain.count()
+        assert split.exceptAll(plain).count() == 0
+    finally:
+        arrivals.ARRIVAL_SLICE = old
