@@ -112,7 +112,9 @@ def conflicting_order_versions(t: Tables) -> DataFrame:
     """
     h = t["order_header"].where(F.col("order_id").isNotNull())
     cols = [c for c in h.columns if c != "order_id"]
-    versions = h.groupBy(*h.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # Partitioned on the order first, so the per-version and the per-order
+    # aggregates share one shuffle of the header.
+    versions = h.repartition(F.col("order_id")).groupBy(*h.columns).agg(F.count(F.lit(1)).alias("_n"))
     aggs = [F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("versions")]
     for c in cols:
         aggs += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}"), F.count(c).alias(f"_cnt_{c}")]
