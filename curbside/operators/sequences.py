@@ -1,5 +1,5 @@
-"""The previous row of each row within its group, without putting a hot
-group into one task.
+"""The previous row and the running position of each row within its group,
+without putting a hot group into one task.
 
 A window partitioned by the group key sorts and buffers a whole group in
 one task, so a key holding a large share of all rows (a corporate customer
@@ -8,7 +8,9 @@ key first. Ordinary keys take the plain window. Keys above ``hot_rows``
 rows are cut into slices by a coarse function of the order (a day of a
 timestamp, for example); each slice is windowed on its own, and the first
 row of a slice takes the last row of the key's previous non-empty slice
-from a table with one row per (key, slice). The result is exact.
+from a table with one row per (key, slice). :func:`with_position` splits
+hot keys the same way and adds the row counts of earlier slices. Both
+results are exact.
 """
 
 from __future__ import annotations
