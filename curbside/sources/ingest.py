@@ -3,6 +3,9 @@ warehouse load (CSV to typed catalog tables)."""
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,10 +53,12 @@ def ingest_lake(spark: SparkSession, landing_root: str, raw_root: str,
 
 def load_typed_table(spark: SparkSession, spec: TableSpec, landing_root: str,
                      warehouse_root: str) -> tuple[str, int]:
-    """Empty the typed table of ``spec`` and load every CSV file under its
-    landing prefix. Validation runs inside the insert; if any record is
+    """Re-create the typed table of ``spec`` (empty, in a new folder) and
+    load every CSV file under its landing prefix. Validation runs inside the insert; if any record is
     bad the insert aborts and the table stays empty."""
-    location = f"{warehouse_root.rstrip('/')}/{spec.namespace}/{spec.name}"
+    # A fresh folder per load: re-creating the table never picks up the
+    # files of an earlier load, and nothing under the root is deleted.
+    location = f"{warehouse_root.rstrip('/')}/{spec.namespace}/{spec.name}/load-{uuid.uuid4().hex}"
     name = replace_table(spark, spec, location)
     typed = strict_typed(text_scan(spark, landing_path(landing_root, spec), spec), spec)
     try:
@@ -97,7 +102,6 @@ def stage_listing(spark: SparkSession, landing_root: str) -> DataFrame:
 
 
 def _escape(s: str) -> str:
-    import re
     return re.escape(s)
 
 
