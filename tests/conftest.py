@@ -42,8 +42,3 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_dir(), "odd")
-
-
-@pytest.fixture
-def scratch():
-    return tempfile.mkdtemp(prefix="run-")
