@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbside.operators.orders import lines_by_order
 from curbside.operators.sales import order_combos
 from curbside.tables import Tables
 
@@ -71,7 +72,8 @@ def approx_item_heavy_hitters(t: Tables, share: float = 0.05) -> DataFrame:
     is within any error bound. Lines are first counted per (order, item),
     then joined to each order's distinct countries.
     """
-    lines = t["order_detail"].where(F.col("menu_item_id").isNotNull()).groupBy(
+    lines = lines_by_order(t["order_detail"].where(F.col("menu_item_id").isNotNull()),
+                           "order_id", "menu_item_id").groupBy(
         "order_id", "menu_item_id").agg(F.count(F.lit(1)).alias("n"))
     pairs = order_combos(t["order_header"], "truck_id")
     countries = t["truck"].select("truck_id", "country").distinct()
