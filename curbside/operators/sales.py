@@ -25,10 +25,9 @@ from curbside.operators.orders import sales_lines
 
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row frame (a global aggregate) to every
-    row of ``df``. The one row is broadcast, a size bound that holds at any
-    scale, and matched on a constant key, so ``df`` is never shuffled."""
-    return (df.withColumn("_one", F.lit(1))
-            .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one"))
+    row of ``df`` as scalar subqueries. Each is computed once and read as a
+    constant, so ``df`` is neither joined nor shuffled for it."""
+    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])
 
 
 def zero_money() -> Column:

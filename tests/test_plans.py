@@ -11,7 +11,7 @@ import pytest
 
 from curbside.operators.orders import order_metrics, sales_lines
 from curbside.operators.sales import order_totals
-from curbside.plans import customers, order_view, sales
+from curbside.plans import customers, ml, order_view, sales
 from curbside.tables import Tables
 
 
@@ -90,3 +90,13 @@ REPORTS = [
 def test_reports_never_use_a_single_partition(spark, small_dir, capsys, no_broadcast, report):
     plan = _plan(report(Tables.from_folder(spark, small_dir)), capsys)
     assert "SinglePartition" not in plan
+
+
+SCALAR_USERS = [customers.churn_risk_customers, customers.customer_rfm_scores,
+                sales.hourly_demand_profile, sales.item_pair_cooccurrence, ml.daily_demand_forecast]
+
+
+@pytest.mark.parametrize("report", SCALAR_USERS, ids=[r.__name__ for r in SCALAR_USERS])
+def test_global_figures_attach_without_a_cross_join(spark, small_dir, capsys, no_broadcast, report):
+    plan = _plan(report(Tables.from_folder(spark, small_dir)), capsys)
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
