@@ -27,10 +27,12 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="run-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    named = session.conf.get("spark.checkpoint.dir", None)
+    if named:
+        session.sparkContext.setCheckpointDir(named)
+    elif not session.sparkContext.getCheckpointDir():
+        # A local test run without a shared folder: use a new temporary one.
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
     yield session
 
 
