@@ -130,8 +130,41 @@ def item_recommendations(t: Tables, top: int = TOP_ITEMS, rank: int = 10, seed:
     als = ALS(rank=rank, maxIter=10, regParam=0.1, implicitPrefs=True, alpha=1.0, seed=seed,
               userCol="user", itemCol="item", ratingCol="purchases", coldStartStrategy="drop")
     model = als.fit(ratings)
-    recs = model.recommendForAllUsers(top).select(
-        "user", F.posexplode("recommendations").alias("pos", "rec"))
-    out = recs.join(users, "user").join(items, recs["rec.item"] == items["item"])
+    if model.itemFactors.count() <= ATTACH_ITEMS:
+        recs = top_items_by_factors(model.userFactors, model.itemFactors, top)
+    else:
+        recs = model.recommendForAllUsers(top).select(
+            "user", F.posexplode("recommendations").alias("pos", "rec")).select(
+            "user", "pos", F.col("rec.item").alias("item"), F.col("rec.rating").alias("score"))
+    out = recs.join(users, "user").join(items, "item")
     return out.select("customer_id", (F.col("pos") + 1).cast("int").alias("item_rank"),
-                      "menu_item_id", F.col("rec.rating").cast("double").alias("score"))
+                      "menu_item_id", F.col("score").cast("double").alias("score"))
+
+
+# Item sets up to this size are attached whole to every user row for scoring;
+# larger ones use Spark ML's blocked scoring of user and item factor blocks.
+ATTACH_ITEMS = 10_000
+
+
+def top_items_by_factors(user_factors: DataFrame, item_factors: DataFrame, top: int) -> DataFrame:
+    """The ``top`` items of every user by the dot product of the factor
+    vectors (ties by item id): (user, pos, item, score), pos from 0.
+
+    The item factors are attached to each user row as one array (a scalar
+    subquery over a table whose size was counted), and every user is scored
+    with array functions, so no join pairs users with items.
+    """
+    catalog = item_factors.agg(F.collect_list(F.struct(
+        F.col("id").alias("item"), F.col("features").alias("f"))).alias("items")).select("items").scalar()
+
+    def dot(a, b):
+        return F.aggregate(F.zip_with(a, b, lambda x, y: (x * y).cast("double")),
+                           F.lit(0.0).cast("double"), lambda acc, v: acc + v)
+
+    users = user_factors.select(F.col("id").alias("user"), F.col("features").alias("u"),
+                                catalog.alias("catalog"))
+    scored = users.select("user", F.transform("catalog", lambda it: F.struct(
+        (-dot(F.col("u"), it["f"])).alias("neg"), it["item"].alias("item"))).alias("s"))
+    best = scored.select("user", F.slice(F.sort_array("s"), 1, top).alias("s"))
+    return best.select("user", F.posexplode("s").alias("pos", "r")).select(
+        "user", "pos", F.col("r.item").alias("item"), (-F.col("r.neg")).alias("score"))

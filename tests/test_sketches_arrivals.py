@@ -199,3 +199,25 @@ def test_customer_history_same_when_customers_are_split(spark, request, which):
         assert split.exceptAll(plain).count() == 0
     finally:
         arrivals.ARRIVAL_SLICE = old
+
+
+def test_attached_scoring_matches_blocked_scoring(spark, small_dir):
+    """Scoring users against the attached item array picks the same items
+    with the same scores as Spark ML's blocked recommendForAllUsers."""
+    from pyspark.ml.recommendation import ALS
+    t = Tables.from_folder(spark, small_dir)
+    counts = ml.purchase_counts(t)
+    users = ml.dense_index(counts, "customer_id", "user")
+    items = ml.dense_index(counts, "menu_item_id", "item")
+    ratings = counts.join(users, "customer_id").join(items, "menu_item_id")
+    model = ALS(rank=6, maxIter=5, implicitPrefs=True, seed=3, userCol="user", itemCol="item",
+                ratingCol="purchases").fit(ratings)
+    ours = {(r.user, r.pos): (r.item, r.score)
+            for r in ml.top_items_by_factors(model.userFactors, model.itemFactors, 5).collect()}
+    theirs = {(r.user, i): (rec.item, rec.rating)
+              for r in model.recommendForAllUsers(5).collect() for i, rec in enumerate(r.recommendations)}
+    assert ours.keys() == theirs.keys()
+    for k, (item, score) in theirs.items():
+        assert ours[k][1] == pytest.approx(score, rel=1e-5, abs=1e-6)
+        if ours[k][0] != item:  # only an exact tie may swap two items
+            assert ours[(k[0], k[1] + 1 if k[1] < 4 else k[1] - 1)][1] == pytest.approx(score, abs=1e-6)
