@@ -12,11 +12,16 @@ from curbside.sources.csv import CSV_OPTIONS
 SOURCE_FILE = "source_file"
 
 
-def csv_stream(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+def csv_stream(spark: SparkSession, folder: str, schema: T.StructType,
+               max_files: int | None = None) -> DataFrame:
     """New CSV files of ``folder`` as a stream, read by position, each
-    record tagged with the file it came from."""
-    df = spark.readStream.options(**CSV_OPTIONS).schema(schema).csv(folder)
-    return df.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+    record tagged with the file it came from. ``max_files`` bounds the files
+    per micro-batch, so a large backlog is loaded in several commits (an
+    ``availableNow`` run still drains it all)."""
+    reader = spark.readStream.options(**CSV_OPTIONS).schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.csv(folder).withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
 
 
 def start_append(df: DataFrame, target: str, checkpoint: str, trigger: dict | None = None):
@@ -29,13 +34,14 @@ def start_append(df: DataFrame, target: str, checkpoint: str, trigger: dict | No
 
 
 def incremental_ingest(spark: SparkSession, landing: dict[str, str], raw_root: str,
-                       checkpoint_root: str, trigger: dict | None = None) -> DataFrame:
+                       checkpoint_root: str, trigger: dict | None = None,
+                       max_files: int | None = None) -> DataFrame:
     """Load new files of each landing folder (``table -> folder``) into
     ``<raw_root>/<table>`` and wait for the run to finish. Returns records
     and distinct source files now held by each raw table."""
     raw_root, checkpoint_root = raw_root.rstrip("/"), checkpoint_root.rstrip("/")
     for name, folder in landing.items():
-        q = start_append(csv_stream(spark, folder, LAKE_TABLES[name].lake_schema()),
+        q = start_append(csv_stream(spark, folder, LAKE_TABLES[name].lake_schema(), max_files),
                          f"{raw_root}/{name}", f"{checkpoint_root}/{name}", trigger)
         q.awaitTermination()
     return raw_table_summary(spark, raw_root, list(landing))
