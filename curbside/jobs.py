@@ -100,6 +100,10 @@ def order_view_profile_diff(spark: SparkSession, root: str) -> DataFrame:
     return ov.order_view_profile_diff(_t(spark, root))
 
 
+def order_view_fanout(spark: SparkSession, root: str) -> DataFrame:
+    return ov.order_view_fanout(_t(spark, root))
+
+
 def publish_order_view_file(spark: SparkSession, root: str, target: str | None = None,
                             files: int = 1, overwrite: bool = False) -> DataFrame:
     """Write the lake order view into ``target`` as exactly ``files`` Parquet

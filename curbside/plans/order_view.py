@@ -137,6 +137,38 @@ def order_view_profile_diff(tables: Tables) -> DataFrame:
     )
 
 
+def order_view_fanout(tables: Tables) -> DataFrame:
+    """How many lake-view rows each order becomes, and which dimension
+    multiplies it.
+
+    Every identified header row of an order that has lines gives one view
+    row per matching truck, location and customer dimension row (one when
+    none match). Per order: ``header_rows``, the largest truck, location and
+    customer multipliers among its header rows, and ``view_rows``, the sum
+    over its header rows of the three multipliers' product, which equals
+    the order's row count in the lake view. Dimension rows are counted per
+    key first, so the work is equi-joins of headers to small per-key
+    counts; no view row is built.
+    """
+    header, detail = tables["order_header"], tables["order_detail"]
+    with_lines = order_metrics(header, detail, LAKE).select("order_id")
+
+    def per_key(dim: DataFrame, key: str, name: str) -> DataFrame:
+        return dim.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+
+    rows = (identified_orders_lake(header).join(with_lines, "order_id", "left_semi")
+            .join(per_key(truck_dim_lake(tables["truck"]), "truck_id", "_t"), "truck_id", "left")
+            .join(per_key(location_dim_lake(tables["truck_location"]), "location_id", "_l"),
+                  "location_id", "left")
+            .join(per_key(customer_dim_lake(tables["customer_loyalty"]), "customer_id", "_c"),
+                  "customer_id", "left"))
+    t, loc, c = (F.coalesce(F.col(x), F.lit(1)).cast("bigint") for x in ("_t", "_l", "_c"))
+    return rows.groupBy("order_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("header_rows"),
+        F.max(t).alias("truck_rows"), F.max(loc).alias("location_rows"),
+        F.max(c).alias("customer_rows"), F.sum(t * loc * c).cast("bigint").alias("view_rows"))
+
+
 # The warehouse order view as stored SQL, for publishing as a catalog view.
 # Placeholders name the five source tables; the order time is parsed with
 # the same accepted layout as parse_order_time, so the view reads both typed

@@ -163,3 +163,20 @@ SELECT coalesce(lake.order_id, wh.order_id) AS order_id,
        coalesce(ll, []) <> coalesce(wl, []) AS location_differs
 FROM lake FULL OUTER JOIN wh ON lake.order_id = wh.order_id
 """
+
+
+ORDER_VIEW_FANOUT_SQL = f"""
+WITH o AS (SELECT order_id, truck_id, location_id, customer_id FROM order_header
+           WHERE customer_id IS NOT NULL),
+w AS (SELECT DISTINCT order_id FROM order_detail WHERE order_id IN (SELECT order_id FROM o)),
+t AS (SELECT truck_id, count(*) AS n FROM ({TRUCK_DIM_LAKE_SQL}) GROUP BY 1),
+l AS (SELECT location_id, count(*) AS n FROM ({LOCATION_DIM_LAKE_SQL}) GROUP BY 1),
+c AS (SELECT customer_id, count(*) AS n FROM ({CUSTOMER_DIM_LAKE_SQL}) GROUP BY 1)
+SELECT o.order_id, count(*) AS header_rows,
+       max(coalesce(t.n, 1)) AS truck_rows, max(coalesce(l.n, 1)) AS location_rows,
+       max(coalesce(c.n, 1)) AS customer_rows,
+       CAST(sum(coalesce(t.n, 1) * coalesce(l.n, 1) * coalesce(c.n, 1)) AS BIGINT) AS view_rows
+FROM o JOIN w USING (order_id)
+LEFT JOIN t USING (truck_id) LEFT JOIN l USING (location_id) LEFT JOIN c USING (customer_id)
+GROUP BY 1
+"""

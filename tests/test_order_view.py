@@ -23,6 +23,7 @@ CASES = [
     (jobs.order_view_warehouse, sql.ORDER_VIEW_WAREHOUSE_SQL),
     (jobs.publish_order_view_file, sql.ORDER_VIEW_LAKE_SQL),
     (jobs.order_view_profile_diff, sql.ORDER_VIEW_PROFILE_DIFF_SQL),
+    (jobs.order_view_fanout, sql.ORDER_VIEW_FANOUT_SQL),
 ]
 
 
@@ -31,3 +32,14 @@ CASES = [
 def test_matches_sql(spark, request, which, job, statement):
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder), statement, folder)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_fanout_counts_the_view_rows(spark, request, which):
+    """The predicted rows per order equal the rows the lake view holds."""
+    from curbside.plans import order_view
+    from curbside.tables import Tables
+    t = Tables.from_folder(spark, request.getfixturevalue(which))
+    view = {r.order_id: r["count"] for r in order_view.order_view_lake(t).groupBy("order_id").count().collect()}
+    fan = {r.order_id: r.view_rows for r in order_view.order_view_fanout(t).collect()}
+    assert fan == view
