@@ -221,3 +221,14 @@ def test_attached_scoring_matches_blocked_scoring(spark, small_dir):
         assert ours[k][1] == pytest.approx(score, rel=1e-5, abs=1e-6)
         if ours[k][0] != item:  # only an exact tie may swap two items
             assert ours[(k[0], k[1] + 1 if k[1] < 4 else k[1] - 1)][1] == pytest.approx(score, abs=1e-6)
+
+
+def test_recommendations_fall_back_to_blocked_scoring(spark, small_dir, monkeypatch):
+    """Above the attach limit the job uses Spark ML's scoring and returns
+    the same picks."""
+    t = Tables.from_folder(spark, small_dir)
+    attached = {(r.customer_id, r.item_rank): r.menu_item_id for r in ml.item_recommendations(t).collect()}
+    monkeypatch.setattr(ml, "ATTACH_ITEMS", 0)
+    blocked = {(r.customer_id, r.item_rank): r.menu_item_id for r in ml.item_recommendations(t).collect()}
+    assert blocked.keys() == attached.keys()
+    assert sum(blocked[k] == attached[k] for k in blocked) >= 0.99 * len(blocked)
