@@ -88,15 +88,15 @@ def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, np
         row = end
 
 
-def words(data: np.ndarray, offsets: np.ndarray,
-          lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words of a chunk: 64-bit hash, first byte and end byte of each word,
-    and the texts' offsets in the list of words. ``lower`` folds A-Z."""
-    empty = np.zeros(0, np.int64)
+def word_places(data: np.ndarray, offsets: np.ndarray,
+                gaps: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end byte of each word of a chunk, and the texts' offsets
+    in the list of words. ``gaps`` says for each byte value whether it
+    separates words."""
     if not len(data):
-        return empty.view(np.uint64), empty, empty, np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
     gap = np.empty(len(data) + 1, bool)
-    gap[:-1] = _IS_SPACE[data]
+    gap[:-1] = gaps[data]
     gap[-1] = True
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
@@ -105,12 +105,19 @@ def words(data: np.ndarray, offsets: np.ndarray,
     before[1:] |= gap[:-2]
     first = np.flatnonzero(inside & before)
     end = np.flatnonzero(inside & (gap[1:] | cut[1:])) + 1
-    hashes = byte_sequence(_LOWER[data] if lower else data).stretches(first, end)
-    return hashes, first, end, np.searchsorted(first, offsets)
+    return first, end, np.searchsorted(first, offsets)
+
 
+def byte_sequence(data: np.ndarray, lower: bool = False) -> Sequence:
+    """The bytes as a sequence; ``lower`` folds A-Z."""
+    return Sequence(_BYTE_VALUES[_LOWER[data] if lower else data])
 
-def byte_sequence(data: np.ndarray) -> Sequence:
-    return Sequence(_BYTE_VALUES[data])
+
+def words(data: np.ndarray, offsets: np.ndarray,
+          lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of a chunk's words, followed by their places."""
+    first, end, by_text = word_places(data, offsets)
+    return byte_sequence(data, lower).stretches(first, end), first, end, by_text
 
 
 def window_starts(offsets: np.ndarray, width: int) -> np.ndarray:
