@@ -25,6 +25,8 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Everything but letters, digits and the bytes of characters beyond ASCII.
+NOT_LETTERS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 

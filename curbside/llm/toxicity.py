@@ -34,15 +34,12 @@ LEAST_GAIN = 8.0
 # Bytes of a word's beginning that count as a term of their own.
 STEMS = (4, 5, 6)
 
-# Everything but letters, digits and the bytes of characters beyond ASCII.
-_GAPS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
-
 
 def document_terms(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Distinct hashed terms of each text, for runs of rows: first row, number
     of rows, and the row and term of each pair."""
     for row, data, offsets in text.chunks(column):
-        first, end, by_text = text.word_places(data, offsets, _GAPS)
+        first, end, by_text = text.word_places(data, offsets, text.NOT_LETTERS)
         letters = text.byte_sequence(data, lower=True)
         doc = np.repeat(np.arange(len(offsets) - 1), np.diff(by_text))
         found = [(doc << TERM_BITS) | (letters.stretches(first, end) >> np.uint64(64 - TERM_BITS)).astype(np.int64)]
@@ -156,6 +153,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) ->
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 
+def keep_clean(docs: DataFrame, machine: Machine, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, with all columns.
+    The rows are filtered where they are read."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(machine.scores(batch.column("text")) < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def score(docs: DataFrame, machine: Machine) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher: more likely toxic) of each row
     of ``docs`` (``doc_id``, ``text``). Null and empty texts are scored as
