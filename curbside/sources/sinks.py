@@ -28,14 +28,16 @@ def write_parquet(df: DataFrame, path: str, files: int | None = 1,
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder the cluster names for checkpoints, or a folder in the
+    warehouse, which all machines share too, where it names none.
 
     Intermediate tables and job outputs that exist only to cut lineage are
     written below it, never to a machine-local temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_scratch"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
