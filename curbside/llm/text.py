@@ -160,7 +160,13 @@ def anchored_runs(values: Sequence, offsets: np.ndarray, gram: int,
     at = np.flatnonzero(fresh)
     first, last, anchor = starts[at], starts[np.append(at[1:], len(starts)) - 1], anchor[at]
     body = mix(values.stretches(first, last + width) + (anchor - first).astype(np.uint64))
-    return grams[anchor], body, first, last
+    # Text that repeats itself gives equal runs in a row. All but the first of
+    # them are one run here: each of its windows repeats one of the first.
+    equal = np.zeros(len(at) + 1, bool)
+    equal[1:-1] = (body[1:] == body[:-1]) & (first[1:] == last[:-1] + 1)
+    opens = ~(equal[:-1] & np.append(False, equal[:-2]))
+    closes = ~(equal[1:] & equal[:-1])
+    return grams[anchor][opens], body[opens], first[opens], last[closes]
 
 
 def signed(h: np.ndarray) -> pa.Array:
