@@ -30,6 +30,10 @@ SEPARATOR = 0
 GROUP_PIECES = 50_000
 # Fuller sequences that an underfull one tries to give its pieces to.
 PARTNERS = 100
+# Text bytes whose distinct words are encoded together, and the number of
+# words whose ids a task remembers.
+CHUNK_BYTES = 8_000_000
+KNOWN_WORDS = 300_000
 
 # Characters after which a trailing mark is always a token of its own.
 _ENDS_WITH_LETTER = "[a-zA-ZÀ-ÖØ-öø-ÿ]$"
@@ -45,8 +49,18 @@ class WordTokenizer:
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
+        self._known: dict[str, list[int]] = {}
 
     def _ids(self, words: pa.Array) -> list[list[int]]:
+        """The ids of each word, kept for the next call."""
+        if len(self._known) > KNOWN_WORDS:
+            self._known = {}
+        items = words.to_pylist()
+        fresh = [w for w in items if w not in self._known]
+        self._known.update(zip(fresh, self._encoded(pa.array(fresh, pa.large_string()))))
+        return [self._known[w] for w in items]
+
+    def _encoded(self, words: pa.Array) -> list[list[int]]:
         plain = pc.match_substring_regex(words, "^[a-z]+$").to_numpy(zero_copy_only=False)
         items = words.to_pylist()
         rest = iter(self._tokenizer.encode_batch_fast([w for w, p in zip(items, plain) if not p], add_special_tokens=False))
@@ -55,6 +69,15 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text as 32-bit integers; none for a null."""
+        size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+        at = 0
+        while at < len(texts):
+            before = size[at - 1] if at else 0
+            end = max(int(np.searchsorted(size, before + CHUNK_BYTES, "right")), at + 1)
+            yield from self._encode_chunk(texts.slice(at, end - at))
+            at = end
+
+    def _encode_chunk(self, texts: pa.Array) -> Iterator[np.ndarray]:
         split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
         counts = pc.list_value_length(split).to_numpy()
         coded = split.flatten().dictionary_encode()
