@@ -28,6 +28,11 @@ def parse_order_time(c: Column | str) -> Column:
     return F.when(c.rlike(ORDER_TS_PATTERN), c.try_cast("timestamp_ntz"))
 
 
+def order_time(text: str) -> str:
+    """:func:`parse_order_time` as an SQL expression of a text expression."""
+    return f"CASE WHEN {text} RLIKE r'{ORDER_TS_PATTERN}' THEN try_cast({text} AS TIMESTAMP_NTZ) END"
+
+
 def month_start(ts: Column | str) -> Column:
     """First day of the month of a timestamp or date, as a date."""
     return F.trunc(F.to_date(_col(ts)), "month")

@@ -24,9 +24,8 @@ from curbside.plans import order_view as ov
 from curbside.plans import pipeline as _pipeline
 from curbside.plans import quality as _quality
 from curbside.plans import sales as _sales
-from curbside.schemas import ALL_TABLES, LAKE_TABLES
+from curbside.schemas import ALL_TABLES
 from curbside.sources import ingest as _ingest
-from curbside.sources.catalog import register_parquet_tables
 from curbside.sources.sinks import new_scratch_path, write_parquet
 from curbside.tables import Tables
 
@@ -86,11 +85,9 @@ def order_view_lake(spark: SparkSession, root: str, curated: str | None = None)
 
 def order_view_warehouse(spark: SparkSession, root: str, namespace: str = "analytics",
                          view: str = "order_view") -> DataFrame:
-    """Expose the source folders as catalog tables, publish the warehouse
-    order view over them and return one read of it."""
-    sources = register_parquet_tables(spark, root, LAKE_TABLES)
-    name = ov.register_order_view(spark, sources, namespace, view)
-    return spark.table(name)
+    """Publish the warehouse order view over the source folders and return one
+    read of it."""
+    return spark.table(ov.register_order_view(spark, root, namespace, view))
 
 
 register_order_view = order_view_warehouse

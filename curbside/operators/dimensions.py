@@ -19,13 +19,45 @@ from pyspark.sql import functions as F
 from curbside.functions import (
     collapse_whitespace,
     join_name_skip_nulls,
-    join_name_strict,
     strip_underscores,
-    strip_underscores_literal,
     truck_class,
     year_class,
 )
 
+# The warehouse rules as SQL expressions by output column. The dimensions below
+# and the published catalog view are both built from them.
+WAREHOUSE_TRUCK = {
+    "truck_id": "CAST(truck_id AS BIGINT)",
+    "truck_primary_city": "primary_city",
+    "truck_region": "region",
+    "make": "replace(make, '_', '')",
+    "year_class": year_class("CAST(year AS BIGINT)"),
+}
+WAREHOUSE_LOCATION = {
+    "location_id": "CAST(location_id AS BIGINT)",
+    "location": "location",
+    "location_city": "city",
+    "location_country": "country",
+}
+WAREHOUSE_CUSTOMER = {
+    "customer_id": "CAST(customer_id AS BIGINT)",
+    "customer_name": "concat(first_name, ' ', last_name)",
+    "gender": "gender",
+    "e_mail": "e_mail",
+    "phone_number": "phone_number",
+    "birthday_date": "CAST(birthday_date AS DATE)",
+    "sign_up_date": "CAST(sign_up_date AS DATE)",
+    "customer_favourite_brand": "favourite_brand",
+    "customer_postal_code": "postal_code",
+    "customer_country": "country",
+}
+
+
+def select_list(rules: dict[str, str]) -> list[str]:
+    """The rules as items of a SELECT."""
+    return [f"{expression} AS {name}" for name, expression in rules.items()]
+
+
 LAKE = "lake"
 WAREHOUSE = "warehouse"
 PROFILES = (LAKE, WAREHOUSE)
@@ -49,13 +81,7 @@ def truck_dim_lake(truck: DataFrame) -> DataFrame:
 
 def truck_dim_warehouse(truck: DataFrame) -> DataFrame:
     """Distinct trucks after deriving make and year class."""
-    return truck.select(
-        F.col("truck_id").cast("bigint").alias("truck_id"),
-        F.col("primary_city").alias("truck_primary_city"),
-        F.col("region").alias("truck_region"),
-        strip_underscores_literal("make").alias("make"),
-        year_class(F.col("year").cast("bigint")).alias("year_class"),
-    ).distinct()
+    return truck.selectExpr(*select_list(WAREHOUSE_TRUCK)).distinct()
 
 
 def truck_dim(truck: DataFrame, profile: str = LAKE) -> DataFrame:
@@ -79,12 +105,7 @@ def location_dim_lake(location: DataFrame) -> DataFrame:
 
 def location_dim_warehouse(location: DataFrame) -> DataFrame:
     """Distinct locations with text compared and kept exactly."""
-    return location.select(
-        F.col("location_id").cast("bigint").alias("location_id"),
-        "location",
-        F.col("city").alias("location_city"),
-        F.col("country").alias("location_country"),
-    ).distinct()
+    return location.selectExpr(*select_list(WAREHOUSE_LOCATION)).distinct()
 
 
 def location_dim(location: DataFrame, profile: str = LAKE) -> DataFrame:
@@ -116,16 +137,7 @@ def customer_dim_lake(customer: DataFrame) -> DataFrame:
 
 def customer_dim_warehouse(customer: DataFrame) -> DataFrame:
     """Every customer row, with a name that is NULL when a part is missing."""
-    return customer.select(
-        F.col("customer_id").cast("bigint").alias("customer_id"),
-        join_name_strict("first_name", "last_name").alias("customer_name"),
-        "gender", "e_mail", "phone_number",
-        F.col("birthday_date").cast("date").alias("birthday_date"),
-        F.col("sign_up_date").cast("date").alias("sign_up_date"),
-        F.col("favourite_brand").alias("customer_favourite_brand"),
-        F.col("postal_code").alias("customer_postal_code"),
-        F.col("country").alias("customer_country"),
-    )
+    return customer.selectExpr(*select_list(WAREHOUSE_CUSTOMER))
 
 
 def customer_dim(customer: DataFrame, profile: str = LAKE) -> DataFrame:

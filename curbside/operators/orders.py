@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curbside.functions import parse_order_time
-from curbside.operators.dimensions import LAKE, _check
+from curbside.functions.timestamps import order_time
+from curbside.operators.dimensions import LAKE, _check, select_list
 
 
 def identified_orders_lake(header: DataFrame) -> DataFrame:
@@ -23,19 +24,21 @@ def identified_orders_lake(header: DataFrame) -> DataFrame:
     )
 
 
+# Warehouse rules of an order header, by output column.
+WAREHOUSE_ORDER = {
+    "order_id": "CAST(order_id AS BIGINT)",
+    "truck_id": "CAST(truck_id AS BIGINT)",
+    "location_id": "CAST(location_id AS DOUBLE)",
+    "customer_id": "CAST(customer_id AS BIGINT)",
+    "order_ts": order_time("CAST(order_ts AS STRING)"),
+    "order_total": "CAST(order_total AS DECIMAL(38,4))",
+}
+
+
 def identified_orders_warehouse(header: DataFrame) -> DataFrame:
     """Header rows with a customer id under warehouse types: location id as
     double and exact decimal totals."""
-    ts = F.col("order_ts")
-    return header.where(F.col("customer_id").isNotNull()).select(
-        F.col("order_id").cast("bigint").alias("order_id"),
-        F.col("truck_id").cast("bigint").alias("truck_id"),
-        F.col("location_id").cast("double").alias("location_id"),
-        F.col("customer_id").cast("bigint").alias("customer_id"),
-        (ts.cast("timestamp_ntz") if _is_timestamp(header, "order_ts")
-         else parse_order_time(ts)).alias("order_ts"),
-        F.col("order_total").cast("decimal(38,4)").alias("order_total"),
-    )
+    return header.where(F.col("customer_id").isNotNull()).selectExpr(*select_list(WAREHOUSE_ORDER))
 
 
 def identified_orders(header: DataFrame, profile: str = LAKE) -> DataFrame:
@@ -45,10 +48,6 @@ def identified_orders(header: DataFrame, profile: str = LAKE) -> DataFrame:
     return identified_orders_warehouse(header)
 
 
-def _is_timestamp(df: DataFrame, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, (T.TimestampType, T.TimestampNTZType))
-
-
 def _is_decimal(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, T.DecimalType)
 
@@ -75,6 +74,15 @@ def lines_by_order(detail: DataFrame, *cols: str) -> DataFrame:
     return picked.repartition(F.col("order_id"))
 
 
+# Basket metrics of an order's lines under warehouse rules, by output column.
+WAREHOUSE_BASKET = {
+    "total_quantity": "CAST(sum(quantity) AS BIGINT)",
+    "avg_quantity": "avg(quantity)",
+    "avg_unit_price": "avg(CAST(unit_price AS DECIMAL(38,4)))",
+    "total_quantity_unique_items": "CAST(count(DISTINCT menu_item_id) AS BIGINT)",
+}
+
+
 def order_metrics(header: DataFrame, detail: DataFrame, profile: str = LAKE) -> DataFrame:
     """Basket metrics per identified order that has lines.
 
@@ -92,16 +100,10 @@ def order_metrics(header: DataFrame, detail: DataFrame, profile: str = LAKE) ->
         F.col("order_id").cast("bigint").alias("order_id"),
         "menu_item_id", "quantity", "unit_price",
     )).join(ids, "order_id", "left_semi")
+    metrics = {name: F.expr(rule) for name, rule in WAREHOUSE_BASKET.items()}
     if profile == LAKE:
-        price_mean = mean_as_double(lines, "unit_price").alias("avg_unit_price")
-    else:
-        price_mean = F.avg(F.col("unit_price").cast("decimal(38,4)")).alias("avg_unit_price")
-    return lines.groupBy("order_id").agg(
-        F.sum("quantity").cast("bigint").alias("total_quantity"),
-        F.avg("quantity").alias("avg_quantity"),
-        price_mean,
-        F.count_distinct("menu_item_id").cast("bigint").alias("total_quantity_unique_items"),
-    )
+        metrics["avg_unit_price"] = mean_as_double(lines, "unit_price")
+    return lines.groupBy("order_id").agg(*[metric.alias(name) for name, metric in metrics.items()])
 
 
 def sales_lines(header: DataFrame, detail: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbside.sources.sinks import materialize
+
 
 def exact_percentiles(df: DataFrame, keys: list[str], value: str,
                       probs: dict[str, float], partitions: int | None = None) -> DataFrame:
@@ -32,6 +34,8 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str,
                .sortWithinPartitions(*keys, "_v")
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_id", F.monotonically_increasing_id()))
+    # Read twice below; ranges that were sampled anew would have other row ids.
+    ordered = materialize(ordered, spark, "ordered")
 
     # Per slice and group: first row id and row count. Small: slices x groups.
     slices = ordered.groupBy("_pid", *keys).agg(

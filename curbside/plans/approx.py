@@ -14,40 +14,19 @@ from curbside.operators.orders import lines_by_order
 from curbside.operators.sales import order_combos
 from curbside.tables import Tables
 
-# Relative standard deviation of the distinct-count sketch; the reported
-# bound (5 %) is five of these.
-DISTINCT_RSD = 0.01
-# Groups whose distinct-count estimate is below this are counted exactly.
-EXACT_BELOW = 1_000
-# Group key sets up to this count are broadcast (the count is taken first).
-BROADCAST_GROUPS = 100_000
+# Each distinct-count sketch has two to this power of registers, which keeps the
+# standard error near 0.8 %.
+SKETCH_BITS = 14
 # Rank accuracy of the quantile sketch: rank error at most 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_customers_per_truck(t: Tables, rsd: float = DISTINCT_RSD,
-                                        exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Estimated distinct identified customers per truck (0 when none).
-
-    Every truck gets a HyperLogLog++ estimate from mergeable per-task
-    sketches. Where the estimate is below ``exact_below`` a single hash
-    collision can move a small count by more than the allowed 5 %, so those
-    trucks are counted exactly; that recount shuffles fewer than
-    ``exact_below`` distinct (truck, customer) pairs per truck. Above it the
-    relative error of the sketch is many standard deviations inside 5 %.
-    """
-    h = t["order_header"].where(F.col("truck_id").isNotNull()).select("truck_id", "customer_id")
-    est = h.groupBy("truck_id").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers_estimate"))
-    small = est.where(F.col("customers_estimate") < exact_below).select("truck_id")
-    n_small = small.count()
-    if n_small == 0:
-        return est
-    side = F.broadcast(small) if n_small <= BROADCAST_GROUPS else small
-    exact = h.join(side, "truck_id", "left_semi").groupBy("truck_id").agg(
-        F.count_distinct("customer_id").cast("double").alias("_exact"))
-    return est.join(exact, "truck_id", "left").select(
-        "truck_id", F.coalesce("_exact", "customers_estimate").alias("customers_estimate"))
+def approx_distinct_customers_per_truck(t: Tables) -> DataFrame:
+    """Estimated distinct identified customers per truck (0 when none), from
+    one mergeable HyperLogLog sketch for each truck."""
+    customers = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(SKETCH_BITS)))
+    return (t["order_header"].where(F.col("truck_id").isNotNull()).groupBy("truck_id")
+            .agg(F.coalesce(customers, F.lit(0)).cast("double").alias("customers_estimate")))
 
 
 def approx_order_value_quantiles(t: Tables, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -38,7 +38,8 @@ def daily_truck_sales(t: Tables) -> DataFrame:
     combos = (with_time(t["order_header"]).select("order_id", "truck_id", "day")
               .where(F.col("truck_id").isNotNull() & F.col("day").isNotNull()))
     out = revenue_by(combos, _totals(t), ["truck_id", "day"])
-    return out.select("truck_id", "day", F.col("orders").cast("bigint"), "lines", "units", "revenue")
+    return out.select("truck_id", "day", F.col("orders").cast("bigint"), "lines",
+                      F.when(F.col("lines") == 0, 0).otherwise(F.col("units")).cast("bigint").alias("units"), "revenue")
 
 
 def monthly_city_revenue(t: Tables) -> DataFrame:
@@ -453,10 +454,12 @@ def truck_menu_catalog(t: Tables) -> DataFrame:
 def franchise_truck_counts(t: Tables) -> DataFrame:
     """Trucks and electric trucks per franchise owner row, plus franchise
     ids used by trucks but missing from the franchise table."""
-    tr = t["truck"].where(F.col("franchise_id").isNotNull())
+    # A truck is electric if any of its rows says so, whoever owned it then.
+    electric = t["truck"].groupBy("truck_id").agg(F.max(F.col("ev_flag") == 1).alias("electric"))
+    tr = t["truck"].where(F.col("franchise_id").isNotNull()).join(electric, "truck_id", "left")
     counts = tr.groupBy("franchise_id").agg(
         F.count_distinct("truck_id").cast("bigint").alias("trucks"),
-        F.count_distinct(F.when(F.col("ev_flag") == 1, F.col("truck_id"))).cast("bigint").alias("ev_trucks"))
+        F.count_distinct(F.when(F.col("electric"), F.col("truck_id"))).cast("bigint").alias("ev_trucks"))
     owners = t["franchise"].distinct()
     j = owners.join(counts, "franchise_id", "full_outer")
     return j.select("franchise_id", "first_name", "last_name", "e_mail",

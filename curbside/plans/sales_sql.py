@@ -27,7 +27,7 @@ _REV = "CAST(coalesce(sum(revenue), 0) AS DECIMAL(38,4))"
 
 DAILY_TRUCK_SALES_SQL = BASE + f"""
 SELECT truck_id, day, count(*) AS orders, CAST(coalesce(sum(lines), 0) AS BIGINT) AS lines,
-       CAST(sum(units) AS BIGINT) AS units, {_REV} AS revenue
+       CASE WHEN coalesce(sum(lines), 0) = 0 THEN 0 ELSE CAST(sum(units) AS BIGINT) END AS units, {_REV} AS revenue
 FROM (SELECT DISTINCT order_id, truck_id, day FROM h
       WHERE truck_id IS NOT NULL AND day IS NOT NULL) c
 LEFT JOIN ot USING (order_id)
@@ -317,7 +317,8 @@ y AS (SELECT region, avg(year) AS avg_model_year
       FROM (SELECT DISTINCT region, truck_id, year FROM tr WHERE year IS NOT NULL) GROUP BY region)
 SELECT b.region, trucks, ev_trucks, franchised_trucks, y.avg_model_year, first_opening
 FROM (SELECT region, count(DISTINCT truck_id) AS trucks,
-             count(DISTINCT CASE WHEN ev_flag = 1 THEN truck_id END) AS ev_trucks,
+             count(DISTINCT CASE WHEN truck_id IN (SELECT truck_id FROM truck WHERE ev_flag = 1)
+                                      THEN truck_id END) AS ev_trucks,
              count(DISTINCT CASE WHEN CAST(franchise_flag AS BIGINT) = 1 THEN truck_id END)
                  AS franchised_trucks,
              min(CAST(truck_opening_date AS DATE)) AS first_opening
