@@ -3,9 +3,10 @@ n-grams, giving connected groups.
 
 Documents with equal sets stand for each other. The rest meet in tiles: a tile
 holds documents of similar size that share one of their rarest n-grams, as all
-pairs above the threshold must. A 512-bit parity signature per document
-bounds the overlap of a pair from above by counting differing bits, and only
-pairs that pass have their sorted n-gram arrays intersected.
+pairs above the threshold must. A parity signature per document, longer for
+tiles of longer documents, bounds the overlap of a pair from above by counting
+differing bits, and only pairs that pass have their texts fetched and their
+sorted n-gram arrays intersected.
 
 Only groups are wanted, so pairs that are already connected are never
 compared. Each document is first compared with one common partner, which
@@ -28,9 +29,12 @@ from curbside.sources.sinks import materialize
 
 WORDS = 3
 PERCENT = 90
+# 64-bit words of the shortest signature, and the number of n-grams up to
+# which it tells documents apart; each doubling of that doubles the signature.
 SIGNATURE_LONGS = 8
+SIGNATURE_NGRAMS = 1_000
 # N-grams are counted in so many groups to tell the frequent ones.
-COUNT_GROUPS = 1 << 16
+COUNT_GROUPS = 1 << 20
 
 
 def shingle_sets(column: pa.Array, n: int) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -48,7 +52,8 @@ def shingle_sets(column: pa.Array, n: int) -> Iterator[tuple[int, list[np.ndarra
 
 def rarity_levels(docs: DataFrame, n: int) -> np.ndarray:
     """How much more often than usual each group of n-grams occurs, as a power
-    of two from 0 to 63. Counts every n-gram of the corpus; the result has
+    of two from 0 to 63. Every n-gram of the corpus is counted. Each task
+    reports only the groups that stand out among its own, and the result has
     :data:`COUNT_GROUPS` entries at any size."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,51 +61,74 @@ def rarity_levels(docs: DataFrame, n: int) -> np.ndarray:
         for batch in batches:
             for _, data, offsets in text.chunks(batch.column("text")):
                 grams = text.Sequence(text.words(data, offsets, lower=True)[0]).windows(n)
-                total += np.bincount((grams >> np.uint64(48)).astype(np.int64), minlength=COUNT_GROUPS)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["g", "n"])
+                total += np.bincount(count_group(grams), minlength=COUNT_GROUPS)
+        excess = total - int(np.median(total))
+        seen = np.flatnonzero(excess > np.median(total) + 4)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(excess[seen])], names=["g", "n"])
 
     rows = docs.select("text").mapInArrow(count, "g long, n long").groupBy("g").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(COUNT_GROUPS)
-    counts[rows["g"]] = rows["n"]
-    usual = max(float(np.median(counts)), 1.0)
-    return np.clip(np.log2(np.maximum(counts, usual) / usual), 0, 63).astype(np.uint64)
+    levels = np.zeros(COUNT_GROUPS, np.uint8)
+    levels[rows["g"].to_numpy(np.int64)] = np.clip(np.log2(1 + rows["n"].to_numpy(float)), 0, 63)
+    return levels
+
+
+def count_group(ngrams: np.ndarray) -> np.ndarray:
+    return (ngrams >> np.uint64(44)).astype(np.int64)
+
+
+def signature(ngrams: np.ndarray, band: int, percent: int) -> np.ndarray:
+    """For each bit, whether an odd number of n-grams falls on it. The length
+    depends on the band alone."""
+    largest = (100 / percent) ** (band + 1)
+    longs = SIGNATURE_LONGS << max(0, int(np.ceil(np.log2(largest / SIGNATURE_NGRAMS))))
+    count = np.bincount((ngrams & np.uint64(64 * longs - 1)).astype(np.int64), minlength=64 * longs)
+    return np.packbits((count & 1).astype(np.uint8)).view(np.int64)
 
 
 def described(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``same`` (equal for equal sets), ``bits``
-    (the signature) and ``rare``: the rarest n-grams, as many as a partner
-    above the threshold cannot all miss."""
+    """``doc_id``, ``n_shingles``, ``same`` (equal for equal sets), ``band`` (of
+    the size), ``bits`` and ``bits_below`` (signatures for this band and for
+    the one below) and ``rare``: the rarest n-grams, as many as a partner above
+    the threshold cannot all miss."""
     levels = rarity_levels(docs, n)
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(ngrams: np.ndarray) -> tuple:
+        size = len(ngrams)
+        if not size:
+            return 0, None, None, None, None, None
+        same = f"{size}-{int(ngrams.sum()):x}-{int(np.bitwise_xor.reduce(text.mix(ngrams))):x}"
+        band = int(np.log(size) / np.log(100 / percent) + 1e-9)
+        key = (levels[count_group(ngrams)].astype(np.uint64) << np.uint64(57)) | (ngrams >> np.uint64(7))
+        keep = size - -(-percent * size // 100) + 1
+        rare = np.partition(key, keep - 1)[:keep] if keep < size else key
+        return size, same, band, signature(ngrams, band, percent), signature(ngrams, band - 1, percent), rare.view(np.int64)
+
+    kinds = {"n_shingles": pa.int64(), "same": pa.string(), "band": pa.int32(), "bits": pa.list_(pa.int64()),
+             "bits_below": pa.list_(pa.int64()), "rare": pa.list_(pa.int64())}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, sets in shingle_sets(batch.column("text"), n):
-                same, bits, rare = [], [], []
-                for s in sets:
-                    with np.errstate(over="ignore"):
-                        same.append(f"{len(s)}-{int(s.sum()):x}-{int(np.bitwise_xor.reduce(text.mix(s))):x}" if len(s) else None)
-                    parity = np.bincount((s & np.uint64(64 * SIGNATURE_LONGS - 1)).astype(np.int64),
-                                         minlength=64 * SIGNATURE_LONGS).astype(np.uint8) & 1
-                    bits.append(np.packbits(parity).view(np.int64))
-                    key = (levels[s >> np.uint64(48)] << np.uint64(57)) | (s >> np.uint64(7))
-                    keep = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
-                    rare.append((np.partition(key, keep - 1)[:keep] if 0 < keep < len(key) else key).view(np.int64))
+                columns = zip(*map(describe, sets))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(row, len(sets)), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array(same, pa.string()), pa.array(bits, pa.list_(pa.int64())), pa.array(rare, pa.list_(pa.int64()))],
-                    names=["doc_id", "n_shingles", "same", "bits", "rare"])
+                    [batch.column("doc_id").slice(row, len(sets)), *[pa.array(c, k) for c, k in zip(columns, kinds.values())]],
+                    names=["doc_id", *kinds])
 
     return docs.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, same string, bits array<long>, rare array<long>")
+        run, "doc_id long, n_shingles long, same string, band int, bits array<long>, bits_below array<long>, rare array<long>")
 
 
-def overlap_bound(a: str, b: str) -> Column:
-    """The most n-grams that two documents can share: each differing bit of
-    the signatures takes at least one that only one of them has."""
-    differing = sum((F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(SIGNATURE_LONGS)),
-                    F.lit(0))
-    return (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles") - differing) / 2
+def may_reach(a: str, b: str, percent: int) -> Column:
+    """Whether two rows with ``n_shingles`` and ``bits`` can be linked, for all
+    that their signatures tell: each differing bit takes at least one n-gram
+    that only one of the two has. The first words of the signatures are tried
+    before the rest."""
+    sizes = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    start = sum((F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(SIGNATURE_LONGS)),
+                F.lit(0))
+    whole = F.aggregate(F.zip_with(f"{a}.bits", f"{b}.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
+                        lambda total, n: total + n)
+    return enough((sizes - start) / 2, sizes, percent) & enough((sizes - whole) / 2, sizes, percent)
 
 
 def enough(shared: Column, sizes: Column, percent: int) -> Column:
@@ -146,39 +174,49 @@ def similar_groups(spark: SparkSession, docs: DataFrame, n: int = WORDS, percent
     stands_for = sets.where("same is not null and doc_id is not null").groupBy("same").agg(F.min("doc_id").alias("first_id"))
 
     # A document of band b has partners in the bands b - 1, b and b + 1.
-    band = F.floor(F.log(F.col("n_shingles")) / float(np.log(100 / percent)) + 1e-9)
-    ngrams = (sets.join(stands_for.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-              .select("doc_id", "n_shingles", band.alias("band"), F.explode("rare").alias("ngram")))
+    firsts = materialize(sets.join(stands_for.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+                         .dropDuplicates(["doc_id"]), spark, "firsts")
+    marked = firsts.select("doc_id", "n_shingles", "bits")
     within = Window.partitionBy("ngram").orderBy("band", "n_shingles", "doc_id")
     in_band = Window.partitionBy("ngram", "band").orderBy("n_shingles", "doc_id")
     tiles = materialize(
-        ngrams.repartition("ngram")
+        firsts.select("doc_id", "n_shingles", "band", F.explode("rare").alias("ngram")).repartition("ngram")
         .withColumn("shared", F.lag("band").over(within).isNotNull() | F.lead("band").over(within).isNotNull())
-        .where("shared").drop("shared")
-        .withColumn("partner", F.first("doc_id").over(in_band)), spark, "tiles")
-
-    partners = (tiles.where("partner <> doc_id").groupBy("doc_id", "partner").count()
-                .groupBy("doc_id").agg(F.max(F.struct("count", "partner")).alias("p"))
-                .select(F.col("doc_id").alias("a"), F.col("p.partner").alias("b")))
-    links = materialize(verified(partners, docs, n, percent), spark, "links")
+        .where("shared").withColumn("partner", F.first("doc_id").over(in_band)).drop("shared", "n_shingles"), spark, "tiles")
+
+    partners = (tiles.where("partner <> doc_id").groupBy("doc_id", "partner").count().alias("p")
+                .join(marked.alias("a"), F.col("p.doc_id") == F.col("a.doc_id"))
+                .join(marked.alias("b"), F.col("p.partner") == F.col("b.doc_id"))
+                .where(may_reach("a", "b", percent))
+                .groupBy("p.doc_id").agg(F.max(F.struct("p.count", "p.partner")).alias("best"))
+                .select(F.col("doc_id").alias("a"), F.col("best.partner").alias("b")))
+    links = materialize(verified(materialize(partners, spark, "partners"), docs, n, percent), spark, "links")
     groups = connected_components(spark, links)
 
     grouped = (tiles.drop("partner").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                .withColumn("component", F.coalesce("component", "doc_id")))
     open_tiles = (grouped.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                   .where("low < high").select("ngram"))
-    open_rows = materialize(grouped.join(open_tiles, "ngram", "left_semi")
-                            .join(sets.select("doc_id", "bits").dropDuplicates(["doc_id"]), "doc_id"), spark, "open")
-    larger = open_rows.select("*", F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("tile"))
-    smaller = open_rows.withColumn("tile", F.col("band"))
+    rows = (grouped.join(open_tiles, "ngram", "left_semi")
+            .join(firsts.select("doc_id", "n_shingles"), "doc_id"))
+    smaller = rows.withColumn("tile", F.col("band"))
+    larger = rows.withColumn("tile", F.explode(F.array(F.col("band"), F.col("band") - 1)))
     ordered = F.struct("a.n_shingles", "a.doc_id") < F.struct("b.n_shingles", "b.doc_id")
-    across = (smaller.alias("a").join(larger.alias("b"), (F.col("a.ngram") == F.col("b.ngram"))
-                                      & (F.col("a.tile") == F.col("b.tile")) & ordered
-                                      & (F.col("a.component") != F.col("b.component"))
-                                      & (100 * F.col("a.n_shingles") >= percent * F.col("b.n_shingles"))
-                                      & enough(overlap_bound("a", "b"), F.col("a.n_shingles") + F.col("b.n_shingles"), percent))
-              .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
-    links = links.unionByName(verified(across, docs, n, percent))
+    meeting = (smaller.alias("a").join(larger.alias("b"), (F.col("a.ngram") == F.col("b.ngram"))
+                                       & (F.col("a.tile") == F.col("b.tile")) & ordered
+                                       & (F.col("a.component") != F.col("b.component"))
+                                       & (100 * F.col("a.n_shingles") >= percent * F.col("b.n_shingles")))
+               .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"),
+                       (F.col("a.band") < F.col("b.band")).alias("below")).distinct())
+    across = (meeting.alias("m")
+              .join(firsts.select("doc_id", "n_shingles", "bits").alias("a"), F.col("m.a") == F.col("a.doc_id"))
+              .join(firsts.select("doc_id", "n_shingles", F.explode(F.array(
+                  F.struct(F.lit(False).alias("below"), "bits"),
+                  F.struct(F.lit(True).alias("below"), F.col("bits_below").alias("bits")))).alias("as"))
+                    .select("doc_id", "n_shingles", "as.*").alias("b"),
+                    (F.col("m.b") == F.col("b.doc_id")) & (F.col("m.below") == F.col("b.below")))
+              .where(may_reach("a", "b", percent)).select("m.a", "m.b"))
+    links = links.unionByName(verified(materialize(across, spark, "across"), docs, n, percent))
     reached = connected_components(spark, links)
     return (sets.select("doc_id", "n_shingles", "same").join(stands_for, "same", "left")
             .join(reached.select(F.col("id").alias("first_id"), "component"), "first_id", "left")
