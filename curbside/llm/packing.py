@@ -13,6 +13,7 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -100,12 +101,19 @@ class WordTokenizer:
             at += n
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this worker process, whose words stay known from one
+    task to the next."""
+    return WordTokenizer(path)
+
+
 def pieces(docs: DataFrame, tokenizer_path: str, length: int = LENGTH, separator: int = SEPARATOR) -> DataFrame:
     """One row per piece: ``doc_id``, ``piece``, ``start``, ``length`` and
     ``ids_crc32`` of its ids as little-endian unsigned 32-bit integers."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         for batch in batches:
             rows = []
             for doc, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(batch.column("text"))):
