@@ -14,6 +14,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -34,7 +35,7 @@ PARTNERS = 100
 # Text bytes whose distinct words are encoded together, and the number of
 # words whose ids a task remembers.
 CHUNK_BYTES = 8_000_000
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 500_000
 
 # Characters after which a trailing mark is always a token of its own.
 _ENDS_WITH_LETTER = "[a-zA-ZÀ-ÖØ-öø-ÿ]$"
@@ -42,7 +43,7 @@ _MARKS = ".,!?"
 
 
 class WordTokenizer:
-    """Token ids of whole texts by encoding each distinct word of a batch once.
+    """Token ids of whole texts by encoding each distinct word once.
 
     For tokenizers that drop white space and never join words across it.
     """
@@ -50,23 +51,48 @@ class WordTokenizer:
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
-        self._known: dict[str, list[int]] = {}
-
-    def _ids(self, words: pa.Array) -> list[list[int]]:
-        """The ids of each word, kept for the next call."""
-        if len(self._known) > KNOWN_WORDS:
-            self._known = {}
-        items = words.to_pylist()
-        fresh = [w for w in items if w not in self._known]
-        self._known.update(zip(fresh, self._encoded(pa.array(fresh, pa.large_string()))))
-        return [self._known[w] for w in items]
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.large_string())
+        self._sizes, self._ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where each word stands among the known ones, after learning the rest."""
+        if len(self._words) > KNOWN_WORDS:
+            self._forget()
+        at = pc.index_in(words, value_set=self._words)
+        fresh = words.filter(pc.is_null(at))
+        places = pc.fill_null(at, -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        places[places < 0] = len(self._words) + np.arange(len(fresh))
+        entries = self._encoded(fresh)
+        sizes = np.fromiter(map(len, entries), np.int64, len(entries))
+        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(entries), np.uint32, int(sizes.sum())))
+        self._sizes = np.append(self._sizes, sizes)
+        self._words = pa.concat_arrays([self._words, fresh])
+        return places
 
     def _encoded(self, words: pa.Array) -> list[list[int]]:
-        plain = pc.match_substring_regex(words, "^[a-z]+$").to_numpy(zero_copy_only=False)
-        items = words.to_pylist()
+        """The ids of each word. Marks at its end are encoded apart, so that
+        a word is encoded once whatever follows it."""
+        lower = pc.ascii_lower(words)
+        trimmed = pc.ascii_rtrim(lower, _MARKS)
+        head = pc.if_else(pc.match_substring_regex(trimmed, _ENDS_WITH_LETTER), trimmed, lower).dictionary_encode()
+        plain = pc.match_substring_regex(head.dictionary, "^[a-z]+$").to_numpy(zero_copy_only=False)
+        items = head.dictionary.to_pylist()
         rest = iter(self._tokenizer.encode_batch_fast([w for w, p in zip(items, plain) if not p], add_special_tokens=False))
         tokenize = self._model.tokenize
-        return [[t.id for t in tokenize(w)] if p else next(rest).ids for w, p in zip(items, plain)]
+        known = [[t.id for t in tokenize(w)] if p else next(rest).ids for w, p in zip(items, plain)]
+        codes = head.indices.to_numpy()
+        entries = [known[c] for c in codes.tolist()]
+        marks = pc.binary_length(lower).to_numpy() - pc.binary_length(head.dictionary).to_numpy()[codes]
+        marked, tails = np.flatnonzero(marks), {}
+        for i, n, word in zip(marked.tolist(), marks[marked].tolist(), lower.take(pa.array(marked)).to_pylist()):
+            tail = word[-n:]
+            if tail not in tails:
+                tails[tail] = self._tokenizer.encode(tail, add_special_tokens=False).ids
+            entries[i] = entries[i] + tails[tail]
+        return entries
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text as 32-bit integers; none for a null."""
@@ -82,22 +108,15 @@ class WordTokenizer:
         split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
         counts = pc.list_value_length(split).to_numpy()
         coded = split.flatten().dictionary_encode()
-        lower = pc.ascii_lower(coded.dictionary)
-        trimmed = pc.ascii_rtrim(lower, _MARKS)
-        head = pc.if_else(pc.match_substring_regex(trimmed, _ENDS_WITH_LETTER), trimmed, lower)
-        tail = pa.array([w[len(h):] for w, h in zip(lower.to_pylist(), head.to_pylist())], pa.string())
-        head, tail = head.dictionary_encode(), tail.dictionary_encode()
-        entries = self._ids(head.dictionary) + self._ids(tail.dictionary)
-        sizes = np.fromiter(map(len, entries), np.int64, len(entries))
-        flat = np.fromiter((i for ids in entries for i in ids), np.uint32, int(sizes.sum()))
-        begin = np.cumsum(sizes) - sizes
-        pair = np.stack([head.indices.to_numpy(), tail.indices.to_numpy() + len(head.dictionary)], 1).astype(np.int64)
+        places = self._places(coded.dictionary)
+        sizes, ids = self._sizes[places], self._ids
+        begin = (np.cumsum(self._sizes) - self._sizes)[places]
         codes, at = coded.indices.to_numpy(), 0
         for n in counts.tolist():
-            part = pair[codes[at:at + n]].ravel()
+            part = codes[at:at + n]
             length = sizes[part]
             shift = np.repeat(begin[part] - (np.cumsum(length) - length), length)
-            yield flat[shift + np.arange(len(shift))]
+            yield ids[shift + np.arange(len(shift))]
             at += n
 
 
