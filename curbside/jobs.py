@@ -17,10 +17,13 @@ from curbside.operators import dimensions as dims
 from curbside.operators import orders as ords
 from curbside.plans import approx as _approx
 from curbside.plans import arrivals as _arrivals
+from curbside.plans import as_known as _as_known
 from curbside.plans import customers as _customers
+from curbside.plans import identities as _identities
 from curbside.plans import menu as _menu
 from curbside.plans import ml as _ml
 from curbside.plans import order_view as ov
+from curbside.plans import parking as _parking
 from curbside.plans import pipeline as _pipeline
 from curbside.plans import quality as _quality
 from curbside.plans import sales as _sales
@@ -381,3 +384,22 @@ def daily_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def item_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return _ml.item_recommendations(_t(spark, root))
+
+
+# Histories, identities and conflicts ------------------------------------
+
+
+def order_customer_as_of(spark: SparkSession, root: str) -> DataFrame:
+    return _as_known.order_customer_as_of(_t(spark, root))
+
+
+def truck_day_restatement(spark: SparkSession, root: str) -> DataFrame:
+    return _as_known.truck_day_restatement(_t(spark, root))
+
+
+def customer_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    return _identities.customer_identity_groups(_t(spark, root))
+
+
+def truck_shift_overlap(spark: SparkSession, root: str) -> DataFrame:
+    return _parking.truck_shift_overlap(_t(spark, root))

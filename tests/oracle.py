@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["order_header", "order_detail", "truck", "truck_location", "customer_loyalty",
-          "menu", "franchise", "country"]
+          "menu", "franchise", "country", "order_arrival", "customer_record"]
 
 
 def duck_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
