@@ -2,11 +2,10 @@
 
 For the 0/1 basket-by-item matrix X, the number of baskets holding both
 items a and b is entry (a, b) of XᵀX. Each task multiplies the baskets it
-holds a chunk at a time (numpy), adds the products into one matrix per task
-and emits that matrix's non-zero entries above the diagonal; Spark then
-sums the partial matrices per (a, b) with map-side combining. No basket's
-item pairs are ever written out as rows, a large basket is one row of X,
-and the shuffle carries at most one partial matrix per task.
+holds a chunk at a time (numpy) and emits the non-zero entries above the
+diagonal; Spark sums them per (a, b), within the task first, so the shuffle
+carries each pair at most once per task. A basket's item pairs are never
+written out as rows of their own.
 """
 
 from __future__ import annotations
@@ -18,12 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Baskets multiplied at once: a chunk of X is at most this many rows.
-CHUNK_ROWS = 2048
-# Up to this many items the per-task sum is one dense int64 matrix (128 MiB
-# at the limit); beyond it each chunk's product is emitted on its own and
-# Spark does all of the summing.
-DENSE_ITEMS = 4096
+# Items of whole baskets multiplied at once; only a larger basket exceeds it.
+CHUNK_ITEMS = 4096
 
 PAIR_SCHEMA = "a bigint, b bigint, together bigint"
 
@@ -36,37 +31,39 @@ def _upper_entries(index: np.ndarray, g: np.ndarray) -> pd.DataFrame:
 
 def _chunk_gram(rows: np.ndarray, cols: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """XᵀX of one chunk of baskets, over the items present in the chunk.
-    ``rows`` numbers the baskets 0..n_rows-1, ``cols`` holds item indices."""
+    ``rows`` numbers the baskets 0..n_rows-1, ``cols`` holds item ids."""
     present, pos = np.unique(cols, return_inverse=True)
     x = np.zeros((n_rows, len(present)), dtype=np.float32)
     x[rows, pos] = 1.0
-    # float32 products are exact here: every count is at most CHUNK_ROWS.
+    # float32 products are exact here: no chunk has 2**24 baskets.
     return present, (x.T @ x).astype(np.int64)
 
 
 def _grams(baskets: np.ndarray, items: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """XᵀX per chunk of at most CHUNK_ROWS whole baskets; ``baskets`` is
-    sorted, so each basket's rows are contiguous."""
-    _, codes = np.unique(baskets, return_inverse=True)
-    for first in range(0, int(codes.max()) + 1, CHUNK_ROWS):
-        lo, hi = np.searchsorted(codes, [first, first + CHUNK_ROWS])
-        yield _chunk_gram(codes[lo:hi] - first, items[lo:hi], int(codes[hi - 1]) - first + 1)
-
-
-def pair_counts(memberships: DataFrame, basket_col: str, item_col: str, n_items: int) -> DataFrame:
-    """Baskets holding both items, for every pair of item indices a < b that
-    occur together at least once.
-
-    ``memberships`` has one row per distinct (basket, item index), item
-    indices in ``[0, n_items)``. Rows are hash-partitioned by basket (free
-    when they already are) and sorted by basket within each partition; a
-    basket cut by an Arrow batch boundary is carried into the next batch,
-    so every basket is one whole row of X.
+    """XᵀX per chunk of whole baskets; ``baskets`` is sorted, so each basket's
+    rows are contiguous."""
+    ends = np.append(np.flatnonzero(baskets[1:] != baskets[:-1]) + 1, len(baskets))
+    codes = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+    first = lo = 0
+    while first < len(ends):
+        after = max(int(np.searchsorted(ends, lo + CHUNK_ITEMS, "right")), first + 1)
+        hi = int(ends[after - 1])
+        yield _chunk_gram(codes[lo:hi] - first, items[lo:hi], after - first)
+        first, lo = after, hi
+
+
+def pair_counts(memberships: DataFrame, basket_col: str, item_col: str) -> DataFrame:
+    """Baskets holding both items, for every pair of items a < b that occur
+    together at least once.
+
+    ``memberships`` has one row per distinct (basket, item), both 64-bit ids.
+    Rows are hash-partitioned by basket (free when they already are) and
+    sorted by basket within each partition; a basket cut by an Arrow batch
+    boundary is carried into the next batch, so every basket is one whole row
+    of X.
     """
-    dense = n_items <= DENSE_ITEMS
 
     def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((n_items, n_items), dtype=np.int64) if dense else None
         carry_b = np.empty(0, dtype=np.int64)
         carry_i = np.empty(0, dtype=np.int64)
         batches = iter(batches)
@@ -81,14 +78,9 @@ def pair_counts(memberships: DataFrame, basket_col: str, item_col: str, n_items:
                 i, carry_i = i[:cut], i[cut:]
             if len(b):
                 for present, g in _grams(b, i):
-                    if dense:
-                        total[np.ix_(present, present)] += g
-                    else:
-                        yield _upper_entries(present, g)
+                    yield _upper_entries(present, g)
             if pdf is None:
                 break
-        if dense and n_items:
-            yield _upper_entries(np.arange(n_items), total)
 
     rows = (memberships.select(F.col(basket_col).cast("bigint"), F.col(item_col).cast("bigint"))
             .repartition(F.col(basket_col)).sortWithinPartitions(basket_col))

@@ -1,7 +1,7 @@
 """Customer segments, demand forecasts and item recommendations.
 
-Model fitting uses Spark ML (distributed k-means and alternating least
-squares); features and forecasts are plain DataFrame aggregations.
+Segments use Spark ML's distributed k-means; features, forecasts and item
+similarities are DataFrame aggregations.
 """
 
 from __future__ import annotations
@@ -9,12 +9,11 @@ from __future__ import annotations
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbside.operators.cooccurrence import pair_counts
 from curbside.operators.orders import sales_lines
-from curbside.operators.ranking import global_row_number
 from curbside.operators.sales import with_scalars, with_time
 from curbside.plans.customers import customer_lifetime_value
 from curbside.tables import Tables
@@ -40,7 +39,7 @@ def customer_segments_kmeans(t: Tables, k: int = SEGMENTS, seed: int = SEED) ->
     """Behaviour segments of loyalty customers: k-means on standardised
     recency, frequency and log spend. ``distance`` is the Euclidean distance
     to the segment centre in the standardised space."""
-    f = rfm_features(t).withColumn("log_monetary", F.log1p(F.greatest(F.col("monetary"), F.lit(0.0))))
+    f = rfm_features(t).withColumn("log_monetary", F.log1p(F.greatest(F.col("monetary"), F.lit(0.0)))).checkpoint()
     vec = VectorAssembler(inputCols=["recency_days", "frequency", "log_monetary"],
                           outputCol="raw").transform(f)
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec)
@@ -77,11 +76,13 @@ def daily_demand_forecast(t: Tables, days: int = FORECAST_DAYS, weeks: int = HIS
     last sales day (or ``as_of``): the mean of the same weekday over the
     previous ``weeks`` weeks, days without sales counting as zero.
 
-    Only (truck, item) pairs sold in those weeks are forecast. Each target
+    Only (truck, item) pairs sold in those weeks are forecast, of trucks and
+    items that the fleet and menu tables know. Each target
     day is joined to its ``weeks`` history days by an equi-join on the date,
     so the work grows with the pairs, not with pairs times history.
     """
-    units = daily_item_units(t)
+    units = (daily_item_units(t).join(t["truck"].select("truck_id"), "truck_id", "left_semi")
+             .join(t["menu"].select("menu_item_id"), "menu_item_id", "left_semi"))
     last = units.agg(F.max("day").alias("_last")) if as_of is None else \
         t.spark.range(1).select(F.lit(as_of).cast("date").alias("_last"))
     window_start = F.date_sub(F.col("_last"), 7 * weeks - 1)
@@ -99,6 +100,8 @@ def daily_demand_forecast(t: Tables, days: int = FORECAST_DAYS, weeks: int = HIS
 
 
 TOP_ITEMS = 5
+# Items with similar buyers that each item speaks for, itself included.
+NEIGHBOURS = 20
 
 
 def purchase_counts(t: Tables) -> DataFrame:
@@ -112,59 +115,35 @@ def purchase_counts(t: Tables) -> DataFrame:
         F.sum("n").cast("double").alias("purchases"))
 
 
-def dense_index(df: DataFrame, key: str, name: str) -> DataFrame:
-    """A 0-based integer index for each distinct ``key`` (ALS needs int ids;
-    ours are 64-bit). Computed by a distributed global sort, not by
-    collecting the keys to the driver."""
-    keys = df.select(key).distinct()
-    return global_row_number(keys, [F.asc(key)], name).withColumn(name, (F.col(name) - 1).cast("int"))
-
-
-def item_recommendations(t: Tables, top: int = TOP_ITEMS, rank: int = 10, seed: int = SEED) -> DataFrame:
-    """Top ``top`` menu items per loyalty customer by implicit-feedback ALS
-    over purchase counts."""
-    counts = purchase_counts(t).checkpoint()
-    users = dense_index(counts, "customer_id", "user")
-    items = dense_index(counts, "menu_item_id", "item")
-    ratings = counts.join(users, "customer_id").join(items, "menu_item_id")
-    als = ALS(rank=rank, maxIter=10, regParam=0.1, implicitPrefs=True, alpha=1.0, seed=seed,
-              userCol="user", itemCol="item", ratingCol="purchases", coldStartStrategy="drop")
-    model = als.fit(ratings)
-    if model.itemFactors.count() <= ATTACH_ITEMS:
-        recs = top_items_by_factors(model.userFactors, model.itemFactors, top)
-    else:
-        recs = model.recommendForAllUsers(top).select(
-            "user", F.posexplode("recommendations").alias("pos", "rec")).select(
-            "user", "pos", F.col("rec.item").alias("item"), F.col("rec.rating").alias("score"))
-    out = recs.join(users, "user").join(items, "item")
-    return out.select("customer_id", (F.col("pos") + 1).cast("int").alias("item_rank"),
-                      "menu_item_id", F.col("score").cast("double").alias("score"))
-
-
-# Item sets up to this size are attached whole to every user row for scoring;
-# larger ones use Spark ML's blocked scoring of user and item factor blocks.
-ATTACH_ITEMS = 10_000
-
-
-def top_items_by_factors(user_factors: DataFrame, item_factors: DataFrame, top: int) -> DataFrame:
-    """The ``top`` items of every user by the dot product of the factor
-    vectors (ties by item id): (user, pos, item, score), pos from 0.
-
-    The item factors are attached to each user row as one array (a scalar
-    subquery over a table whose size was counted), and every user is scored
-    with array functions, so no join pairs users with items.
+def similar_items(purchases: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
+    """``menu_item_id``, ``similar_id`` and ``similarity`` of each item's
+    ``neighbours`` most similar ones, itself first: the cosine of the two
+    sets of buyers."""
+    buyers = purchases.groupBy("menu_item_id").agg(F.count(F.lit(1)).alias("buyers"))
+    pairs = pair_counts(purchases, "customer_id", "menu_item_id").select(
+        F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p"), "together")
+    cosine = (pairs.select("p.*", "together")
+              .join(buyers.select(F.col("menu_item_id").alias("a"), F.col("buyers").alias("n_a")), "a")
+              .join(buyers.select(F.col("menu_item_id").alias("b"), F.col("buyers").alias("n_b")), "b")
+              .select(F.col("a").alias("menu_item_id"), F.col("b").alias("similar_id"),
+                      (F.col("together") / F.sqrt(F.col("n_a").cast("double") * F.col("n_b"))).alias("similarity")))
+    itself = buyers.select("menu_item_id", F.col("menu_item_id").alias("similar_id"), F.lit(1.0).alias("similarity"))
+    best = Window.partitionBy("menu_item_id").orderBy(
+        F.desc("similarity"), F.desc(F.col("similar_id") == F.col("menu_item_id")), "similar_id")
+    return (cosine.unionByName(itself).withColumn("_place", F.row_number().over(best))
+            .where(F.col("_place") <= neighbours).drop("_place"))
+
+
+def item_recommendations(t: Tables, top: int = TOP_ITEMS, neighbours: int = NEIGHBOURS) -> DataFrame:
+    """Up to ``top`` menu items per loyalty customer, favourites included.
+
+    Each item that a customer bought speaks for the items with similar buyers,
+    more so the more often it was bought. A customer is only ever scored on
+    those items, not on the whole menu.
     """
-    catalog = item_factors.agg(F.collect_list(F.struct(
-        F.col("id").alias("item"), F.col("features").alias("f"))).alias("items")).select("items").scalar()
-
-    def dot(a, b):
-        return F.aggregate(F.zip_with(a, b, lambda x, y: (x * y).cast("double")),
-                           F.lit(0.0).cast("double"), lambda acc, v: acc + v)
-
-    users = user_factors.select(F.col("id").alias("user"), F.col("features").alias("u"),
-                                catalog.alias("catalog"))
-    scored = users.select("user", F.transform("catalog", lambda it: F.struct(
-        (-dot(F.col("u"), it["f"])).alias("neg"), it["item"].alias("item"))).alias("s"))
-    best = scored.select("user", F.slice(F.sort_array("s"), 1, top).alias("s"))
-    return best.select("user", F.posexplode("s").alias("pos", "r")).select(
-        "user", "pos", F.col("r.item").alias("item"), (-F.col("r.neg")).alias("score"))
+    purchases = purchase_counts(t).checkpoint()
+    scores = purchases.join(similar_items(purchases, neighbours), "menu_item_id").groupBy("customer_id", "similar_id").agg(
+        F.round(F.sum(F.log1p("purchases") * F.col("similarity")), 9).alias("score"))
+    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "similar_id")
+    return scores.withColumn("item_rank", F.row_number().over(best)).where(F.col("item_rank") <= top).select(
+        "customer_id", "item_rank", F.col("similar_id").alias("menu_item_id"), "score")

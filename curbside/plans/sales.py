@@ -17,7 +17,6 @@ from curbside.functions.text import strip_space
 from curbside.operators.cooccurrence import pair_counts
 from curbside.operators.orders import sales_lines
 from curbside.operators.quantiles import exact_percentiles
-from curbside.operators.ranking import global_row_number
 from curbside.operators.sales import (
     order_combos,
     order_totals,
@@ -320,28 +319,21 @@ def item_pair_cooccurrence(t: Tables, min_together: int = 20) -> DataFrame:
 
     A pair can only reach ``min_together`` baskets if each item does, so
     items are first pruned to those in at least that many baskets (exact
-    Apriori pruning) and given dense indices. Pair counts are the entries
-    of the basket-item Gram matrix (:func:`pair_counts`), summed over tasks;
-    no basket's pairs are listed as rows.
+    Apriori pruning). Pair counts are the entries of the basket-item Gram
+    matrix (:func:`pair_counts`); no basket's pairs are listed as rows.
     """
     lines = sales_lines(t["order_header"], t["order_detail"])
-    # Written once to the checkpoint folder: the item index, the counts and
-    # the Gram product all read it, instead of each re-running the line shuffle.
+    # Written once to the checkpoint folder: the item counts and the Gram
+    # product both read it, instead of each re-running the line shuffle.
     basket = (lines.select("order_id", "menu_item_id").where(F.col("menu_item_id").isNotNull())
               .distinct().checkpoint())
     n_baskets = basket.agg(F.count_distinct("order_id").alias("N"))
     item_counts = basket.groupBy("menu_item_id").agg(F.count(F.lit(1)).alias("cnt"))
     frequent = item_counts.where(F.col("cnt") >= min_together).select("menu_item_id")
-    index = global_row_number(frequent, [F.asc("menu_item_id")], "_idx").withColumn(
-        "_idx", F.col("_idx") - 1)
-    n_items = index.count()
-    side = F.broadcast(index) if n_items <= BROADCAST_ITEMS else index
-    memberships = basket.join(side, "menu_item_id").select("order_id", "_idx")
-    counts = pair_counts(memberships, "order_id", "_idx", n_items).where(
-        F.col("together") >= min_together)
-    ia = index.select(F.col("_idx").alias("a"), F.col("menu_item_id").alias("item_a"))
-    ib = index.select(F.col("_idx").alias("b"), F.col("menu_item_id").alias("item_b"))
-    together = counts.join(ia, "a").join(ib, "b").select("item_a", "item_b", "together")
+    side = F.broadcast(frequent) if frequent.count() <= BROADCAST_ITEMS else frequent
+    memberships = basket.join(side, "menu_item_id", "left_semi")
+    together = pair_counts(memberships, "order_id", "menu_item_id").where(F.col("together") >= min_together).select(
+        F.col("a").alias("item_a"), F.col("b").alias("item_b"), "together")
     ca = item_counts.select(F.col("menu_item_id").alias("item_a"), F.col("cnt").alias("ca"))
     cb = item_counts.select(F.col("menu_item_id").alias("item_b"), F.col("cnt").alias("cb"))
     j = with_scalars(together.join(ca, "item_a").join(cb, "item_b"), n_baskets)

@@ -29,17 +29,16 @@ def _baskets() -> dict[int, set[int]]:
     return baskets
 
 
-@pytest.mark.parametrize("dense_items", [4096, 0])
-def test_pair_counts_match_brute_force(spark, monkeypatch, dense_items):
-    monkeypatch.setattr(cooccurrence, "DENSE_ITEMS", dense_items)
-    monkeypatch.setattr(cooccurrence, "CHUNK_ROWS", 7)
+@pytest.mark.parametrize("chunk_items", [4096, 7])
+def test_pair_counts_match_brute_force(spark, monkeypatch, chunk_items):
+    monkeypatch.setattr(cooccurrence, "CHUNK_ITEMS", chunk_items)
     baskets = _baskets()
     rows = [(o, i) for o, items in baskets.items() for i in items]
     df = spark.createDataFrame(rows, "order_id bigint, item bigint").repartition(3)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
     try:
         got = {(r.a, r.b): r.together
-               for r in cooccurrence.pair_counts(df, "order_id", "item", 12).collect()}
+               for r in cooccurrence.pair_counts(df, "order_id", "item").collect()}
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert got == dict(_brute_force(baskets))
@@ -47,4 +46,4 @@ def test_pair_counts_match_brute_force(spark, monkeypatch, dense_items):
 
 def test_pair_counts_without_pairs(spark):
     df = spark.createDataFrame([(1, 0), (2, 1)], "order_id bigint, item bigint")
-    assert cooccurrence.pair_counts(df, "order_id", "item", 2).count() == 0
+    assert cooccurrence.pair_counts(df, "order_id", "item").count() == 0

@@ -201,34 +201,22 @@ def test_customer_history_same_when_customers_are_split(spark, request, which):
         arrivals.ARRIVAL_SLICE = old
 
 
-def test_attached_scoring_matches_blocked_scoring(spark, small_dir):
-    """Scoring users against the attached item array picks the same items
-    with the same scores as Spark ML's blocked recommendForAllUsers."""
-    from pyspark.ml.recommendation import ALS
-    t = Tables.from_folder(spark, small_dir)
-    counts = ml.purchase_counts(t)
-    users = ml.dense_index(counts, "customer_id", "user")
-    items = ml.dense_index(counts, "menu_item_id", "item")
-    ratings = counts.join(users, "customer_id").join(items, "menu_item_id")
-    model = ALS(rank=6, maxIter=5, implicitPrefs=True, seed=3, userCol="user", itemCol="item",
-                ratingCol="purchases").fit(ratings)
-    ours = {(r.user, r.pos): (r.item, r.score)
-            for r in ml.top_items_by_factors(model.userFactors, model.itemFactors, 5).collect()}
-    theirs = {(r.user, i): (rec.item, rec.rating)
-              for r in model.recommendForAllUsers(5).collect() for i, rec in enumerate(r.recommendations)}
-    assert ours.keys() == theirs.keys()
-    for k, (item, score) in theirs.items():
-        assert ours[k][1] == pytest.approx(score, rel=1e-5, abs=1e-6)
-        if ours[k][0] != item:  # only an exact tie may swap two items
-            assert ours[(k[0], k[1] + 1 if k[1] < 4 else k[1] - 1)][1] == pytest.approx(score, abs=1e-6)
-
-
-def test_recommendations_fall_back_to_blocked_scoring(spark, small_dir, monkeypatch):
-    """Above the attach limit the job uses Spark ML's scoring and returns
-    the same picks."""
-    t = Tables.from_folder(spark, small_dir)
-    attached = {(r.customer_id, r.item_rank): r.menu_item_id for r in ml.item_recommendations(t).collect()}
-    monkeypatch.setattr(ml, "ATTACH_ITEMS", 0)
-    blocked = {(r.customer_id, r.item_rank): r.menu_item_id for r in ml.item_recommendations(t).collect()}
-    assert blocked.keys() == attached.keys()
-    assert sum(blocked[k] == attached[k] for k in blocked) >= 0.99 * len(blocked)
+@pytest.mark.parametrize("which", FOLDERS)
+def test_recommendation_scores_match_brute_force(spark, request, which):
+    """With all items as neighbours, scores equal sums over whole buyer sets."""
+    t = Tables.from_folder(spark, request.getfixturevalue(which))
+    bought, buyers = defaultdict(dict), defaultdict(set)
+    for r in ml.purchase_counts(t).collect():
+        bought[r.customer_id][r.menu_item_id] = r.purchases
+        buyers[r.menu_item_id].add(r.customer_id)
+    items = sorted(buyers)
+    cosine = np.array([[len(buyers[a] & buyers[b]) / (len(buyers[a]) * len(buyers[b])) ** 0.5 for b in items] for a in items])
+    got = defaultdict(list)
+    for r in ml.item_recommendations(t, neighbours=len(items)).orderBy("customer_id", "item_rank").collect():
+        got[r.customer_id].append((r.menu_item_id, r.score))
+    assert got.keys() == bought.keys()
+    for customer, basket in bought.items():
+        scores = np.log1p([basket.get(i, 0) for i in items]) @ cosine
+        best = np.sort(scores[scores > 0])[::-1][:ml.TOP_ITEMS]
+        assert [s for _, s in got[customer]] == pytest.approx(best.tolist(), abs=1e-8)
+        assert [scores[items.index(i)] for i, _ in got[customer]] == pytest.approx(best.tolist(), abs=1e-8)
