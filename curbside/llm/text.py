@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 
 # Text bytes handled at once; one longer text is handled on its own.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)

@@ -57,16 +57,16 @@ def telling_terms(labelled: DataFrame) -> np.ndarray:
     labels, by the log-likelihood ratio."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, 1 << TERM_BITS), np.int32)
         for batch in batches:
             label = batch.column("label").to_numpy()
-            total = np.zeros((2, 1 << TERM_BITS), np.int32)
             for row, _, doc, term in document_terms(batch.column("text")):
                 pairs = np.unique((doc << TERM_BITS) | term)
-                doc, term = pairs >> TERM_BITS, pairs & ((1 << TERM_BITS) - 1)
-                for y in (0, 1):
-                    total[y] += np.bincount(term[label[row + doc] == y], minlength=1 << TERM_BITS).astype(np.int32)
-            seen = np.flatnonzero(total.sum(0))
-            yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[0][seen]), pa.array(total[1][seen])],
+                np.add.at(total, (label[row + (pairs >> TERM_BITS)], pairs & ((1 << TERM_BITS) - 1)), 1)
+        seen = np.flatnonzero(total.any(axis=0))
+        for at in range(0, len(seen), 500_000):
+            term = seen[at:at + 500_000]
+            yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(total[0][term]), pa.array(total[1][term])],
                                              names=["term", "clean", "toxic"])
 
     sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
