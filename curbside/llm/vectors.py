@@ -2,11 +2,12 @@
 
 Vectors are scaled to length one and sorted into the cells of a coarse
 k-means. Within its cell, a vector is kept as a code: the nearest codeword for
-each part of its offset from the cell's centre. A vector searches all cells
-that a partner could lie in. There, distances to codes come from small tables,
-and a code is set aside only if the vector behind it must be too far away,
-given how far each vector is known to lie from its code. The rest are compared
-exactly. So the codes save work but lose no pair.
+each part of its offset from the cell's centre. A vector searches its own cell
+and those whose border is near. There, distances to codes come from small
+tables, and a code is set aside only if the vector behind it must be too far
+away, given how far each vector is known to lie from its code. The rest are
+compared exactly. So the codes lose no pair; only a cell that is not searched
+can, see :data:`MARGIN`.
 
 Equal vectors are searched once and weighted. Large cells are searched in
 blocks, and each block reports counts and a spanning forest of its links, never
@@ -32,6 +33,12 @@ FIT_ROWS = 20_000
 CELLS = 1024
 PARTS = 8
 CODEWORDS = 32
+# Partners lie in any direction, so the step from a vector to its partner rarely
+# points at a border: along one given direction its length has a standard
+# deviation of the whole length over the root of the dimensions. Cells within
+# this many deviations are searched. Of partners at exactly the threshold, in
+# random directions, that finds 98 to 99 in 100, and more of closer ones.
+MARGIN = 2.0
 # Vectors on either side of one block.
 BLOCK = 2048
 
@@ -54,15 +61,18 @@ class Quantiser:
     """Cell centres, and codewords for each part of an offset."""
 
     centres: np.ndarray
+    apart: np.ndarray
     codewords: list[np.ndarray]
     bounds: np.ndarray
 
     @classmethod
     def fit(cls, sample: np.ndarray, cells: int) -> Quantiser:
         centres = k_means(sample, cells)
+        square = (centres ** 2).sum(1)
+        apart = np.sqrt(np.maximum(square[:, None] + square - 2 * centres @ centres.T, 1e-12))
         offsets = sample - centres[np.argmin((centres ** 2).sum(1) - 2 * sample @ centres.T, axis=1)]
         bounds = np.linspace(0, sample.shape[1], min(PARTS, sample.shape[1]) + 1).astype(int)
-        return cls(centres, [k_means(offsets[:, a:b], CODEWORDS) for a, b in zip(bounds[:-1], bounds[1:])], bounds)
+        return cls(centres, apart, [k_means(offsets[:, a:b], CODEWORDS) for a, b in zip(bounds[:-1], bounds[1:])], bounds)
 
     def parts(self, offsets: np.ndarray) -> Iterator[np.ndarray]:
         """Squared distances of each part to its codewords."""
@@ -71,17 +81,17 @@ class Quantiser:
             yield np.maximum((part ** 2).sum(1)[:, None] + (words ** 2).sum(1) - 2 * part @ words.T, 0)
 
     def encode(self, units: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
-        """Cell, codes, distance from the code, and the cells in which vectors
-        within ``reach`` can lie: those whose border is no further away."""
+        """Cell, codes, distance from the code, and the cells to search for
+        vectors within ``reach``."""
         square = np.maximum(1 + (self.centres ** 2).sum(1) - 2 * units @ self.centres.T, 0)
         cell = np.argmin(square, axis=1)
         tables = list(self.parts(units - self.centres[cell]))
         codes = np.stack([np.argmin(t, axis=1) for t in tables], 1).astype(np.uint8)
         error = np.sqrt(sum(t.min(axis=1) for t in tables))
-        apart = np.sqrt(np.maximum(((self.centres[cell][:, None] - self.centres[None]) ** 2).sum(2), 1e-12))
-        border = (square - square[np.arange(len(units)), cell][:, None]) / (2 * apart)
+        border = (square - square[np.arange(len(units)), cell][:, None]) / (2 * self.apart[cell])
         border[np.arange(len(units)), cell] = 0
-        return cell, codes, error, [np.flatnonzero(row <= reach + 1e-6) for row in border]
+        near = reach * min(1, MARGIN / units.shape[1] ** 0.5) + 1e-6
+        return cell, codes, error, [np.flatnonzero(row <= near) for row in border]
 
     def near(self, cell: int, queries: np.ndarray, codes: np.ndarray, error: np.ndarray,
              reach: float) -> tuple[np.ndarray, np.ndarray]:
@@ -127,7 +137,7 @@ def near_duplicates(spark: SparkSession, vectors: DataFrame, threshold: float =
     number link with nothing, nor do vectors of another length than the most
     common one. Further columns are ignored.
     """
-    given = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    given = vectors.select("vec_id", "embedding")
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = given.where(F.col("embedding").isNotNull() & ~bad & F.exists("embedding", lambda x: x != 0)
                          & F.col("vec_id").isNotNull())
@@ -150,13 +160,14 @@ def near_duplicates(spark: SparkSession, vectors: DataFrame, threshold: float =
                 part = frame.iloc[at:at + 500]
                 units = unit(np.stack(part["embedding"]))
                 cell, codes, error, probes = quantiser.encode(units, reach)
-                yield pd.DataFrame({"id": part["id"], "copies": part["copies"], "unit": list(units), "cell": cell,
+                yield pd.DataFrame({"id": part["id"], "copies": part["copies"], "embedding": part["embedding"], "cell": cell,
                                     "codes": [c.tobytes() for c in codes], "error": error, "probes": probes})
 
+    kind = distinct.schema["embedding"].dataType.simpleString()
     encoded = materialize(distinct.mapInPandas(
-        encode, "id long, copies long, unit array<double>, cell int, codes binary, error double, probes array<int>"),
+        encode, f"id long, copies long, embedding {kind}, cell int, codes binary, error double, probes array<int>"),
         spark, "codes")
-    row = ["id", "copies", "unit", "codes", "error"]
+    row = ["id", "copies", "embedding", "codes", "error"]
     entries = encoded.select("cell", *row)
     searches = encoded.select(F.explode("probes").alias("cell"), *row)
 
@@ -177,7 +188,7 @@ def near_duplicates(spark: SparkSession, vectors: DataFrame, threshold: float =
         found = pd.DataFrame({"a": [], "b": [], "links": []}).astype("int64")
         if not len(entry) or not len(query):
             return found
-        units, asked = np.stack(entry["unit"]), np.stack(query["unit"])
+        units, asked = unit(np.stack(entry["embedding"])), unit(np.stack(query["embedding"]))
         ids, asks, copies = entry["id"].to_numpy(), query["id"].to_numpy(), entry["copies"].to_numpy()
         codes = np.frombuffer(b"".join(entry["codes"]), np.uint8).reshape(len(entry), -1)
         counts, a, b = np.zeros(len(query), np.int64), [], []
