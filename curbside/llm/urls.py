@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbside.sources.sinks import materialize
+
 # Verdict, host, beginning of the path.
 RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
 # Labelled addresses that the trees are trained on, at most. The suffix
@@ -58,10 +60,8 @@ def _described(pages: DataFrame) -> DataFrame:
         return F.length(F.regexp_replace(url, pattern, "")) / size
 
     letters = F.filter(F.split(url, ""), lambda c: c != "")
-    entropy = F.aggregate(
-        F.array_distinct(letters), F.lit(0.0),
-        lambda total, c: total - (size - F.length(F.replace(url, c, F.lit("")))) / size
-        * F.log2((size - F.length(F.replace(url, c, F.lit("")))) / size))
+    shares = F.transform(F.array_distinct(letters), lambda c: (size - F.length(F.replace(url, c, F.lit("")))) / size)
+    entropy = F.aggregate(shares, F.lit(0.0), lambda total, p: total - p * F.log2(p))
     labels = F.split("host", r"\.")
     return pages.select(
         "*", F.length(url).alias("length"), F.length("host").alias("host_length"), F.length("path").alias("path_length"),
@@ -82,25 +82,24 @@ def judge(pages: DataFrame, labelled: DataFrame | None = None,
     undecided pages get that verdict, or ``allow``. Repeated rows are each
     returned; further columns are ignored.
     """
-    host, path = host_and_path(F.col("url"))
-    split = pages.select("page_id", "url").withColumns({"host": F.coalesce(host, F.lit("")), "path": F.coalesce(path, F.lit(""))})
-    ruled = split.withColumn("found", rule_for(F.col("host"), F.col("path"), rules))
+    spark = pages.sparkSession
+    host, path = (F.coalesce(c, F.lit("")) for c in host_and_path(F.col("url")))
+    found = rule_for(F.col("host"), F.col("path"), rules)
+    judged = materialize(_described(pages.select("page_id", "url", host.alias("host"), path.alias("path")))
+                         .withColumn("found", found).select("*", "found.*").drop("found", "url"), spark, "addresses")
     if labelled is None:
-        known = ruled.where("found is not null").select("url", "host", "path",
-                                                        (F.col("found.verdict") == "block").cast("int").alias("blocked"))
+        known = judged.where("verdict is not null").withColumn("blocked", (F.col("verdict") == "block").cast("int"))
     else:
-        known = labelled.where("blocked in (0, 1)").select("url", F.coalesce(host, F.lit("")).alias("host"),
-                                                           F.coalesce(path, F.lit("")).alias("path"), "blocked")
+        known = materialize(_described(labelled.where("blocked in (0, 1)").select(
+            "url", host.alias("host"), path.alias("path"), "blocked")), spark, "labelled")
     total, blocked = known.agg(F.count("*"), F.coalesce(F.sum("blocked"), F.lit(0))).first()
-    decided = ruled.select("page_id", "host", "path", "found.rule", "found.verdict", "url")
     if blocked in (0, total):
-        return decided.select("page_id", "host", "path", "rule",
-                              F.coalesce("verdict", F.lit("block" if blocked else "allow")).alias("verdict"),
-                              F.lit(float(blocked > 0)).alias("blocked_probability"))
+        return judged.select("page_id", "host", "path", "rule",
+                             F.coalesce("verdict", F.lit("block" if blocked else "allow")).alias("verdict"),
+                             F.lit(float(blocked > 0)).alias("blocked_probability"))
 
-    properties = _described(known)
     overall = blocked / total
-    shares = {c: properties.groupBy(c).agg(((F.sum("blocked") + PRIOR * overall) / (F.count("*") + PRIOR)).alias(n))
+    shares = {c: known.groupBy(c).agg(((F.sum("blocked") + PRIOR * overall) / (F.count("*") + PRIOR)).alias(n))
               for c, n in (("suffix", "blocked_share"), ("suffix_2", "blocked_share_2"))}
 
     def features(rows: DataFrame) -> DataFrame:
@@ -109,9 +108,11 @@ def judge(pages: DataFrame, labelled: DataFrame | None = None,
         return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
             rows.fillna(overall, ["blocked_share", "blocked_share_2"]))
 
-    chosen = properties.where(F.pmod(F.xxhash64("url"), F.lit(1 << 20)) < int((1 << 20) * min(1.0, fit_rows / total)))
-    trees = GBTClassifier(labelCol="blocked", maxIter=10, maxDepth=4, seed=1).fit(features(chosen).select("features", "blocked"))
-    judged = trees.transform(features(_described(decided))).withColumn("p", vector_to_array("probability")[1])
-    return judged.select("page_id", "host", "path", "rule",
+    described = F.xxhash64("host", "path", "length", "entropy")
+    chosen = known.where(F.pmod(described, F.lit(1 << 20)) < int((1 << 20) * min(1.0, fit_rows / total)))
+    sample = materialize(features(chosen).select("features", "blocked"), spark, "sample")
+    trees = GBTClassifier(labelCol="blocked", maxIter=10, maxDepth=4, seed=1).fit(sample)
+    scored = trees.transform(features(judged)).withColumn("p", vector_to_array("probability")[1])
+    return scored.select("page_id", "host", "path", "rule",
                          F.coalesce("verdict", F.when(F.col("p") >= 0.5, "block").otherwise("allow")).alias("verdict"),
                          F.col("p").alias("blocked_probability"))
