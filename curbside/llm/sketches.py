@@ -12,6 +12,8 @@ All of this is expressed with Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,24 +28,37 @@ _LOWEST, _HIGHEST = -(1 << 63), (1 << 63) - 1
 _LIMIT = _LOWEST + (1 << 64) // SCALE
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed a single time per row. Spark
+    computes a higher-order function again wherever its column is used, but
+    not the argument of a lambda."""
+    return F.transform(F.array(value), use)[0]
+
+
 def shingle_hashes(text: Column) -> Column:
     """Distinct hashes of the runs of five words, in order. The last words
     start shorter runs, so that any text with a word has a hash."""
     words = F.filter(F.split(F.translate(text, "\t\n\x0b\f\r", "     "), " "), lambda w: w != "")
-    hashed = F.transform(words, lambda w: F.xxhash64(w))
-    runs = F.transform(F.arrays_zip(hashed.alias("w"), *[F.slice(hashed, i + 1, F.size(hashed)).alias(f"w{i}")
-                                                         for i in range(1, WORDS)]), lambda r: F.xxhash64(r))
-    return F.sort_array(F.array_distinct(runs))
+
+    def runs(hashed: Column) -> Column:
+        following = [F.slice(hashed, i + 1, F.size(hashed)).alias(f"w{i}") for i in range(1, WORDS)]
+        return F.transform(F.arrays_zip(hashed.alias("w"), *following), lambda r: F.xxhash64(r))
+
+    return F.sort_array(F.array_distinct(once(F.transform(words, lambda w: F.xxhash64(w)), runs)))
 
 
 def sketch(hashes: Column) -> Column:
     """The fingerprint of a document's shingle hashes: ``limit`` and
     ``hashes``."""
-    below = F.size(F.filter(hashes, lambda h: h < F.lit(_LIMIT)))
-    kept = F.slice(hashes, 1, F.greatest(below, F.lit(LEAST)))
-    limit = (F.when(F.size(hashes) <= LEAST, F.lit(_HIGHEST)).when(below >= LEAST, F.lit(_LIMIT - 1))
-             .otherwise(F.element_at(kept, -1)))
-    return F.struct(limit.alias("limit"), kept.alias("hashes"))
+
+    def cut(h: Column) -> Column:
+        below = F.size(F.filter(h, lambda x: x < F.lit(_LIMIT)))
+        return once(F.struct(h.alias("all"), below.alias("below")), lambda s: F.struct(
+            F.when(F.size(s["all"]) <= LEAST, F.lit(_HIGHEST)).when(s["below"] >= LEAST, F.lit(_LIMIT - 1))
+            .otherwise(F.get(s["all"], F.lit(LEAST - 1))).alias("limit"),
+            F.slice(s["all"], F.lit(1), F.greatest(s["below"], F.lit(LEAST))).alias("hashes")))
+
+    return once(hashes, cut)
 
 
 def merged(a: Column, b: Column) -> Column:
