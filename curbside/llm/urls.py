@@ -5,7 +5,9 @@ for that host and all of its subdomains, and the longest that fits wins. Pages
 that no rule decides are judged by gradient-boosted trees over properties of
 the address alone: its length and depth, digits, entropy, parameters, and how
 often addresses under the same host suffix were blocked. The trees are trained
-on labelled addresses, for which those that rules decide can serve.
+on labelled addresses. Without any, hosts named after unwanted subjects are the
+blocked examples. What the rules decide is no example: a rule about one part of
+a site says nothing about the rest of it.
 """
 
 from __future__ import annotations
@@ -22,14 +24,19 @@ from curbside.sources.sinks import materialize
 
 # Verdict, host, beginning of the path.
 RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
+# Words in the names of hosts that offer gambling, adult content, medicines,
+# advertising, pirated goods or links for their own sake.
+UNWANTED = ("ads", "adserver", "adult", "bet", "bets", "betting", "bingo", "casino", "casinos", "cialis", "escort", "escorts",
+            "jackpot", "linkfarm", "lottery", "payday", "pills", "poker", "porn", "porno", "replica", "sex", "slots", "spam",
+            "viagra", "warez", "xxx")
 # Labelled addresses that the trees are trained on, at most. The suffix
 # statistics use all of them.
 FIT_ROWS = 50_000
 # Addresses that the overall share counts for in a suffix's share.
 PRIOR = 20.0
 
-FEATURES = ("length", "host_length", "path_length", "depth", "labels", "digits", "letters", "hyphens", "parameters",
-            "entropy", "secure", "blocked_share", "blocked_share_2")
+FEATURES = ("length", "host_length", "path_length", "depth", "labels", "digits", "letters", "hyphens", "host_hyphens",
+            "parameters", "entropy", "secure", "blocked_share", "blocked_share_2")
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -51,6 +58,11 @@ def rule_for(host: Column, path: Column, rules: Sequence[tuple[str, str, str]])
     return found
 
 
+def names_unwanted(host: Column) -> Column:
+    """Whether one of the words that make up ``host`` is in :data:`UNWANTED`."""
+    return F.arrays_overlap(F.split(host, r"[^\p{L}]+"), F.array(*map(F.lit, UNWANTED)))
+
+
 def _described(pages: DataFrame) -> DataFrame:
     """``pages`` (``url``, ``host``, ``path``) with properties of the address."""
     url = F.coalesce("url", F.lit(""))
@@ -67,6 +79,7 @@ def _described(pages: DataFrame) -> DataFrame:
         "*", F.length(url).alias("length"), F.length("host").alias("host_length"), F.length("path").alias("path_length"),
         (F.size(F.split("path", "/")) - 1).alias("depth"), F.size(labels).alias("labels"),
         share("[^0-9]").alias("digits"), share("[^a-zA-Z]").alias("letters"), share("[^-]").alias("hyphens"),
+        (F.size(F.split("host", "-")) - 1).alias("host_hyphens"),
         F.size(F.regexp_extract_all(url, F.lit(r"[?&][^?&#]+"), F.lit(0))).alias("parameters"), entropy.alias("entropy"),
         url.startswith("https").cast("int").alias("secure"),
         F.element_at(labels, -1).alias("suffix"), F.substring_index("host", ".", -2).alias("suffix_2"))
@@ -78,7 +91,7 @@ def judge(pages: DataFrame, labelled: DataFrame | None = None,
     ``blocked_probability`` for each row of ``pages`` (``page_id``, ``url``).
 
     ``labelled`` (``url``, ``blocked`` 0 or 1) trains the trees; by default
-    the pages that rules decide do. Where all labels agree, or there are none,
+    all pages do, as blocked where :func:`names_unwanted` holds. Where all labels agree, or there are none,
     undecided pages get that verdict, or ``allow``. Repeated rows are each
     returned; further columns are ignored.
     """
@@ -88,7 +101,7 @@ def judge(pages: DataFrame, labelled: DataFrame | None = None,
     judged = materialize(_described(pages.select("page_id", "url", host.alias("host"), path.alias("path")))
                          .withColumn("found", found).select("*", "found.*").drop("found", "url"), spark, "addresses")
     if labelled is None:
-        known = judged.where("verdict is not null").withColumn("blocked", (F.col("verdict") == "block").cast("int"))
+        known = judged.withColumn("blocked", names_unwanted(F.col("host")).cast("int"))
     else:
         known = materialize(_described(labelled.where("blocked in (0, 1)").select(
             "url", host.alias("host"), path.alias("path"), "blocked")), spark, "labelled")

@@ -44,3 +44,20 @@ def test_trees_on_held_out_addresses(spark):
     judged = urls.judge(frame.where("page_id >= 600").drop("blocked"), frame.where("page_id < 600"), rules=()).collect()
     assert len(judged) == 300
     assert sum((r.verdict == "block") == rows[r.page_id][2] for r in judged) > 290
+
+
+def test_rules_do_not_teach_the_trees(spark):
+    """Addresses made up for the test. Rules block every decided .com page and
+    allow every decided .org page; the other pages of those sites are judged
+    by what they are."""
+    rng = random.Random(5)
+    plain, unwanted = ["garden", "m.weather", "blog.history", "www.trains"], ["casino-win", "m.free-bets", "cheap-pills"]
+    rows = []
+    for i in range(1200):
+        host = rng.choice(unwanted if i % 10 == 0 else plain)
+        path = rng.choice(["de", "fr", "en", "es"]) + rng.choice(["/", "/a-long-title-", "/page?id="])
+        rows.append((i, f"https://{host}.example.{rng.choice(['com', 'org'])}/{path}{rng.randint(1, 9999)}", int(i % 10 == 0)))
+    judged = urls.judge(spark.createDataFrame(rows, "page_id long, url string, blocked int")).collect()
+    undecided = [r for r in judged if r.rule is None]
+    assert len(undecided) > 600
+    assert all((r.verdict == "block") == rows[r.page_id][2] for r in undecided)
