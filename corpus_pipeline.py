@@ -26,15 +26,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near copies."""
+    """The first document of each group of near copies, once."""
     return jaccard.keep_one_of_each(spark, docs, NEAR_WORDS, NEAR_PERCENT)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without passages that an earlier one has."""
-    texts = substrings.remove_repeats(spark, docs).select("doc_id", "text")
-    return (docs.drop("text").join(texts, "doc_id").withColumn("n_chars", F.char_length("text").cast("long"))
-            .select(docs.columns))
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    return (substrings.remove_repeats(spark, docs, carried=others)
+            .withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -225,7 +225,8 @@ def similar_groups(spark: SparkSession, docs: DataFrame, n: int = WORDS, percent
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` whose document is the first of its group, with all
-    of their columns. Rows without an id stay."""
+    of their columns. Rows without an id stay. Of rows that are equal in all
+    columns, one stays."""
     groups = similar_groups(spark, docs, n, percent)
     others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti")
+    return docs.join(others, "doc_id", "left_anti").dropDuplicates()

@@ -231,7 +231,9 @@ def pack(spark: SparkSession, docs: DataFrame, tokenizer_path: str, length: int
     cut = materialize(pieces(docs, tokenizer_path, length, separator), spark, "pieces")
     groups = max(1, -(-cut.count() // group_pieces))
 
-    def place(rows: pd.DataFrame) -> pd.DataFrame:
+    def place(table: pa.Table) -> pa.Table:
+        # Plain pandas columns would round long ids beside a missing one.
+        rows = table.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get)
         rows = rows.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True], ignore_index=True)
         sizes = rows["length"].tolist()
         sequence, offset = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
@@ -240,8 +242,9 @@ def pack(spark: SparkSession, docs: DataFrame, tokenizer_path: str, length: int
             for i in items:
                 sequence[i], offset[i] = s, at
                 at += sizes[i]
-        return rows.assign(sequence_id=sequence * groups + rows["part"], offset=offset).drop(columns="part")
+        rows = rows.assign(sequence_id=sequence * groups + rows["part"], offset=offset).drop(columns="part")
+        return pa.Table.from_pandas(rows, preserve_index=False)
 
     return (cut.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-            .groupBy("part").applyInPandas(place, "doc_id long, piece int, start long, length long, ids_crc32 long, "
-                                                  "sequence_id long, offset long"))
+            .groupBy("part").applyInArrow(place, "doc_id long, piece int, start long, length long, ids_crc32 long, "
+                                                 "sequence_id long, offset long"))

@@ -9,12 +9,13 @@ id and position stays; every word that a later occurrence covers goes.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curbside.llm import repeats, text
 from curbside.sources.sinks import materialize
@@ -38,7 +39,8 @@ def later_windows(spark: SparkSession, docs: DataFrame, width: int = WIDTH) -> D
     return survivors.where("earlier").select("doc_id", "first", "last").unionByName(late)
 
 
-def remove_repeats(spark: SparkSession, docs: DataFrame, width: int = WIDTH, with_text: bool = True) -> DataFrame:
+def remove_repeats(spark: SparkSession, docs: DataFrame, width: int = WIDTH, with_text: bool = True,
+                   carried: Sequence[str] = ()) -> DataFrame:
     """``docs`` (``doc_id``, ``text``) without the words that a repeated
     passage of ``width`` words covers: ``doc_id``, ``n_words``, ``n_removed``,
     ``kept_sha256`` of the kept words joined by one space and, if asked for,
@@ -47,10 +49,10 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, width: int = WIDTH, wit
     A null text has no words and stays null; texts shorter than ``width``
     words stay whole. Rows that repeat a document's id and text count as one
     document and are all returned; documents without an id stay whole.
-    Further columns of ``docs`` are left out.
+    Of further columns of ``docs``, each row keeps those named in ``carried``.
     """
-    docs = docs.select("doc_id", "text")
-    ranges = repeats.per_document(later_windows(spark, docs, width))
+    docs = docs.select("doc_id", "text", *carried)
+    ranges = repeats.per_document(later_windows(spark, docs.select("doc_id", "text"), width))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,7 +78,9 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, width: int = WIDTH, wit
                            "n_removed": pa.array(removed), "kept_sha256": pa.array(digests, pa.string())}
                 if with_text:
                     columns["text"] = pa.array(texts, pa.string())
+                columns |= {c: batch.column(c).slice(row, rows) for c in carried}
                 yield pa.RecordBatch.from_pydict(columns)
 
+    made = "doc_id long, n_words long, n_removed long, kept_sha256 string" + ", text string" * with_text
     return docs.join(ranges, "doc_id", "left").mapInArrow(
-        cut, "doc_id long, n_words long, n_removed long, kept_sha256 string" + ", text string" * with_text)
+        cut, StructType(StructType.fromDDL(made).fields + [docs.schema[c] for c in carried]))
