@@ -3,11 +3,11 @@
 Vectors are scaled to length one and sorted into the cells of a coarse
 k-means. Within its cell, a vector is kept as a code: the nearest codeword for
 each part of its offset from the cell's centre. A vector searches its own cell
-and those whose border is near. There, distances to codes come from small
-tables, and a code is set aside only if the vector behind it must be too far
-away, given how far each vector is known to lie from its code. The rest are
-compared exactly. So the codes lose no pair; only a cell that is not searched
-can, see :data:`MARGIN`.
+and every other whose border is near enough for a partner behind it. There,
+distances to codes come from small tables, and a code is set aside only if the
+vector behind it must be too far away, given how far each vector is known to lie
+from its code. The rest are compared exactly. So no pair is lost, and each is
+compared once and counts for both of its vectors.
 
 Equal vectors are searched once and weighted. Large cells are searched in
 blocks, and each block reports counts and a spanning forest of its links, never
@@ -33,14 +33,10 @@ FIT_ROWS = 20_000
 CELLS = 1024
 PARTS = 8
 CODEWORDS = 32
-# Partners lie in any direction, so the step from a vector to its partner rarely
-# points at a border: along one given direction its length has a standard
-# deviation of the whole length over the root of the dimensions. Cells within
-# this many deviations are searched. Of partners at exactly the threshold, in
-# random directions, that finds 98 to 99 in 100, and more of closer ones.
-MARGIN = 2.0
-# Vectors on either side of one block.
-BLOCK = 2048
+# Vectors on either side of one block, and in a cell on average. In many
+# dimensions most borders are near, so smaller cells would save few comparisons
+# but send each vector to more places.
+BLOCK = 8192
 
 
 def k_means(points: np.ndarray, k: int, steps: int = 8) -> np.ndarray:
@@ -82,7 +78,7 @@ class Quantiser:
 
     def encode(self, units: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
         """Cell, codes, distance from the code, and the cells to search for
-        vectors within ``reach``."""
+        vectors within ``reach``. Of two cells, the first searches the second."""
         square = np.maximum(1 + (self.centres ** 2).sum(1) - 2 * units @ self.centres.T, 0)
         cell = np.argmin(square, axis=1)
         tables = list(self.parts(units - self.centres[cell]))
@@ -90,16 +86,16 @@ class Quantiser:
         error = np.sqrt(sum(t.min(axis=1) for t in tables))
         border = (square - square[np.arange(len(units)), cell][:, None]) / (2 * self.apart[cell])
         border[np.arange(len(units)), cell] = 0
-        near = reach * min(1, MARGIN / units.shape[1] ** 0.5) + 1e-6
-        return cell, codes, error, [np.flatnonzero(row <= near) for row in border]
+        wanted = (border <= reach + 1e-6) & (np.arange(len(self.centres)) >= cell[:, None])
+        return cell, codes, error, [np.flatnonzero(row) for row in wanted]
 
     def near(self, cell: int, queries: np.ndarray, codes: np.ndarray, error: np.ndarray,
-             reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of query and code whose vectors may lie within ``reach``."""
+             reach: float) -> np.ndarray:
+        """For each query and code, whose vectors may lie within ``reach``."""
         total = np.zeros((len(queries), len(codes)), np.float32)
         for i, table in enumerate(self.parts(queries - self.centres[cell])):
             total += table.astype(np.float32)[:, codes[:, i]]
-        return np.nonzero(total <= (reach + error + 1e-3)[None] ** 2)
+        return total <= (reach + error + 1e-3)[None] ** 2
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -151,7 +147,7 @@ def near_duplicates(spark: SparkSession, vectors: DataFrame, threshold: float =
                            spark, "vectors")
     n = distinct.count()
     sample = distinct.orderBy(F.xxhash64("id")).limit(FIT_ROWS).select("embedding").toPandas()
-    quantiser = Quantiser.fit(unit(np.stack(sample["embedding"])), int(min(CELLS, max(1, round(n ** 0.5)))))
+    quantiser = Quantiser.fit(unit(np.stack(sample["embedding"])), int(min(CELLS, max(1, round(n / BLOCK)))))
     reach = float(np.sqrt(max(2 - 2 * threshold, 0)))
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -168,8 +164,9 @@ def near_duplicates(spark: SparkSession, vectors: DataFrame, threshold: float =
         encode, f"id long, copies long, embedding {kind}, cell int, codes binary, error double, probes array<int>"),
         spark, "codes")
     row = ["id", "copies", "embedding", "codes", "error"]
-    entries = encoded.select("cell", *row)
-    searches = encoded.select(F.explode("probes").alias("cell"), *row)
+    entries = encoded.select("cell", F.col("cell").alias("home"), *row)
+    searches = encoded.select(F.explode("probes").alias("cell"), F.col("cell").alias("home"), *row)
+    row.append("home")
 
     # One row per cell, so at most CELLS: how many blocks it is cut into.
     blocks = (entries.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("held"))
@@ -189,22 +186,26 @@ def near_duplicates(spark: SparkSession, vectors: DataFrame, threshold: float =
         if not len(entry) or not len(query):
             return found
         units, asked = unit(np.stack(entry["embedding"])), unit(np.stack(query["embedding"]))
-        ids, asks, copies = entry["id"].to_numpy(), query["id"].to_numpy(), entry["copies"].to_numpy()
+        ids, asks, inside = entry["id"].to_numpy(), query["id"].to_numpy(), query["home"].to_numpy() == key[0]
+        copies, asked_copies = entry["copies"].to_numpy(), query["copies"].to_numpy()
         codes = np.frombuffer(b"".join(entry["codes"]), np.uint8).reshape(len(entry), -1)
-        counts, a, b = np.zeros(len(query), np.int64), [], []
+        counts, asked_counts, a, b = np.zeros(len(entry), np.int64), np.zeros(len(query), np.int64), [], []
         for at in range(0, len(query), 256):
-            q, e = quantiser.near(key[0], asked[at:at + 256], codes, entry["error"].to_numpy(), reach)
+            near = quantiser.near(key[0], asked[at:at + 256], codes, entry["error"].to_numpy(), reach)
+            q, e = np.nonzero(near & (asked[at:at + 256] @ units.T >= threshold - 1e-9))
             q = q + at
-            linked = (np.einsum("ij,ij->i", asked[q], units[e]) >= threshold) & (asks[q] != ids[e])
+            linked = (np.einsum("ij,ij->i", asked[q], units[e]) >= threshold) & (~inside[q] | (asks[q] < ids[e]))
             q, e = q[linked], e[linked]
-            counts += np.bincount(q, copies[e], len(query)).astype(np.int64)
+            counts += np.bincount(e, asked_copies[q], len(entry)).astype(np.int64)
+            asked_counts += np.bincount(q, copies[e], len(query)).astype(np.int64)
             u, v = forest(asks[q], ids[e])
             a.append(u)
             b.append(v)
         a, b = forest(np.concatenate(a), np.concatenate(b))
-        some = counts > 0
-        return pd.DataFrame({"a": np.append(a, asks[some]), "b": np.append(b, asks[some]),
-                             "links": np.append(np.zeros(len(a), np.int64), counts[some])})
+        counted, links = np.append(ids, asks), np.append(counts, asked_counts)
+        some = links > 0
+        return pd.DataFrame({"a": np.append(a, counted[some]), "b": np.append(b, counted[some]),
+                             "links": np.append(np.zeros(len(a), np.int64), links[some])})
 
     found = materialize(tiles.groupBy("cell", "x", "y").applyInPandas(search, "a long, b long, links long"), spark, "found")
     groups = connected_components(spark, found.where("a <> b").select("a", "b"))

@@ -31,6 +31,18 @@ def test_links(spark, monkeypatch):
     assert near.sum() > 8000
 
 
+def test_partners_across_borders(spark, monkeypatch):
+    """Partners that differ in one direction only, the one in which vectors
+    spread, so that their steps cross borders at a right angle."""
+    monkeypatch.setattr(vectors, "BLOCK", 20)
+    angle = np.random.default_rng(2).uniform(0, np.pi, 600)
+    rows = np.zeros((600, 64))
+    rows[:, 0], rows[:, 1] = np.cos(angle), np.sin(angle)
+    frame = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in vectors.near_duplicates(spark, frame).collect()}
+    assert got == dict(enumerate(((rows @ rows.T >= 0.95).sum(axis=1) - 1).tolist()))
+
+
 def test_no_vectors(spark):
     none = spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in vectors.near_duplicates(spark, none).collect()] == [(1, 0, 1, True)]
