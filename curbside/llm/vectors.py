@@ -91,11 +91,11 @@ class Quantiser:
 
     def near(self, cell: int, queries: np.ndarray, codes: np.ndarray, error: np.ndarray,
              reach: float) -> np.ndarray:
-        """For each query and code, whose vectors may lie within ``reach``."""
-        total = np.zeros((len(queries), len(codes)), np.float32)
+        """For each code and query, whether their vectors may lie within ``reach``."""
+        total = np.zeros((len(codes), len(queries)), np.float32)
         for i, table in enumerate(self.parts(queries - self.centres[cell])):
-            total += table.astype(np.float32)[:, codes[:, i]]
-        return total <= (reach + error + 1e-3)[None] ** 2
+            total += np.ascontiguousarray(table.T, np.float32)[codes[:, i]]
+        return total <= (reach + error + 1e-3)[:, None] ** 2
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -130,54 +130,62 @@ def near_duplicates(spark: SparkSession, vectors: DataFrame, threshold: float =
     ``n_links`` counts the other rows linked to a row, ``component_id`` is the
     smallest id that links reach, and ``kept`` marks the row that has it.
     Vectors that are null, empty or zero or hold a null, infinite or undefined
-    number link with nothing, nor do vectors of another length than the most
-    common one. Further columns are ignored.
+    number link with nothing. Vectors of one length are compared among
+    themselves. Further columns are ignored.
     """
     given = vectors.select("vec_id", "embedding")
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = given.where(F.col("embedding").isNotNull() & ~bad & F.exists("embedding", lambda x: x != 0)
                          & F.col("vec_id").isNotNull())
-    width = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     alone = given.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                          F.lit(True).alias("kept"))
-    if width is None:
-        return alone
-    usable = usable.where(F.size("embedding") == width["n"])
     distinct = materialize(usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")),
                            spark, "vectors")
     n = distinct.count()
-    sample = distinct.orderBy(F.xxhash64("id")).limit(FIT_ROWS).select("embedding").toPandas()
-    quantiser = Quantiser.fit(unit(np.stack(sample["embedding"])), int(min(CELLS, max(1, round(n / BLOCK)))))
+    if not n:
+        return alone
+    sample = distinct.orderBy(F.xxhash64("id")).limit(FIT_ROWS).select("embedding").toPandas()["embedding"]
+    cells = min(CELLS, n / BLOCK) / len(sample)
+    quantisers = {size: Quantiser.fit(unit(np.stack(some)), max(1, round(cells * len(some))))
+                  for size, some in sample.groupby(sample.map(len))}
+
+    def quantiser_for(size: int) -> Quantiser:
+        """That of the length, or a single cell for one too rare to be in the sample."""
+        return quantisers[size] if size in quantisers else Quantiser.fit(np.zeros((1, size)), 1)
+
     reach = float(np.sqrt(max(2 - 2 * threshold, 0)))
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for at in range(0, len(frame), 500):
-                part = frame.iloc[at:at + 500]
-                units = unit(np.stack(part["embedding"]))
-                cell, codes, error, probes = quantiser.encode(units, reach)
-                yield pd.DataFrame({"id": part["id"], "copies": part["copies"], "embedding": part["embedding"], "cell": cell,
-                                    "codes": [c.tobytes() for c in codes], "error": error, "probes": probes})
+            for size, rows in frame.groupby(frame["embedding"].map(len)):
+                quantiser = quantiser_for(size)
+                for at in range(0, len(rows), 500):
+                    part = rows.iloc[at:at + 500]
+                    cell, codes, error, probes = quantiser.encode(unit(np.stack(part["embedding"])), reach)
+                    yield pd.DataFrame({"id": part["id"], "copies": part["copies"], "embedding": part["embedding"],
+                                        "size": size, "cell": cell, "codes": [c.tobytes() for c in codes], "error": error,
+                                        "probes": probes})
 
     kind = distinct.schema["embedding"].dataType.simpleString()
     encoded = materialize(distinct.mapInPandas(
-        encode, f"id long, copies long, embedding {kind}, cell int, codes binary, error double, probes array<int>"),
+        encode, f"id long, copies long, embedding {kind}, size int, cell int, codes binary, error double, probes array<int>"),
         spark, "codes")
     row = ["id", "copies", "embedding", "codes", "error"]
-    entries = encoded.select("cell", F.col("cell").alias("home"), *row)
-    searches = encoded.select(F.explode("probes").alias("cell"), F.col("cell").alias("home"), *row)
+    entries = encoded.select("size", "cell", F.col("cell").alias("home"), *row)
+    searches = encoded.select("size", F.explode("probes").alias("cell"), F.col("cell").alias("home"), *row)
     row.append("home")
 
-    # One row per cell, so at most CELLS: how many blocks it is cut into.
-    blocks = (entries.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("held"))
-              .join(searches.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("asked")), "cell"))
+    # One row per cell, so at most CELLS and one for each length: how many blocks it is cut into.
+    blocks = (entries.groupBy("size", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("held"))
+              .join(searches.groupBy("size", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("asked")),
+                    ["size", "cell"]))
     own = F.pmod(F.xxhash64("id"), F.col("held")).cast("int")
     ask = F.pmod(F.xxhash64("id"), F.col("asked")).cast("int")
-    tiles = (entries.join(F.broadcast(blocks), "cell")
-             .select("cell", own.alias("x"), F.explode(F.sequence(F.lit(0), F.col("asked") - 1)).alias("y"),
+    tiles = (entries.join(F.broadcast(blocks), ["size", "cell"])
+             .select("size", "cell", own.alias("x"), F.explode(F.sequence(F.lit(0), F.col("asked") - 1)).alias("y"),
                      F.lit(False).alias("search"), *row)
-             .unionByName(searches.join(F.broadcast(blocks), "cell")
-                          .select("cell", F.explode(F.sequence(F.lit(0), F.col("held") - 1)).alias("x"), ask.alias("y"),
+             .unionByName(searches.join(F.broadcast(blocks), ["size", "cell"])
+                          .select("size", "cell", F.explode(F.sequence(F.lit(0), F.col("held") - 1)).alias("x"), ask.alias("y"),
                                   F.lit(True).alias("search"), *row)))
 
     def search(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
@@ -185,14 +193,15 @@ def near_duplicates(spark: SparkSession, vectors: DataFrame, threshold: float =
         found = pd.DataFrame({"a": [], "b": [], "links": []}).astype("int64")
         if not len(entry) or not len(query):
             return found
+        quantiser = quantiser_for(key[0])
         units, asked = unit(np.stack(entry["embedding"])), unit(np.stack(query["embedding"]))
-        ids, asks, inside = entry["id"].to_numpy(), query["id"].to_numpy(), query["home"].to_numpy() == key[0]
+        ids, asks, inside = entry["id"].to_numpy(), query["id"].to_numpy(), query["home"].to_numpy() == key[1]
         copies, asked_copies = entry["copies"].to_numpy(), query["copies"].to_numpy()
         codes = np.frombuffer(b"".join(entry["codes"]), np.uint8).reshape(len(entry), -1)
         counts, asked_counts, a, b = np.zeros(len(entry), np.int64), np.zeros(len(query), np.int64), [], []
         for at in range(0, len(query), 256):
-            near = quantiser.near(key[0], asked[at:at + 256], codes, entry["error"].to_numpy(), reach)
-            q, e = np.nonzero(near & (asked[at:at + 256] @ units.T >= threshold - 1e-9))
+            near = quantiser.near(key[1], asked[at:at + 256], codes, entry["error"].to_numpy(), reach)
+            e, q = np.nonzero(near & (units @ asked[at:at + 256].T >= threshold - 1e-9))
             q = q + at
             linked = (np.einsum("ij,ij->i", asked[q], units[e]) >= threshold) & (~inside[q] | (asks[q] < ids[e]))
             q, e = q[linked], e[linked]
@@ -207,7 +216,7 @@ def near_duplicates(spark: SparkSession, vectors: DataFrame, threshold: float =
         return pd.DataFrame({"a": np.append(a, counted[some]), "b": np.append(b, counted[some]),
                              "links": np.append(np.zeros(len(a), np.int64), links[some])})
 
-    found = materialize(tiles.groupBy("cell", "x", "y").applyInPandas(search, "a long, b long, links long"), spark, "found")
+    found = materialize(tiles.groupBy("size", "cell", "x", "y").applyInPandas(search, "a long, b long, links long"), spark, "found")
     groups = connected_components(spark, found.where("a <> b").select("a", "b"))
     counts = found.where("a = b").groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     classes = (distinct.join(counts, "id", "left").join(groups, "id", "left")

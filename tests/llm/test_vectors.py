@@ -43,6 +43,14 @@ def test_partners_across_borders(spark, monkeypatch):
     assert got == dict(enumerate(((rows @ rows.T >= 0.95).sum(axis=1) - 1).tolist()))
 
 
+def test_each_length_among_itself(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "FIT_ROWS", 3)
+    rows = [[1.0, 2.0], [1.0, 2.0], [1.0, 2.1], [1.0, 2.0, 0.0], [2.0, 4.0, 0.1], [0.0, 0.0, 1.0], [3.0], [4.0], [-1.0], [1.0] * 9]
+    frame = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_duplicates(spark, frame).collect()}
+    assert got == {0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (1, 3), 4: (1, 3), 5: (0, 5), 6: (1, 6), 7: (1, 6), 8: (0, 8), 9: (0, 9)}
+
+
 def test_no_vectors(spark):
     none = spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in vectors.near_duplicates(spark, none).collect()] == [(1, 0, 1, True)]
