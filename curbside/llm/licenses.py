@@ -1,7 +1,8 @@
 """Finding licence notices in documents, paragraph by paragraph.
 
-A logistic regression over word n-grams names the licence family of each
-paragraph or calls it unknown. It is trained on variations of short template
+A paragraph is a single line, or all lines up to one without words, since
+notices are often wrapped. A logistic regression over word n-grams names the
+licence family of each paragraph or calls it unknown. It is trained on variations of short template
 notices and on ordinary paragraphs of the corpus. Held-out examples scale its
 probabilities, so that a probability of 0.9 is right nine times in ten. A
 comparison with the family's templates then confirms the name.
@@ -55,6 +56,9 @@ FIT_DOCUMENTS = 200
 # Least share of a template's n-grams that confirms a family.
 CONFIRMED = 0.5
 
+# Places and the n-grams they hold, pair by pair.
+Hits = tuple[np.ndarray, np.ndarray]
+
 
 def paragraphs(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, text.Sequence, np.ndarray]]:
     """Lines of each text, for runs of rows: first row, number of rows, the row
@@ -96,21 +100,34 @@ class Classifier:
     bias: np.ndarray
     scale: float = 1.0
 
-    def hits(self, column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Known n-grams of each line, for runs of rows: first row, number of
-        rows, row and place of each line, and the line and n-gram of each hit."""
+    def hits(self, column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, Hits, np.ndarray, Hits]]:
+        """Known n-grams, for runs of rows: first row, number of rows, row and
+        place of each line, the line and n-gram of each hit within a line, the
+        first line of each line's paragraph, and that line and the n-gram of
+        each hit within a paragraph of several lines."""
         likely = np.zeros(1 << 16, bool)
         likely[self.vocabulary >> np.uint64(48)] = True
         for row, rows, doc, line, words, offsets in paragraphs(column):
-            pairs = [np.zeros(0, np.int64)]
-            for start, h in ngrams(words, offsets):
+            worded = np.diff(offsets) > 0
+            begins = line == 0
+            begins[1:] |= ~worded[:-1]
+            begin = np.flatnonzero(begins)
+            first = begin[np.cumsum(begins) - 1]
+            several = np.bincount(first[worded], minlength=len(line)) > 1
+            in_line, in_several = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for n, (start, h) in enumerate(ngrams(words, np.append(offsets[begin], offsets[-1])), 1):
                 maybe = likely[h >> np.uint64(48)]
                 start, h = start[maybe], h[maybe]
                 at = np.minimum(np.searchsorted(self.vocabulary, h), len(self.vocabulary) - 1)
                 right = self.vocabulary[at] == h
-                pairs.append((np.searchsorted(offsets, start[right], "right") - 1) * len(self.vocabulary) + at[right])
-            found = np.unique(np.concatenate(pairs))
-            yield row, rows, doc, line, found // len(self.vocabulary), found % len(self.vocabulary)
+                start, gram = start[right], at[right]
+                place = np.searchsorted(offsets, start, "right") - 1
+                whole = start + n <= offsets[place + 1]
+                in_line.append(place[whole] * len(self.vocabulary) + gram[whole])
+                wrapped = several[first[place]]
+                in_several.append(first[place[wrapped]] * len(self.vocabulary) + gram[wrapped])
+            lines, paragraph = (np.divmod(np.unique(np.concatenate(p)), len(self.vocabulary)) for p in (in_line, in_several))
+            yield row, rows, doc, line, lines, first, paragraph
 
     def probabilities(self, lines: np.ndarray, hit: np.ndarray, n: int) -> np.ndarray:
         logits = np.stack([np.bincount(lines, w[hit], n) + b for w, b in zip(self.weights, self.bias)], 1) * self.scale
@@ -121,6 +138,17 @@ class Classifier:
         """The largest share of a template of the family that a line holds."""
         return max((len(np.intersect1d(t, grams)) / len(t) for f, t in self.templates if f == family), default=0.0)
 
+    def notices(self, at: np.ndarray, hit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Of the places ``at`` with the n-grams ``hit``, those more likely a
+        notice than not: place, family, probability and template share."""
+        some, index = np.unique(at, return_inverse=True)
+        chance = self.probabilities(index, hit, len(some))
+        best = chance.argmax(axis=1)
+        ends = np.searchsorted(index, np.arange(len(some) + 1))
+        found = np.flatnonzero((best > 0) & (chance.max(axis=1) >= 0.5))
+        share = np.array([self.template_share(best[i], hit[ends[i]:ends[i + 1]]) for i in found], float)
+        return some[found], best[found], chance.max(axis=1)[found], share
+
 
 def examples(ordinary: list[str]) -> list[tuple[str, int]]:
     """Templates with words lost, added and changed around, and ordinary
@@ -154,7 +182,7 @@ def fit(spark: SparkSession, docs: DataFrame) -> Classifier:
     def described(rows: list[tuple[str, int]]) -> tuple[np.ndarray, np.ndarray, int, np.ndarray]:
         flat = [(p.replace("\n", " "), y) for p, y in rows]
         lines, grams, n = [], [], 0
-        for _, rows_, doc, _, line, hit in model.hits(pa.array([p for p, _ in flat], pa.string())):
+        for _, rows_, doc, _, (line, hit), _, _ in model.hits(pa.array([p for p, _ in flat], pa.string())):
             lines.append(doc[line] + n)
             grams.append(hit)
             n += rows_
@@ -188,8 +216,10 @@ def fit(spark: SparkSession, docs: DataFrame) -> Classifier:
 def find_licenses(docs: DataFrame, model: Classifier) -> DataFrame:
     """One row per paragraph of ``docs`` (``doc_id``, ``text``) that is more
     likely a licence notice than not: ``doc_id``, ``paragraph`` (line of the
-    text, from 0), ``family``, ``probability``, ``template_share`` and
-    ``confirmed``.
+    text where it begins, from 0), ``family``, ``probability``,
+    ``template_share`` and ``confirmed``. A paragraph of several lines is
+    returned as a whole only if no line of it is confirmed for its family, and
+    then instead of such lines.
 
     Null and empty texts give no rows; repeated rows give theirs each time.
     Further columns are ignored.
@@ -198,17 +228,17 @@ def find_licenses(docs: DataFrame, model: Classifier) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id")
-            for row, _, doc, line, at, hit in model.hits(batch.column("text")):
-                some, index = np.unique(at, return_inverse=True)
-                chance = model.probabilities(index, hit, len(some))
-                best = chance.argmax(axis=1)
-                ends = np.searchsorted(index, np.arange(len(some) + 1))
-                found = np.flatnonzero((best > 0) & (chance.max(axis=1) >= 0.5))
-                share = np.array([model.template_share(best[i], hit[ends[i]:ends[i + 1]]) for i in found])
-                place = some[found]
+            for row, _, doc, line, lines, first, several in model.hits(batch.column("text")):
+                single, wrapped = model.notices(*lines), model.notices(*several)
+                stated = first[single[0]] * len(FAMILIES) + single[1]
+                whole = wrapped[0] * len(FAMILIES) + wrapped[1]
+                sure = wrapped[3] >= CONFIRMED
+                added = ~np.isin(whole, stated[single[3] >= CONFIRMED]) & (sure | ~np.isin(whole, stated))
+                kept = ~np.isin(stated, whole[added])
+                place, family, chance, share = (np.append(s[kept], w[added]) for s, w in zip(single, wrapped))
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(pa.array(doc[place] + row)), pa.array(line[place]),
-                     pa.array([FAMILIES[f] for f in best[found]], pa.string()), pa.array(chance.max(axis=1)[found]),
+                     pa.array([FAMILIES[f] for f in family], pa.string()), pa.array(chance),
                      pa.array(share, pa.float64()), pa.array(share >= CONFIRMED, pa.bool_())],
                     names=["doc_id", "paragraph", "family", "probability", "template_share", "confirmed"])
 

@@ -35,6 +35,24 @@ def test_planted_notices(spark):
     assert len(set(got) - set(expected)) <= 2
 
 
+WRAPPED = {
+    "GPL": "This program is free software; you can redistribute it and/or\nmodify it under the terms of the GNU General Public License",
+    "MIT": "// Permission is granted hereby, free of charge,\n// to any person obtaining\n// a copy of this library",
+    "BSD": "# Redistribution and use in source\n# and binary forms, with or without\n# changes, are permitted.",
+    "Apache-2.0": " * you may not use these files except\n * in compliance with\n * the Apache License",
+}
+
+
+def test_wrapped_notices(spark):
+    """One row for a notice over several lines, where its paragraph begins."""
+    rows = [(i, f"first line\nsecond line\n\n{notice}\n *\nlast line") for i, notice in enumerate(WRAPPED.values())]
+    rows.append((9, "free software of the public\nis under review\n\nAll rights reserved.\nsome other line"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = licenses.find_licenses(docs, licenses.fit(spark, docs)).where("confirmed").collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in got) == [
+        *((i, 3, family) for i, family in enumerate(WRAPPED)), (9, 3, "Proprietary")]
+
+
 def test_no_document(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert licenses.find_licenses(none, licenses.fit(spark, none)).count() == 0
