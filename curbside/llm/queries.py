@@ -11,8 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.llm import (jaccard, licenses, packing, runlength, segmentation, sketches, substrings, toxicity, urls,
-                          vectors)
+from curbside.llm import (jaccard, licenses, packing, quality, runlength, segmentation, sketches, substrings, toxicity,
+                          urls, vectors)
+from curbside.sources.sinks import materialize
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +86,15 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to keep each page, by rules and by its address."""
     return urls.judge(_table(spark, folder, "pages"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from those labelled as good and from
+    unlabelled ones: ``doc_id``, ``held_out``, ``score``, ``predicted``. The
+    labels of a third of the documents are kept for testing."""
+    tested = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    measures = materialize(quality.measured(_table(spark, folder, "documents")), spark, "measures")
+    good = _table(spark, folder, "labels").where((F.col("quality") == 1) & ~tested).select("doc_id")
+    model = quality.fit(quality.sample(measures.join(good, "doc_id", "left_semi")), quality.sample(measures))
+    return quality.score(measures, model).select(
+        "doc_id", tested.alias("held_out"), "score", (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
