@@ -9,9 +9,10 @@ differing bits, and only pairs that pass have their texts fetched and their
 sorted n-gram arrays intersected.
 
 Only groups are wanted, so pairs that are already connected are never
-compared. Each document is first compared with one common partner, which
-connects large groups of near copies in linear work; then only tiles that
-still hold several groups are searched for pairs across groups.
+compared. In each round the documents of a tile are put in a random order and
+compared with their neighbours from other groups, which connects a large group
+of near copies in linear work. When rounds find little more, all pairs that
+are left in tiles with several groups are searched.
 """
 
 from __future__ import annotations
@@ -33,8 +34,12 @@ PERCENT = 90
 # which it tells documents apart; each doubling of that doubles the signature.
 SIGNATURE_LONGS = 8
 SIGNATURE_NGRAMS = 1_000
-# N-grams are counted in so many groups to tell the frequent ones.
-COUNT_GROUPS = 1 << 20
+# The n-grams that are counted, as a multiple of those that tiles need. The
+# rarest of them are taken.
+CHOICE = 2.5
+# Neighbours that a document is compared with in a round. The last search
+# compares all that rounds leave.
+NEIGHBOURS = 3
 
 
 def shingle_sets(column: pa.Array, n: int) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -50,32 +55,6 @@ def shingle_sets(column: pa.Array, n: int) -> Iterator[tuple[int, list[np.ndarra
                     for i, (a, b) in enumerate(zip(first.tolist(), end.tolist()))]
 
 
-def rarity_levels(docs: DataFrame, n: int) -> np.ndarray:
-    """How much more often than usual each group of n-grams occurs, as a power
-    of two from 0 to 63. Every n-gram of the corpus is counted. Each task
-    reports only the groups that stand out among its own, and the result has
-    :data:`COUNT_GROUPS` entries at any size."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNT_GROUPS, np.int64)
-        for batch in batches:
-            for _, data, offsets in text.chunks(batch.column("text")):
-                grams = text.Sequence(text.words(data, offsets, lower=True)[0]).windows(n)
-                total += np.bincount(count_group(grams), minlength=COUNT_GROUPS)
-        excess = total - int(np.median(total))
-        seen = np.flatnonzero(excess > np.median(total) + 4)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(excess[seen])], names=["g", "n"])
-
-    rows = docs.select("text").mapInArrow(count, "g long, n long").groupBy("g").agg(F.sum("n").alias("n")).toPandas()
-    levels = np.zeros(COUNT_GROUPS, np.uint8)
-    levels[rows["g"].to_numpy(np.int64)] = np.clip(np.log2(1 + rows["n"].to_numpy(float)), 0, 63)
-    return levels
-
-
-def count_group(ngrams: np.ndarray) -> np.ndarray:
-    return (ngrams >> np.uint64(44)).astype(np.int64)
-
-
 def signature(ngrams: np.ndarray, band: int, percent: int) -> np.ndarray:
     """For each bit, whether an odd number of n-grams falls on it. The length
     depends on the band alone."""
@@ -85,26 +64,33 @@ def signature(ngrams: np.ndarray, band: int, percent: int) -> np.ndarray:
     return np.packbits((count & 1).astype(np.uint8)).view(np.int64)
 
 
+def needed(size: Column | int, percent: int) -> Column | int:
+    """N-grams of a document that a partner above the threshold cannot all miss."""
+    spare = (100 - percent) * size
+    return (spare - spare % 100) / 100 + 1
+
+
 def described(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``same`` (equal for equal sets), ``band`` (of
     the size), ``bits`` and ``bits_below`` (signatures for this band and for
-    the one below) and ``rare``: the rarest n-grams, as many as a partner above
-    the threshold cannot all miss."""
-    levels = rarity_levels(docs, n)
+    the one below), ``counted``: the n-grams to choose from, and ``low``: how
+    many of them lie in the low part of the hash range. All documents choose
+    from that part first; only those with too few n-grams there use the rest."""
+    part = min(CHOICE * (100 - percent) / 100, 1)
+    limit = np.uint64(min(int(part * 2 ** 64), 2 ** 64 - 1))
 
     def describe(ngrams: np.ndarray) -> tuple:
         size = len(ngrams)
         if not size:
-            return 0, None, None, None, None, None
+            return 0, None, None, None, None, None, None
         same = f"{size}-{int(ngrams.sum()):x}-{int(np.bitwise_xor.reduce(text.mix(ngrams))):x}"
         band = int(np.log(size) / np.log(100 / percent) + 1e-9)
-        key = (levels[count_group(ngrams)].astype(np.uint64) << np.uint64(57)) | (ngrams >> np.uint64(7))
-        keep = size - -(-percent * size // 100) + 1
-        rare = np.partition(key, keep - 1)[:keep] if keep < size else key
-        return size, same, band, signature(ngrams, band, percent), signature(ngrams, band - 1, percent), rare.view(np.int64)
+        low = int(np.searchsorted(ngrams, limit, "right"))
+        counted = ngrams[:low] if low >= needed(size, percent) else ngrams
+        return size, same, band, signature(ngrams, band, percent), signature(ngrams, band - 1, percent), counted.view(np.int64), low
 
     kinds = {"n_shingles": pa.int64(), "same": pa.string(), "band": pa.int32(), "bits": pa.list_(pa.int64()),
-             "bits_below": pa.list_(pa.int64()), "rare": pa.list_(pa.int64())}
+             "bits_below": pa.list_(pa.int64()), "counted": pa.list_(pa.int64()), "low": pa.int32()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,7 +101,32 @@ def described(docs: DataFrame, n: int, percent: int) -> DataFrame:
                     names=["doc_id", *kinds])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, same string, band int, bits array<long>, bits_below array<long>, rare array<long>")
+        run, "doc_id long, n_shingles long, same string, band int, bits array<long>, bits_below array<long>, "
+             "counted array<long>, low int")
+
+
+def tiled(spark: SparkSession, sets: DataFrame, percent: int) -> DataFrame:
+    """``ngram``, ``doc_id`` and ``band`` for each of a document's rarest
+    n-grams that other documents have too, as many as it needs.
+
+    N-grams are taken in one order for all documents: those in the low part of
+    the hash range first, then by the number of documents, which is exact."""
+    by_ngram = Window.partitionBy("ngram").orderBy("doc_id")
+    shared = materialize(
+        sets.select("doc_id", F.posexplode("counted").alias("at", "ngram"), "low")
+        .select("ngram", "doc_id", (F.col("at") >= F.col("low")).alias("high")).repartition("ngram")
+        .withColumn("shared", F.lag("doc_id").over(by_ngram).isNotNull() | F.lead("doc_id").over(by_ngram).isNotNull())
+        .where("shared").drop("shared"), spark, "shared")
+    document = Window.partitionBy("doc_id")
+    ranked = (shared.join(shared.groupBy("ngram").agg(F.count("*").alias("documents")), "ngram")
+              .withColumn("rank", F.row_number().over(document.orderBy("high", "documents", "ngram")))
+              .withColumn("shared_low", F.count(F.when(~F.col("high"), 1)).over(document))
+              .withColumn("shared_all", F.count("*").over(document)))
+    # N-grams that no other document has come before the shared ones.
+    single = (F.when(F.col("high"), F.size("counted") - F.col("shared_all"))
+              .otherwise(F.col("low") - F.col("shared_low")))
+    return (ranked.join(sets.select("doc_id", "band", "n_shingles", "low", "counted"), "doc_id")
+            .where(F.col("rank") + single <= needed(F.col("n_shingles"), percent)).select("ngram", "doc_id", "band"))
 
 
 def may_reach(a: str, b: str, percent: int) -> Column:
@@ -138,7 +149,8 @@ def enough(shared: Column, sizes: Column, percent: int) -> Column:
 
 
 def verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose n-gram sets reach the threshold."""
+    """The groups ``of_a`` and ``of_b`` of those ``pairs`` (``a``, ``b``) whose
+    n-gram sets reach the threshold."""
 
     def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,12 +162,62 @@ def verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFra
                 both.sort()
                 shared = int(np.count_nonzero(both[1:] == both[:-1]))
                 linked.append(100 * shared >= percent * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            yield batch.select(["of_a", "of_b"]).filter(pa.array(linked, pa.bool_()))
 
     texts = docs.select("doc_id", "text")
     return (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right")), "b")
-            .select("a", "b", "left", "right").mapInArrow(intersect, "a long, b long"))
+            .select("of_a", "of_b", "left", "right").mapInArrow(intersect, "of_a long, of_b long"))
+
+
+def open_rows(tiles: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of tiles that hold several groups, with their ``component``.
+    A document is in the tile of its band, and in that of the band below, where
+    it meets smaller ones."""
+    rows = (tiles.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+            .withColumn("tile", F.explode(F.array(F.col("band"), F.col("band") - 1))))
+    several = (rows.groupBy("ngram", "tile").agg(F.min("component").alias("least"), F.max("component").alias("most"),
+                                                 F.min("band").alias("lowest"))
+               .where("least < most and lowest = tile").select("ngram", "tile"))
+    return rows.join(several, ["ngram", "tile"], "left_semi")
+
+
+def neighbours(rows: DataFrame, marks: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Pairs of documents from different groups that stand next to each other
+    in some tile in a random order: for each document those most alike."""
+    shuffled = Window.partitionBy("ngram", "tile").orderBy(F.xxhash64("doc_id", "ngram", F.lit(turn)), "doc_id")
+    pairs = (rows.withColumn("next", F.lead(F.struct("doc_id", "component", "band")).over(shuffled))
+             .where("component <> next.component and (band = tile or next.band = tile)")
+             .select("tile", F.col("doc_id").alias("a"), F.col("next.doc_id").alias("b"), F.col("component").alias("of_a"),
+                     F.col("next.component").alias("of_b")).distinct())
+    a, b = (marks.select(F.col("doc_id").alias(x), "tile", F.struct("n_shingles", "bits").alias(f"mark_{x}")) for x in "ab")
+    likely = pairs.join(a, ["a", "tile"]).join(b, ["b", "tile"]).where(may_reach("mark_a", "mark_b", percent))
+    differing = sum((F.bit_count(F.col("mark_a.bits")[i].bitwiseXOR(F.col("mark_b.bits")[i])) for i in range(SIGNATURE_LONGS)),
+                    F.lit(0))
+    ends = likely.select("a", "b", "of_a", "of_b", differing.alias("differing"), F.explode(F.array("a", "b")).alias("end"))
+    best = F.row_number().over(Window.partitionBy("end").orderBy("differing", "a", "b"))
+    return ends.withColumn("best", best).where(F.col("best") <= NEIGHBOURS).select("a", "b", "of_a", "of_b").distinct()
+
+
+def left_over(rows: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """All pairs of documents from different groups that share a tile and can
+    be linked for all that their signatures tell."""
+    marked = rows.join(marks, ["doc_id", "tile"])
+    ordered = F.struct("a.n_shingles", "a.doc_id") < F.struct("b.n_shingles", "b.doc_id")
+    return (marked.where("band = tile").alias("a").join(
+        marked.alias("b"), (F.col("a.ngram") == F.col("b.ngram")) & (F.col("a.tile") == F.col("b.tile")) & ordered
+        & (F.col("a.component") != F.col("b.component")) & (100 * F.col("a.n_shingles") >= percent * F.col("b.n_shingles"))
+        & may_reach("a", "b", percent))
+        .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"), F.col("a.component").alias("of_a"),
+                F.col("b.component").alias("of_b")).distinct())
+
+
+def merged(spark: SparkSession, groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (``doc_id``, ``component``) after ``links`` between them."""
+    reached = connected_components(spark, links.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
+    reached = reached.select(F.col("id").alias("component"), F.col("component").alias("least"))
+    return materialize(groups.join(reached, "component", "left")
+                       .select("doc_id", F.coalesce("least", "component").alias("component")), spark, "groups")
 
 
 def similar_groups(spark: SparkSession, docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -172,54 +234,28 @@ def similar_groups(spark: SparkSession, docs: DataFrame, n: int = WORDS, percent
     docs = docs.select("doc_id", "text")
     sets = materialize(described(docs, n, percent), spark, "sets")
     stands_for = sets.where("same is not null and doc_id is not null").groupBy("same").agg(F.min("doc_id").alias("first_id"))
-
-    # A document of band b has partners in the bands b - 1, b and b + 1.
     firsts = materialize(sets.join(stands_for.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
                          .dropDuplicates(["doc_id"]), spark, "firsts")
-    marked = firsts.select("doc_id", "n_shingles", "bits")
-    within = Window.partitionBy("ngram").orderBy("band", "n_shingles", "doc_id")
-    in_band = Window.partitionBy("ngram", "band").orderBy("n_shingles", "doc_id")
-    tiles = materialize(
-        firsts.select("doc_id", "n_shingles", "band", F.explode("rare").alias("ngram")).repartition("ngram")
-        .withColumn("shared", F.lag("band").over(within).isNotNull() | F.lead("band").over(within).isNotNull())
-        .where("shared").withColumn("partner", F.first("doc_id").over(in_band)).drop("shared", "n_shingles"), spark, "tiles")
-
-    partners = (tiles.where("partner <> doc_id").groupBy("doc_id", "partner").count().alias("p")
-                .join(marked.alias("a"), F.col("p.doc_id") == F.col("a.doc_id"))
-                .join(marked.alias("b"), F.col("p.partner") == F.col("b.doc_id"))
-                .where(may_reach("a", "b", percent))
-                .groupBy("p.doc_id").agg(F.max(F.struct("p.count", "p.partner")).alias("best"))
-                .select(F.col("doc_id").alias("a"), F.col("best.partner").alias("b")))
-    links = materialize(verified(materialize(partners, spark, "partners"), docs, n, percent), spark, "links")
-    groups = connected_components(spark, links)
-
-    grouped = (tiles.drop("partner").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-               .withColumn("component", F.coalesce("component", "doc_id")))
-    open_tiles = (grouped.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                  .where("low < high").select("ngram"))
-    rows = (grouped.join(open_tiles, "ngram", "left_semi")
-            .join(firsts.select("doc_id", "n_shingles"), "doc_id"))
-    smaller = rows.withColumn("tile", F.col("band"))
-    larger = rows.withColumn("tile", F.explode(F.array(F.col("band"), F.col("band") - 1)))
-    ordered = F.struct("a.n_shingles", "a.doc_id") < F.struct("b.n_shingles", "b.doc_id")
-    meeting = (smaller.alias("a").join(larger.alias("b"), (F.col("a.ngram") == F.col("b.ngram"))
-                                       & (F.col("a.tile") == F.col("b.tile")) & ordered
-                                       & (F.col("a.component") != F.col("b.component"))
-                                       & (100 * F.col("a.n_shingles") >= percent * F.col("b.n_shingles")))
-               .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"),
-                       (F.col("a.band") < F.col("b.band")).alias("below")).distinct())
-    across = (meeting.alias("m")
-              .join(firsts.select("doc_id", "n_shingles", "bits").alias("a"), F.col("m.a") == F.col("a.doc_id"))
-              .join(firsts.select("doc_id", "n_shingles", F.explode(F.array(
-                  F.struct(F.lit(False).alias("below"), "bits"),
-                  F.struct(F.lit(True).alias("below"), F.col("bits_below").alias("bits")))).alias("as"))
-                    .select("doc_id", "n_shingles", "as.*").alias("b"),
-                    (F.col("m.b") == F.col("b.doc_id")) & (F.col("m.below") == F.col("b.below")))
-              .where(may_reach("a", "b", percent)).select("m.a", "m.b"))
-    links = links.unionByName(verified(materialize(across, spark, "across"), docs, n, percent))
-    reached = connected_components(spark, links)
+    tiles = materialize(tiled(spark, firsts, percent), spark, "tiles")
+    groups = materialize(tiles.select("doc_id", F.col("doc_id").alias("component")).distinct(), spark, "groups")
+    marks = materialize(
+        firsts.join(groups, "doc_id", "left_semi").select("doc_id", "n_shingles", F.explode(F.array(
+            F.struct(F.col("band").alias("tile"), "bits"),
+            F.struct((F.col("band") - 1).alias("tile"), F.col("bits_below").alias("bits")))).alias("mark"))
+        .select("doc_id", "n_shingles", "mark.*"), spark, "marks")
+
+    turn, most, found = 0, 0, 1
+    while found and 10 * found >= most:
+        pairs = materialize(neighbours(open_rows(tiles, groups), marks, percent, turn), spark, "pairs")
+        links = materialize(verified(pairs, docs, n, percent), spark, "links")
+        turn, found = turn + 1, links.count()
+        most = max(most, found)
+        if found:
+            groups = merged(spark, groups, links)
+    pairs = materialize(left_over(open_rows(tiles, groups), marks, percent), spark, "pairs")
+    groups = merged(spark, groups, verified(pairs, docs, n, percent))
     return (sets.select("doc_id", "n_shingles", "same").join(stands_for, "same", "left")
-            .join(reached.select(F.col("id").alias("first_id"), "component"), "first_id", "left")
+            .join(groups.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id")))
 
 

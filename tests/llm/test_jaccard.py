@@ -77,3 +77,26 @@ def test_repeated_rows_and_empty_tables(spark):
     assert [x for x in got if x[0] is not None] == [(1, 1), (1, 1), (2, 1)]
     assert len(got) == 4
     assert jaccard.similar_groups(spark, docs.limit(0)).count() == 0
+
+
+def test_tiles_do_not_depend_on_partitions(spark):
+    rng = random.Random(4)
+    parts = [" ".join(rng.choices("abcdefghijklmnop", k=12)) for _ in range(40)]
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(parts, k=8))) for i in range(300)], "doc_id long, text string")
+    found = [{tuple(r) for r in jaccard.tiled(spark, jaccard.described(docs.repartition(n), 3, 80), 80).collect()} for n in (1, 200)]
+    assert found[0] == found[1] and len(found[0]) > 100
+
+
+def test_many_near_copies_form_one_group(spark):
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(600):
+        copy = list(base)
+        for at in rng.sample(range(120), 2):
+            copy[at] = f"x{i}.{at}"
+        texts.append((i, " ".join(copy)))
+    got = jaccard.similar_groups(spark, spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    sets = {i: shingles(t, 3) for i, t in texts}
+    linked = [(a, b) for a in sets for b in range(a) if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])]
+    assert {r.doc_id: r.component_id for r in got} == smallest_reachable(sets, linked)
