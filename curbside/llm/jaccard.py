@@ -129,23 +129,27 @@ def tiled(spark: SparkSession, sets: DataFrame, percent: int) -> DataFrame:
             .where(F.col("rank") + single <= needed(F.col("n_shingles"), percent)).select("ngram", "doc_id", "band"))
 
 
-def may_reach(a: str, b: str, percent: int) -> Column:
-    """Whether two rows with ``n_shingles`` and ``bits`` can be linked, for all
-    that their signatures tell: each differing bit takes at least one n-gram
-    that only one of the two has. The first words of the signatures are tried
-    before the rest."""
+def differing(a: str, b: str) -> Column:
+    """Differing bits in the first words of two signatures."""
+    return sum((F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(SIGNATURE_LONGS)), F.lit(0))
+
+
+def may_reach(a: str, b: str, bits: Column, percent: int) -> Column:
+    """Whether two rows with ``n_shingles`` can be linked, for all that their
+    differing ``bits`` tell: each takes at least one n-gram that only one of
+    the two has."""
     sizes = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
-    start = sum((F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(SIGNATURE_LONGS)),
-                F.lit(0))
-    whole = F.aggregate(F.zip_with(f"{a}.bits", f"{b}.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
-                        lambda total, n: total + n)
-    return enough((sizes - start) / 2, sizes, percent) & enough((sizes - whole) / 2, sizes, percent)
+    return 100 * (sizes - bits) >= percent * (sizes + bits)
 
 
-def enough(shared: Column, sizes: Column, percent: int) -> Column:
-    """Whether an intersection of ``shared`` reaches the threshold for sets
-    whose sizes add up to ``sizes``."""
-    return 100 * shared >= percent * (sizes - shared)
+def likely(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``, ``tile``) that can be linked for all that
+    their whole signatures tell, with the number of ``bits`` that differ."""
+    a, b = (marks.select(F.col("doc_id").alias(x), "tile", F.struct("n_shingles", "bits").alias(f"mark_{x}")) for x in "ab")
+    whole = F.aggregate(F.zip_with("mark_a.bits", "mark_b.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
+                        lambda total, n: total + n)
+    return (pairs.join(a, ["a", "tile"]).join(b, ["b", "tile"]).withColumn("bits", whole)
+            .where(may_reach("mark_a", "mark_b", F.col("bits"), percent)).drop("mark_a", "mark_b"))
 
 
 def verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -171,15 +175,17 @@ def verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFra
 
 
 def open_rows(tiles: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of tiles that hold several groups, with their ``component``.
-    A document is in the tile of its band, and in that of the band below, where
-    it meets smaller ones."""
+    """The rows of tiles that hold several groups, with their ``component`` and
+    the ``main`` one of the tile, which has most of its documents. A document
+    is in the tile of its band, and in that of the band below, where it meets
+    smaller ones."""
     rows = (tiles.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
             .withColumn("tile", F.explode(F.array(F.col("band"), F.col("band") - 1))))
-    several = (rows.groupBy("ngram", "tile").agg(F.min("component").alias("least"), F.max("component").alias("most"),
-                                                 F.min("band").alias("lowest"))
-               .where("least < most and lowest = tile").select("ngram", "tile"))
-    return rows.join(several, ["ngram", "tile"], "left_semi")
+    several = (rows.groupBy("ngram", "tile", "component").agg(F.count("*").alias("documents"), F.min("band").alias("band"))
+               .groupBy("ngram", "tile").agg(F.max(F.struct("documents", "component")).alias("most"),
+                                             F.count("*").alias("components"), F.min("band").alias("lowest"))
+               .where("components > 1 and lowest = tile").select("ngram", "tile", F.col("most.component").alias("main")))
+    return rows.join(several, ["ngram", "tile"])
 
 
 def neighbours(rows: DataFrame, marks: DataFrame, percent: int, turn: int) -> DataFrame:
@@ -190,26 +196,26 @@ def neighbours(rows: DataFrame, marks: DataFrame, percent: int, turn: int) -> Da
              .where("component <> next.component and (band = tile or next.band = tile)")
              .select("tile", F.col("doc_id").alias("a"), F.col("next.doc_id").alias("b"), F.col("component").alias("of_a"),
                      F.col("next.component").alias("of_b")).distinct())
-    a, b = (marks.select(F.col("doc_id").alias(x), "tile", F.struct("n_shingles", "bits").alias(f"mark_{x}")) for x in "ab")
-    likely = pairs.join(a, ["a", "tile"]).join(b, ["b", "tile"]).where(may_reach("mark_a", "mark_b", percent))
-    differing = sum((F.bit_count(F.col("mark_a.bits")[i].bitwiseXOR(F.col("mark_b.bits")[i])) for i in range(SIGNATURE_LONGS)),
-                    F.lit(0))
-    ends = likely.select("a", "b", "of_a", "of_b", differing.alias("differing"), F.explode(F.array("a", "b")).alias("end"))
-    best = F.row_number().over(Window.partitionBy("end").orderBy("differing", "a", "b"))
+    ends = likely(pairs, marks, percent).withColumn("end", F.explode(F.array("a", "b")))
+    best = F.row_number().over(Window.partitionBy("end").orderBy("bits", "a", "b"))
     return ends.withColumn("best", best).where(F.col("best") <= NEIGHBOURS).select("a", "b", "of_a", "of_b").distinct()
 
 
 def left_over(rows: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
     """All pairs of documents from different groups that share a tile and can
-    be linked for all that their signatures tell."""
+    be linked for all that their signatures tell. One of each pair is outside
+    the tile's main group, so two documents of that group never meet."""
     marked = rows.join(marks, ["doc_id", "tile"])
-    ordered = F.struct("a.n_shingles", "a.doc_id") < F.struct("b.n_shingles", "b.doc_id")
-    return (marked.where("band = tile").alias("a").join(
-        marked.alias("b"), (F.col("a.ngram") == F.col("b.ngram")) & (F.col("a.tile") == F.col("b.tile")) & ordered
-        & (F.col("a.component") != F.col("b.component")) & (100 * F.col("a.n_shingles") >= percent * F.col("b.n_shingles"))
-        & may_reach("a", "b", percent))
-        .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"), F.col("a.component").alias("of_a"),
+    outside = marked.where("component <> main")
+    pairs = (outside.alias("a").join(
+        marked.alias("b"), (F.col("a.ngram") == F.col("b.ngram")) & (F.col("a.tile") == F.col("b.tile"))
+        & (F.col("a.component") != F.col("b.component"))
+        & ((F.col("b.component") == F.col("b.main")) | (F.col("a.doc_id") < F.col("b.doc_id")))
+        & ((F.col("a.band") == F.col("a.tile")) | (F.col("b.band") == F.col("b.tile")))
+        & may_reach("a", "b", differing("a", "b"), percent))
+        .select("a.tile", F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"), F.col("a.component").alias("of_a"),
                 F.col("b.component").alias("of_b")).distinct())
+    return likely(pairs, marks, percent).select("a", "b", "of_a", "of_b").distinct()
 
 
 def merged(spark: SparkSession, groups: DataFrame, links: DataFrame) -> DataFrame:

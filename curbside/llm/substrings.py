@@ -49,9 +49,10 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, width: int = WIDTH, wit
     A null text has no words and stays null; texts shorter than ``width``
     words stay whole. Rows that repeat a document's id and text count as one
     document and are all returned; documents without an id stay whole.
-    Of further columns of ``docs``, each row keeps those named in ``carried``.
+    Each row keeps the further columns of ``docs`` named in ``carried``, as the
+    fields of a column ``row``, so that their names can be any.
     """
-    docs = docs.select("doc_id", "text", *carried)
+    docs = docs.select("doc_id", "text", *[F.struct(*[docs[c] for c in carried]).alias("row")] * bool(carried))
     ranges = repeats.per_document(later_windows(spark, docs.select("doc_id", "text"), width))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,9 +79,10 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, width: int = WIDTH, wit
                            "n_removed": pa.array(removed), "kept_sha256": pa.array(digests, pa.string())}
                 if with_text:
                     columns["text"] = pa.array(texts, pa.string())
-                columns |= {c: batch.column(c).slice(row, rows) for c in carried}
+                if carried:
+                    columns["row"] = batch.column("row").slice(row, rows)
                 yield pa.RecordBatch.from_pydict(columns)
 
     made = "doc_id long, n_words long, n_removed long, kept_sha256 string" + ", text string" * with_text
     return docs.join(ranges, "doc_id", "left").mapInArrow(
-        cut, StructType(StructType.fromDDL(made).fields + [docs.schema[c] for c in carried]))
+        cut, StructType(StructType.fromDDL(made).fields + docs.schema.fields[2:]))

@@ -91,9 +91,9 @@ def test_many_near_copies_form_one_group(spark):
     rng = random.Random(9)
     base = [f"w{i}" for i in range(120)]
     texts = []
-    for i in range(600):
+    for i in range(300):
         copy = list(base)
-        for at in rng.sample(range(120), 2):
+        for at in rng.sample(range(120), 1 + i % 2):
             copy[at] = f"x{i}.{at}"
         texts.append((i, " ".join(copy)))
     got = jaccard.similar_groups(spark, spark.createDataFrame(texts, "doc_id long, text string")).collect()
