@@ -33,8 +33,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without passages that an earlier one has."""
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    return (substrings.remove_repeats(spark, docs, carried=others)
-            .withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns))
+    cut = substrings.remove_repeats(spark, docs, carried=others)
+    now = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return cut.select(*[now.get(c, F.col("row")[c] if c in others else None).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
