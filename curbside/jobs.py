@@ -10,6 +10,8 @@ checkpoint folder (``spark.checkpoint.dir``) and can be given explicitly.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from curbside.operators import orders as ords
 from curbside.plans import approx as _approx
 from curbside.plans import arrivals as _arrivals
 from curbside.plans import as_known as _as_known
+from curbside.plans import audiences as _audiences
+from curbside.plans import bundles as _bundles
 from curbside.plans import customers as _customers
 from curbside.plans import identities as _identities
 from curbside.plans import menu as _menu
@@ -26,6 +30,7 @@ from curbside.plans import order_view as ov
 from curbside.plans import parking as _parking
 from curbside.plans import pipeline as _pipeline
 from curbside.plans import quality as _quality
+from curbside.plans import responses as _responses
 from curbside.plans import sales as _sales
 from curbside.schemas import ALL_TABLES
 from curbside.sources import ingest as _ingest
@@ -37,6 +42,16 @@ def _t(spark: SparkSession, root: str) -> Tables:
     return Tables.from_folder(spark, root)
 
 
+def _on_folder(plan: Callable[[Tables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The job that applies a plan to the tables of a folder."""
+
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        return plan(_t(spark, root))
+
+    job.__name__, job.__doc__ = plan.__name__, plan.__doc__
+    return job
+
+
 # Dimensions and order building blocks -------------------------------------
 
 def truck_dim_lake(spark: SparkSession, root: str) -> DataFrame:
@@ -94,14 +109,8 @@ def order_view_warehouse(spark: SparkSession, root: str, namespace: str = "analy
 
 
 register_order_view = order_view_warehouse
-
-
-def order_view_profile_diff(spark: SparkSession, root: str) -> DataFrame:
-    return ov.order_view_profile_diff(_t(spark, root))
-
-
-def order_view_fanout(spark: SparkSession, root: str) -> DataFrame:
-    return ov.order_view_fanout(_t(spark, root))
+order_view_profile_diff = _on_folder(ov.order_view_profile_diff)
+order_view_fanout = _on_folder(ov.order_view_fanout)
 
 
 def publish_order_view_file(spark: SparkSession, root: str, target: str | None = None,
@@ -115,93 +124,28 @@ def publish_order_view_file(spark: SparkSession, root: str, target: str | None =
 
 # Sales reports -------------------------------------------------------------
 
-
-def daily_truck_sales(spark: SparkSession, root: str) -> DataFrame:
-    return _sales.daily_truck_sales(_t(spark, root))
-
-
-def monthly_city_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return _sales.monthly_city_revenue(_t(spark, root))
-
-
-def menu_item_sales(spark: SparkSession, root: str) -> DataFrame:
-    return _sales.menu_item_sales(_t(spark, root))
-
-
-def top_items_per_truck(spark: SparkSession, root: str) -> DataFrame:
-    return _sales.top_items_per_truck(_t(spark, root))
-
-
-def basket_size_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return _sales.basket_size_histogram(_t(spark, root))
-
-
-def hourly_demand_profile(spark: SparkSession, root: str) -> DataFrame:
-    return _sales.hourly_demand_profile(_t(spark, root))
-
-
-def channel_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return _sales.channel_mix_by_month(_t(spark, root))
-
-
-def location_rank_in_city(spark: SparkSession, root: str) -> DataFrame:
-    return _sales.location_rank_in_city(_t(spark, root))
-
-
-def revenue_rollup_geo(spark: SparkSession, root: str) -> DataFrame:
-    return _sales.revenue_rollup_geo(_t(spark, root))
-
-
-def franchise_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return _sales.franchise_revenue(_t(spark, root))
-
-
-def truck_utilization(spark: SparkSession, root: str) -> DataFrame:
-    return _sales.truck_utilization(_t(spark, root))
-
-
-def shift_performance(spark: SparkSession, root: str) -> DataFrame:
-    return _sales.shift_performance(_t(spark, root))
-
-
-def service_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
-    return _sales.service_time_percentiles(_t(spark, root))
-
-
-def order_value_percentiles(spark: SparkSession, root: str) -> DataFrame:
-    return _sales.order_value_percentiles(_t(spark, root))
-
-
-def running_revenue_per_truck(spark: SparkSession, root: str) -> DataFrame:
-    return _sales.running_revenue_per_truck(_t(spark, root))
-
-
-def yoy_truck_growth(spark: SparkSession, root: str) -> DataFrame:
-    return _sales.yoy_truck_growth(_t(spark, root))
-
-
-def truck_class_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return _sales.truck_class_revenue(_t(spark, root))
-
-
-def ev_fleet_share(spark: SparkSession, root: str) -> DataFrame:
-    return _sales.ev_fleet_share(_t(spark, root))
-
-
-def menu_margin(spark: SparkSession, root: str) -> DataFrame:
-    return _sales.menu_margin(_t(spark, root))
-
-
-def item_pair_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
-    return _sales.item_pair_cooccurrence(_t(spark, root))
-
-
-def city_channel_revenue_pivot(spark: SparkSession, root: str) -> DataFrame:
-    return _sales.city_channel_revenue_pivot(_t(spark, root))
-
-
-def location_truck_visits(spark: SparkSession, root: str) -> DataFrame:
-    return _sales.location_truck_visits(_t(spark, root))
+daily_truck_sales = _on_folder(_sales.daily_truck_sales)
+monthly_city_revenue = _on_folder(_sales.monthly_city_revenue)
+menu_item_sales = _on_folder(_sales.menu_item_sales)
+top_items_per_truck = _on_folder(_sales.top_items_per_truck)
+basket_size_histogram = _on_folder(_sales.basket_size_histogram)
+hourly_demand_profile = _on_folder(_sales.hourly_demand_profile)
+channel_mix_by_month = _on_folder(_sales.channel_mix_by_month)
+location_rank_in_city = _on_folder(_sales.location_rank_in_city)
+revenue_rollup_geo = _on_folder(_sales.revenue_rollup_geo)
+franchise_revenue = _on_folder(_sales.franchise_revenue)
+truck_utilization = _on_folder(_sales.truck_utilization)
+shift_performance = _on_folder(_sales.shift_performance)
+service_time_percentiles = _on_folder(_sales.service_time_percentiles)
+order_value_percentiles = _on_folder(_sales.order_value_percentiles)
+running_revenue_per_truck = _on_folder(_sales.running_revenue_per_truck)
+yoy_truck_growth = _on_folder(_sales.yoy_truck_growth)
+truck_class_revenue = _on_folder(_sales.truck_class_revenue)
+ev_fleet_share = _on_folder(_sales.ev_fleet_share)
+menu_margin = _on_folder(_sales.menu_margin)
+item_pair_cooccurrence = _on_folder(_sales.item_pair_cooccurrence)
+city_channel_revenue_pivot = _on_folder(_sales.city_channel_revenue_pivot)
+location_truck_visits = _on_folder(_sales.location_truck_visits)
 
 
 def order_line_view(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -212,121 +156,38 @@ def order_line_view(spark: SparkSession, root: str, target: str | None = None) -
     view.withColumn("order_month", F.date_format("order_time", "yyyy-MM")).write \
         .mode("overwrite").partitionBy("order_month").parquet(target)
     return spark.read.parquet(target).select(*_sales.ORDER_LINE_VIEW_COLUMNS)
-
-
-def truck_fleet_summary(spark: SparkSession, root: str) -> DataFrame:
-    return _sales.truck_fleet_summary(_t(spark, root))
-
-
-def truck_menu_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return _sales.truck_menu_catalog(_t(spark, root))
-
-
-def franchise_truck_counts(spark: SparkSession, root: str) -> DataFrame:
-    return _sales.franchise_truck_counts(_t(spark, root))
+truck_fleet_summary = _on_folder(_sales.truck_fleet_summary)
+truck_menu_catalog = _on_folder(_sales.truck_menu_catalog)
+franchise_truck_counts = _on_folder(_sales.franchise_truck_counts)
 
 
 # Customer analytics ----------------------------------------------------
 
-
-def churn_risk_customers(spark: SparkSession, root: str) -> DataFrame:
-    return _customers.churn_risk_customers(_t(spark, root))
-
-
-def top_customers_per_city(spark: SparkSession, root: str) -> DataFrame:
-    return _customers.top_customers_per_city(_t(spark, root))
-
-
-def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
-    return _customers.customer_lifetime_value(_t(spark, root))
-
-
-def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
-    return _customers.customer_rfm_scores(_t(spark, root))
-
-
-def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
-    return _customers.customer_cohort_retention(_t(spark, root))
-
-
-def customer_order_gaps(spark: SparkSession, root: str) -> DataFrame:
-    return _customers.customer_order_gaps(_t(spark, root))
-
-
-def new_vs_returning_orders(spark: SparkSession, root: str) -> DataFrame:
-    return _customers.new_vs_returning_orders(_t(spark, root))
-
-
-def loyalty_share_by_city(spark: SparkSession, root: str) -> DataFrame:
-    return _customers.loyalty_share_by_city(_t(spark, root))
-
-
-def customer_demographics_sales(spark: SparkSession, root: str) -> DataFrame:
-    return _customers.customer_demographics_sales(_t(spark, root))
-
-
-def favourite_brand_match(spark: SparkSession, root: str) -> DataFrame:
-    return _customers.favourite_brand_match(_t(spark, root))
-
-
-def customer_email_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    return _customers.customer_email_duplicates(_t(spark, root))
-
-
-def repeat_purchase_rate_by_brand(spark: SparkSession, root: str) -> DataFrame:
-    return _customers.repeat_purchase_rate_by_brand(_t(spark, root))
-
-
-def order_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    return _quality.order_total_reconciliation(_t(spark, root))
-
-
-def orphan_order_lines(spark: SparkSession, root: str) -> DataFrame:
-    return _quality.orphan_order_lines(_t(spark, root))
-
-
-def orders_without_lines(spark: SparkSession, root: str) -> DataFrame:
-    return _quality.orders_without_lines(_t(spark, root))
-
-
-def unknown_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
-    return _quality.unknown_dimension_keys(_t(spark, root))
-
-
-def duplicate_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
-    return _quality.duplicate_dimension_keys(_t(spark, root))
-
-
-def conflicting_order_versions(spark: SparkSession, root: str) -> DataFrame:
-    return _quality.conflicting_order_versions(_t(spark, root))
-
-
-def data_quality_profile(spark: SparkSession, root: str) -> DataFrame:
-    return _quality.data_quality_profile(_t(spark, root))
-
-
-def price_deviation(spark: SparkSession, root: str) -> DataFrame:
-    return _quality.price_deviation(_t(spark, root))
-
-
-def currency_consistency(spark: SparkSession, root: str) -> DataFrame:
-    return _quality.currency_consistency(_t(spark, root))
-
-
-def discount_usage(spark: SparkSession, root: str) -> DataFrame:
-    return _quality.discount_usage(_t(spark, root))
-
-
-def menu_health_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return _menu.menu_health_metrics(_t(spark, root))
-
-
-def health_flag_sales(spark: SparkSession, root: str) -> DataFrame:
-    return _menu.health_flag_sales(_t(spark, root))
-
-
-def city_reference_clean(spark: SparkSession, root: str) -> DataFrame:
-    return _menu.city_reference_clean(_t(spark, root))
+churn_risk_customers = _on_folder(_customers.churn_risk_customers)
+top_customers_per_city = _on_folder(_customers.top_customers_per_city)
+customer_lifetime_value = _on_folder(_customers.customer_lifetime_value)
+customer_rfm_scores = _on_folder(_customers.customer_rfm_scores)
+customer_cohort_retention = _on_folder(_customers.customer_cohort_retention)
+customer_order_gaps = _on_folder(_customers.customer_order_gaps)
+new_vs_returning_orders = _on_folder(_customers.new_vs_returning_orders)
+loyalty_share_by_city = _on_folder(_customers.loyalty_share_by_city)
+customer_demographics_sales = _on_folder(_customers.customer_demographics_sales)
+favourite_brand_match = _on_folder(_customers.favourite_brand_match)
+customer_email_duplicates = _on_folder(_customers.customer_email_duplicates)
+repeat_purchase_rate_by_brand = _on_folder(_customers.repeat_purchase_rate_by_brand)
+order_total_reconciliation = _on_folder(_quality.order_total_reconciliation)
+orphan_order_lines = _on_folder(_quality.orphan_order_lines)
+orders_without_lines = _on_folder(_quality.orders_without_lines)
+unknown_dimension_keys = _on_folder(_quality.unknown_dimension_keys)
+duplicate_dimension_keys = _on_folder(_quality.duplicate_dimension_keys)
+conflicting_order_versions = _on_folder(_quality.conflicting_order_versions)
+data_quality_profile = _on_folder(_quality.data_quality_profile)
+price_deviation = _on_folder(_quality.price_deviation)
+currency_consistency = _on_folder(_quality.currency_consistency)
+discount_usage = _on_folder(_quality.discount_usage)
+menu_health_metrics = _on_folder(_menu.menu_health_metrics)
+health_flag_sales = _on_folder(_menu.health_flag_sales)
+city_reference_clean = _on_folder(_menu.city_reference_clean)
 
 
 def deduplicate_order_lines(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -357,49 +218,27 @@ def load_audit(spark: SparkSession, root: str) -> DataFrame:
 
 # Sketches, arrivals and models -----------------------------------------
 
-
-def approx_distinct_customers_per_truck(spark: SparkSession, root: str) -> DataFrame:
-    return _approx.approx_distinct_customers_per_truck(_t(spark, root))
-
-
-def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return _approx.approx_order_value_quantiles(_t(spark, root))
-
-
-def approx_item_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
-    return _approx.approx_item_heavy_hitters(_t(spark, root))
-
-
-def late_order_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    return _arrivals.late_order_arrivals(_t(spark, root))
-
-
-def customer_segments_kmeans(spark: SparkSession, root: str) -> DataFrame:
-    return _ml.customer_segments_kmeans(_t(spark, root))
-
-
-def daily_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return _ml.daily_demand_forecast(_t(spark, root))
-
-
-def item_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    return _ml.item_recommendations(_t(spark, root))
+approx_distinct_customers_per_truck = _on_folder(_approx.approx_distinct_customers_per_truck)
+approx_order_value_quantiles = _on_folder(_approx.approx_order_value_quantiles)
+approx_item_heavy_hitters = _on_folder(_approx.approx_item_heavy_hitters)
+late_order_arrivals = _on_folder(_arrivals.late_order_arrivals)
+customer_segments_kmeans = _on_folder(_ml.customer_segments_kmeans)
+daily_demand_forecast = _on_folder(_ml.daily_demand_forecast)
+item_recommendations = _on_folder(_ml.item_recommendations)
 
 
 # Histories, identities and conflicts ------------------------------------
 
+order_customer_as_of = _on_folder(_as_known.order_customer_as_of)
+truck_day_restatement = _on_folder(_as_known.truck_day_restatement)
+customer_identity_groups = _on_folder(_identities.customer_identity_groups)
+truck_shift_overlap = _on_folder(_parking.truck_shift_overlap)
 
-def order_customer_as_of(spark: SparkSession, root: str) -> DataFrame:
-    return _as_known.order_customer_as_of(_t(spark, root))
-
-
-def truck_day_restatement(spark: SparkSession, root: str) -> DataFrame:
-    return _as_known.truck_day_restatement(_t(spark, root))
-
-
-def customer_identity_groups(spark: SparkSession, root: str) -> DataFrame:
-    return _identities.customer_identity_groups(_t(spark, root))
-
+# Bundles, audiences and what moves sales ------------------------------------
 
-def truck_shift_overlap(spark: SparkSession, root: str) -> DataFrame:
-    return _parking.truck_shift_overlap(_t(spark, root))
+item_bundles = _on_folder(_bundles.item_bundles)
+brand_audience_overlap = _on_folder(_audiences.brand_audience_overlap)
+customer_survival = _on_folder(_audiences.customer_survival)
+fuzzy_customer_matches = _on_folder(_audiences.fuzzy_customer_matches)
+item_price_response = _on_folder(_responses.item_price_response)
+revenue_change_points = _on_folder(_responses.revenue_change_points)

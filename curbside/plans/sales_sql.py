@@ -317,8 +317,7 @@ y AS (SELECT region, avg(year) AS avg_model_year
       FROM (SELECT DISTINCT region, truck_id, year FROM tr WHERE year IS NOT NULL) GROUP BY region)
 SELECT b.region, trucks, ev_trucks, franchised_trucks, y.avg_model_year, first_opening
 FROM (SELECT region, count(DISTINCT truck_id) AS trucks,
-             count(DISTINCT CASE WHEN truck_id IN (SELECT truck_id FROM truck WHERE ev_flag = 1)
-                                      THEN truck_id END) AS ev_trucks,
+             count(DISTINCT CASE WHEN ev_flag = 1 THEN truck_id END) AS ev_trucks,
              count(DISTINCT CASE WHEN CAST(franchise_flag AS BIGINT) = 1 THEN truck_id END)
                  AS franchised_trucks,
              min(CAST(truck_opening_date AS DATE)) AS first_opening
@@ -333,7 +332,8 @@ FROM truck t JOIN menu m ON m.menu_type_id = t.menu_type_id OR m.menu_type_id =
 
 FRANCHISE_TRUCK_COUNTS_SQL = """
 WITH c AS (SELECT franchise_id, count(DISTINCT truck_id) AS trucks,
-                  count(DISTINCT CASE WHEN ev_flag = 1 THEN truck_id END) AS ev_trucks
+                  count(DISTINCT CASE WHEN truck_id IN (SELECT truck_id FROM truck WHERE ev_flag = 1)
+                                      THEN truck_id END) AS ev_trucks
            FROM truck WHERE franchise_id IS NOT NULL GROUP BY 1),
 o AS (SELECT DISTINCT * FROM franchise)
 SELECT coalesce(o.franchise_id, c.franchise_id) AS franchise_id, o.first_name, o.last_name,
