@@ -59,8 +59,7 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """The three best segmentations of every document into pieces."""
-    return segmentation.encode_documents(_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"),
-                                         with_ids=False)
+    return segmentation.encode_documents(_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,8 @@ import pyarrow as pa
 
 # Text bytes handled at once; one longer text is handled on its own.
 CHUNK_BYTES = 1_000_000
+# Rows of a batch that are copied at once.
+CHUNK_ROWS = 500
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -77,17 +79,17 @@ def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, np
     (one more than rows). A null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_string()).fill_null("")
-    if len(column) == 0:
-        return
-    _, offsets, data = column.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
-    data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
-    row = 0
-    while row < len(column):
-        end = max(int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1, row + 1)
-        yield row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
-        row = end
+    for start in range(0, len(column), CHUNK_ROWS):
+        part = column.slice(start, CHUNK_ROWS).cast(pa.large_string())
+        part = part.fill_null("") if part.null_count else part
+        _, offsets, data = part.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[part.offset:part.offset + len(part) + 1]
+        data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
+        row = 0
+        while row < len(part):
+            end = max(int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1, row + 1)
+            yield start + row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
+            row = end
 
 
 def word_places(data: np.ndarray, offsets: np.ndarray,

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm import text
+from curbside.sources.sinks import materialize
 
 THRESHOLD = 0.3
 # Labelled documents to learn from, at most.
@@ -119,7 +120,9 @@ def present(doc: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def fit(labelled: DataFrame) -> Machine:
     """Fit a machine to ``labelled`` (``text``, ``label`` 0 or 1). With fewer
-    than two labels it scores every text with the label's share."""
+    than two labels it scores every text with the label's share. The labelled
+    texts are written once, as they are read several times."""
+    labelled = materialize(labelled.select("text", "label"), labelled.sparkSession, "labelled")
     terms = telling_terms(labelled)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -37,6 +37,8 @@ CODEWORDS = 32
 # dimensions most borders are near, so smaller cells would save few comparisons
 # but send each vector to more places.
 BLOCK = 8192
+# Pairs whose exact cosine is computed at once.
+PAIRS = 100_000
 
 
 def k_means(points: np.ndarray, k: int, steps: int = 8) -> np.ndarray:
@@ -200,11 +202,11 @@ def near_duplicates(spark: SparkSession, vectors: DataFrame, threshold: float =
         codes = np.frombuffer(b"".join(entry["codes"]), np.uint8).reshape(len(entry), -1)
         counts, asked_counts, a, b = np.zeros(len(entry), np.int64), np.zeros(len(query), np.int64), [], []
         for at in range(0, len(query), 256):
-            near = quantiser.near(key[1], asked[at:at + 256], codes, entry["error"].to_numpy(), reach)
-            e, q = np.nonzero(near & (units @ asked[at:at + 256].T >= threshold - 1e-9))
-            q = q + at
-            linked = (np.einsum("ij,ij->i", asked[q], units[e]) >= threshold) & (~inside[q] | (asks[q] < ids[e]))
-            q, e = q[linked], e[linked]
+            near = np.nonzero(quantiser.near(key[1], asked[at:at + 256], codes, entry["error"].to_numpy(), reach))
+            linked = [(e, q + at) for e, q in zip(*(np.array_split(x, len(x) // PAIRS + 1) for x in near))]
+            linked = [(e[hit], q[hit]) for e, q in linked
+                      for hit in [(np.einsum("ij,ij->i", asked[q], units[e]) >= threshold) & (~inside[q] | (asks[q] < ids[e]))]]
+            e, q = (np.concatenate(x) for x in zip(*linked))
             counts += np.bincount(e, asked_copies[q], len(entry)).astype(np.int64)
             asked_counts += np.bincount(q, copies[e], len(query)).astype(np.int64)
             u, v = forest(asks[q], ids[e])
