@@ -34,7 +34,7 @@ GROUP_PIECES = 50_000
 PARTNERS = 100
 # Text bytes whose distinct words are encoded together, and the number of
 # words whose ids a task remembers.
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 2_000_000
 KNOWN_WORDS = 500_000
 
 # Characters after which a trailing mark is always a token of its own.
