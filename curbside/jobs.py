@@ -242,3 +242,10 @@ customer_survival = _on_folder(_audiences.customer_survival)
 fuzzy_customer_matches = _on_folder(_audiences.fuzzy_customer_matches)
 item_price_response = _on_folder(_responses.item_price_response)
 revenue_change_points = _on_folder(_responses.revenue_change_points)
+
+
+def anonymous_customer_sales(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the sales by customer traits, without ids, and read them back."""
+    target = target or new_scratch_path(spark, "anonymous-sales")
+    write_parquet(_audiences.anonymous_customer_sales(_t(spark, root)), target, files=None)
+    return spark.read.parquet(target)

@@ -3,10 +3,14 @@ belong to one person."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.operators.sales import with_scalars, with_time
+from curbside.plans.customers import customer_lifetime_value
+from curbside.plans.customers_sql import CUSTOMER_LIFETIME_VALUE_SQL
 from curbside.tables import Tables
 
 # Base-2 logarithm of the hashes that a sketch keeps: up to 65,536 customers
@@ -122,3 +126,55 @@ SELECT a.customer_id AS customer_a, b.customer_id AS customer_b, CAST(min(levens
 FROM p a JOIN p b ON a.customer_id < b.customer_id AND abs(length(a.text) - length(b.text)) <= 2
 WHERE levenshtein(a.text, b.text) <= 2 GROUP BY 1, 2
 """
+
+
+# What customers are grouped by at each level besides the country: so many
+# characters of the postal code, and the decade of birth or not.
+SHARED_LEVELS = [(2, True), (1, True), (0, True), (0, False)]
+
+
+def anonymous_customer_sales(t: Tables, least: int = 20) -> DataFrame:
+    """Orders and revenue of loyalty customers by traits, for partners. Groups
+    of fewer than ``least`` customers are merged into coarser ones, level by
+    level, and what stays too small is not published."""
+    born = F.year(F.min("birthday_date"))
+    traits = t["customer_loyalty"].groupBy("customer_id").agg(
+        F.min("country").alias("country"), F.min("postal_code").alias("postal"), (born - born % 10).alias("decade"))
+    sums = [F.sum(c).alias(c) for c in ("customers", "orders", "revenue")]
+    rest = (customer_lifetime_value(t).join(traits, "customer_id").withColumn("customers", F.lit(1))
+            .groupBy("country", F.substring("postal", 1, 2).alias("postal"), "decade").agg(*sums).checkpoint())
+    published = []
+    for level, (characters, by_decade) in enumerate(SHARED_LEVELS):
+        # Groups are merged as a whole, so customers are read only once.
+        prefix = F.substring("postal", 1, characters) if characters else F.lit(None).cast("string")
+        decade = F.col("decade") if by_decade else F.lit(None).cast("int")
+        rest = rest.withColumns({"postal_prefix": prefix, "birth_decade": decade})
+        keys = ["country", "postal_prefix", "birth_decade"]
+        rest = rest.withColumn("together", F.sum("customers").over(Window.partitionBy(*keys)))
+        published.append(rest.where(F.col("together") >= least).groupBy(*keys).agg(*sums).select(
+            F.lit(level).alias("level"), *keys, "customers", "orders", F.col("revenue").cast("decimal(38,4)").alias("revenue")))
+        rest = rest.where(F.col("together") < least)
+    return reduce(DataFrame.unionByName, published)
+
+
+def _level_sql(level: int, prefix: str, decade: str) -> str:
+    return f"""
+g{level} AS (SELECT country, {prefix} AS postal_prefix, {decade} AS birth_decade, count(*) AS customers,
+             sum(orders) AS orders, sum(revenue) AS revenue FROM c{level} GROUP BY 1, 2, 3 HAVING count(*) >= 20),
+c{level + 1} AS (SELECT * FROM c{level} c WHERE NOT EXISTS (
+    SELECT 1 FROM g{level} g WHERE g.country IS NOT DISTINCT FROM c.country
+    AND g.postal_prefix IS NOT DISTINCT FROM {prefix} AND g.birth_decade IS NOT DISTINCT FROM {decade}))"""
+
+
+ANONYMOUS_CUSTOMER_SALES_SQL = f"""
+WITH v AS ({CUSTOMER_LIFETIME_VALUE_SQL}),
+t AS (SELECT customer_id, min(country) AS country, min(postal_code) AS postal, CAST(year(min(birthday_date)) // 10 * 10 AS INT) AS decade
+      FROM customer_loyalty GROUP BY 1),
+c0 AS (SELECT * FROM v JOIN t USING (customer_id)),
+{_level_sql(0, "left(postal, 2)", "decade")},
+{_level_sql(1, "left(postal, 1)", "decade")},
+{_level_sql(2, "CAST(NULL AS VARCHAR)", "decade")},
+{_level_sql(3, "CAST(NULL AS VARCHAR)", "CAST(NULL AS INT)")}
+SELECT level, country, postal_prefix, birth_decade, customers, CAST(orders AS BIGINT) AS orders, CAST(revenue AS DECIMAL(38,4)) AS revenue
+FROM (SELECT 0 AS level, * FROM g0 UNION ALL SELECT 1, * FROM g1 UNION ALL SELECT 2, * FROM g2 UNION ALL SELECT 3, * FROM g3)
+"""

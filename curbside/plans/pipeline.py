@@ -1,9 +1,9 @@
 """End-to-end jobs: the refresh of the curated order view and the
 quarantine load.
 
-The refresh runs the lake ingest and publishes the view only after every
-ingest step succeeded; an exception anywhere in the ingest stops it before
-the curated folder is touched, so the earlier output stays as it was.
+The refresh runs the lake ingest, builds the view beside the published one
+and switches readers to it at the end. An exception anywhere stops it, and
+the earlier output stays readable as it was.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from curbside.plans import order_view as ov
 from curbside.plans import quality
 from curbside.schemas import LAKE_TABLES
 from curbside.sources.ingest import ingest_lake
-from curbside.sources.sinks import write_parquet
+from curbside.sources.sinks import publish, write_parquet
 from curbside.tables import Tables
 
 
@@ -27,12 +27,11 @@ def raw_tables(spark: SparkSession, raw_root: str) -> Tables:
 def refresh(spark: SparkSession, landing_root: str, raw_root: str, curated: str,
             files: int | None = None, ingest_partitions: int | None = None) -> DataFrame:
     """Ingest the lake tables, rebuild the lake order view from them and
-    replace the curated output; returns the published view read back.
+    publish it as the newest version in ``curated``; returns it read back, as
+    ``read_published`` does for other readers.
     ``ingest_partitions`` widens the ingest of few large gzip files."""
     ingest_lake(spark, landing_root, raw_root, partitions=ingest_partitions)
-    view = ov.order_view_lake(raw_tables(spark, raw_root))
-    write_parquet(view, curated, files=files, overwrite=True)
-    return spark.read.parquet(curated)
+    return publish(ov.order_view_lake(raw_tables(spark, raw_root)), curated, files)
 
 
 def quarantine_load(spark: SparkSession, tables: Tables, quarantine: str, clean_root: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_parquet(df: DataFrame, path: str, files: int | None = 1,
@@ -27,6 +28,28 @@ def write_parquet(df: DataFrame, path: str, files: int | None = 1,
     writer.parquet(path)
 
 
+def publish(df: DataFrame, folder: str, files: int | None = None) -> DataFrame:
+    """Write ``df`` as a new version below ``folder`` and enter it in the
+    folder's log once it is complete; returns what readers now see.
+
+    A write that fails is never entered, so readers keep the version before
+    it, as do those that are reading it while a new one appears. Earlier
+    versions stay until they are removed by hand.
+    """
+    version = f"version-{uuid.uuid4().hex}"
+    write_parquet(df, f"{folder.rstrip('/')}/{version}", files=files)
+    spark = df.sparkSession
+    (spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("published_at"))
+     .write.mode("append").parquet(f"{folder.rstrip('/')}/log"))
+    return read_published(spark, folder)
+
+
+def read_published(spark: SparkSession, folder: str) -> DataFrame:
+    """The version that :func:`publish` entered last in the log of ``folder``."""
+    log = spark.read.parquet(f"{folder.rstrip('/')}/log")
+    return spark.read.parquet(f"{folder.rstrip('/')}/{log.agg(F.max_by('version', 'published_at')).first()[0]}")
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints, or a folder in the
     warehouse, which all machines share too, where it names none.

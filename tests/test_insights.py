@@ -20,7 +20,7 @@ from tests.oracle import assert_same_rows
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("name,module", [("customer_survival", audiences), ("fuzzy_customer_matches", audiences),
-                                         ("item_price_response", responses)])
+                                         ("anonymous_customer_sales", audiences), ("item_price_response", responses)])
 def test_matches_sql(spark, request, which, name, module):
     folder = request.getfixturevalue(which)
     assert_same_rows(getattr(jobs, name)(spark, folder), getattr(module, name.upper() + "_SQL"), folder)
