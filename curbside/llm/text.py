@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 
 # Text bytes handled at once; one longer text is handled on its own.
-CHUNK_BYTES = 1_000_000
+CHUNK_BYTES = 250_000
 # Rows of a batch that are copied at once.
 CHUNK_ROWS = 500
 

@@ -162,7 +162,9 @@ def keep_clean(docs: DataFrame, machine: Machine, threshold: float = THRESHOLD)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(machine.scores(batch.column("text")) < threshold))
+            for start in range(0, batch.num_rows, text.CHUNK_ROWS):
+                rows = batch.slice(start, text.CHUNK_ROWS)
+                yield rows.filter(pa.array(machine.scores(rows.column("text")) < threshold))
 
     return docs.mapInArrow(run, docs.schema)
 
