@@ -36,7 +36,7 @@ SIGNATURE_LONGS = 8
 SIGNATURE_NGRAMS = 1_000
 # The n-grams that are counted, as a multiple of those that tiles need. The
 # rarest of them are taken.
-CHOICE = 2.5
+CHOICE = 1.75
 # Neighbours that a document is compared with in a round. The last search
 # compares all that rounds leave.
 NEIGHBOURS = 3
