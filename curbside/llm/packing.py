@@ -14,7 +14,8 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from heapq import heapify, heappop, heappush
+from itertools import chain, combinations
 
 import numpy as np
 import pandas as pd
@@ -30,8 +31,6 @@ LENGTH = 2048
 SEPARATOR = 0
 # Pieces packed together in one task, on average.
 GROUP_PIECES = 50_000
-# Fuller sequences that an underfull one tries to give its pieces to.
-PARTNERS = 100
 # Text bytes whose distinct words are encoded together, and the number of
 # words whose ids a task remembers.
 CHUNK_BYTES = 2_000_000
@@ -163,58 +162,92 @@ def best_fit(sizes: list[int], length: int) -> list[list[int]]:
     return bins
 
 
-def _gain(room: int, held: list[int], given: list[int], sizes: list[int]) -> tuple[int, list[int], list[int]]:
-    """The change that fills ``room`` of one bin best: which items of
-    ``given`` come, and which of its own ``held`` leave for them."""
-    best = (0, [], [])
-    ordered = sorted(given, key=lambda i: sizes[i])
-    values = [sizes[i] for i in ordered]
-    for out in [None, *held]:
-        limit = room + (sizes[out] if out is not None else 0)
-        leaves = [] if out is None else [out]
-        at = bisect_left(values, limit + 1) - 1
-        if at >= 0:
-            best = max(best, (values[at] - limit + room, [ordered[at]], leaves), key=lambda x: x[0])
-        low, high = 0, len(values) - 1
-        while low < high:
-            both = values[low] + values[high]
-            if both > limit:
-                high -= 1
-            else:
-                best = max(best, (both - limit + room, [ordered[low], ordered[high]], leaves), key=lambda x: x[0])
-                low += 1
-    return best
-
-
-def dissolve(bins: list[list[int]], sizes: list[int], length: int, partners: int = PARTNERS) -> list[list[int]]:
+class Openings:
+    """What underfull bins could take in, found by size.
+
+    A bin can take items of any size up to its room, or give one of its own
+    items away for items that are larger by up to that room. The bins are
+    listed under the largest size of each such opening, so one look over the
+    sizes finds the best partner among all of them.
+    """
+
+    def __init__(self, bins: list[list[int]], sizes: list[int], length: int):
+        self._bins, self._sizes, self._length = bins, sizes, length
+        self._lists = [[] for _ in range(length + 1)]
+        self._version = [0] * len(bins)
+        # The most room of a bin with an opening up to each size.
+        self._room = np.zeros(length + 1, np.int64)
+
+    def _refresh(self, top: int) -> None:
+        listed = self._lists[top]
+        while listed and self._version[listed[0][1]] != listed[0][3]:
+            heappop(listed)
+        self._room[top] = -listed[0][0] if listed else 0
+
+    def remove(self, b: int) -> None:
+        """Take a bin out; call this before its items change."""
+        room = self._length - sum(self._sizes[i] for i in self._bins[b])
+        self._version[b] += 1
+        for top in {room, *(room + self._sizes[i] for i in self._bins[b])}:
+            self._refresh(top)
+
+    def add(self, b: int) -> None:
+        room = self._length - sum(self._sizes[i] for i in self._bins[b])
+        if room:
+            for size, i in {0: -1, **{self._sizes[i]: i for i in self._bins[b]}}.items():
+                heappush(self._lists[room + size], (-room, b, i, self._version[b]))
+                self._room[room + size] = max(self._room[room + size], room)
+
+    def best(self, given: list[int]) -> tuple[int, list[int], int, int] | None:
+        """The exchange of one or two of the ``given`` items that fills some
+        bin most: the gain, these items, the bin, and its item that leaves for
+        them (-1 for none)."""
+        found = None
+        for items in chain(((i,) for i in given), combinations(given, 2)):
+            size = sum(self._sizes[i] for i in items)
+            if size <= self._length:
+                gains = self._room[size:] - np.arange(self._length + 1 - size)
+                at = int(gains.argmax())
+                if gains[at] > (found[0] if found else 0):
+                    found = int(gains[at]), list(items), *self._lists[size + at][0][1:3]
+        return found
+
+
+def dissolve(bins: list[list[int]], sizes: list[int], length: int) -> list[list[int]]:
     """Empty underfull bins into the room of others.
 
-    Each underfull bin in turn, the emptiest first, offers its items to up to
-    ``partners`` fuller ones. A partner takes one in, or exchanges one of its
-    own for one or two that are larger in sum. Every step makes the fuller bin
-    of the two fuller, so the sum of squared fills grows and the search ends.
-    It stops early when no packing could have fewer bins."""
-    fill = [sum(sizes[i] for i in b) for b in bins]
+    Each underfull bin in turn, the emptiest first, gives its items to fuller
+    ones. A partner takes one in, or exchanges one of its own for one or two
+    that are larger in sum. Every step makes the fuller bin of the two fuller,
+    so the sum of squared fills grows and the search ends. It stops early when
+    no packing could have fewer bins."""
+    bins = [list(b) for b in bins if b]
     least, left = -(-sum(sizes) // length), len(bins)
     improved = True
     while improved and left > least:
         improved = False
-        order = sorted((b for b in range(len(bins)) if 0 < fill[b] < length), key=lambda b: fill[b])
-        for place, giver in enumerate(order):
-            for b in order[:place:-1][:partners]:
-                room = length - fill[b]
-                if not room or not bins[giver] or fill[b] < fill[giver]:
-                    continue
-                gain, come, leave = _gain(room, bins[b], bins[giver], sizes)
-                if gain > 0:
-                    bins[b] = [i for i in bins[b] if i not in leave] + come
-                    bins[giver] = [i for i in bins[giver] if i not in come] + leave
-                    fill[b] += gain
-                    fill[giver] -= gain
-                    improved = True
+        fill = [sum(sizes[i] for i in b) for b in bins]
+        openings = Openings(bins, sizes, length)
+        waiting = [(fill[b], b) for b in range(len(bins)) if 0 < fill[b] < length]
+        for _, b in waiting:
+            openings.add(b)
+        heapify(waiting)
+        while waiting and left > least:
+            had, giver = heappop(waiting)
+            if had != fill[giver]:
+                continue
+            openings.remove(giver)
+            while bins[giver] and (step := openings.best(bins[giver])):
+                gain, come, b, leaves = step
+                openings.remove(b)
+                bins[b] = [i for i in bins[b] if i != leaves] + come
+                bins[giver] = [i for i in bins[giver] if i not in come] + [leaves] * (leaves >= 0)
+                fill[b] += gain
+                fill[giver] -= gain
+                openings.add(b)
+                heappush(waiting, (fill[b], b))
+                improved = True
             left -= not bins[giver]
-            if left <= least:
-                break
     return [b for b in bins if b]
 
 

@@ -33,11 +33,12 @@ def test_words_encode_as_whole_texts(path):
 
 
 def test_every_token_has_one_place(spark, path, small_dir):
-    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").withColumnRenamed("lang", "offset")
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text")
     texts = {r.doc_id: r.text for r in docs.collect()}
     odd = {10**6 + i: t for i, t in enumerate(ODD)}
     docs = docs.union(spark.createDataFrame(list(odd.items()), docs.schema))
-    rows = packing.pack(spark, docs, path, length=512, group_pieces=300).toPandas()
+    clashing = docs.selectExpr("*", "'x' AS offset", "'y' AS length", "'z' AS part")
+    rows = packing.pack(spark, clashing, path, length=512, group_pieces=300).toPandas()
     direct = Tokenizer.from_file(path)
     by_doc = dict(list(rows.sort_values("piece").groupby("doc_id")))
     assert set(by_doc) == set(texts | odd)
@@ -64,3 +65,41 @@ def test_exchanges_empty_a_bin():
     assert len(done) == 3
     assert sorted(i for b in done for i in b) == list(range(8))
     assert all(sum(sizes[i] for i in b) <= 10 for b in done)
+
+
+def fewest_bins(sizes, length):
+    """By trying every way to place each item."""
+    best = len(sizes)
+
+    def place(i, fills):
+        nonlocal best
+        if len(fills) >= best:
+            return
+        if i == len(sizes):
+            best = len(fills)
+            return
+        for b in range(len(fills)):
+            if fills[b] + sizes[i] <= length and fills[b] not in fills[:b]:
+                place(i + 1, fills[:b] + [fills[b] + sizes[i]] + fills[b + 1:])
+        place(i + 1, fills + [sizes[i]])
+
+    place(0, [])
+    return best
+
+
+def test_bins_against_the_fewest_possible():
+    rng = random.Random(2)
+    more = 0
+    for _ in range(150):
+        sizes = [rng.randint(1, 20) for _ in range(rng.randint(0, 10))]
+        done = packing.dissolve(packing.best_fit(sizes, 20), sizes, 20)
+        assert sorted(i for b in done for i in b) == list(range(len(sizes)))
+        assert all(0 < sum(sizes[i] for i in b) <= 20 for b in done)
+        more += len(done) - fewest_bins(sizes, 20)
+    assert 0 <= more <= 3
+
+
+def test_partners_are_found_among_any_number_of_bins():
+    # One bin of 400 has room for the last item, and it is not among the fullest.
+    sizes = [95] * 399 + [90] + [8]
+    assert len(packing.dissolve([[i] for i in range(401)], sizes, 100)) == 400
