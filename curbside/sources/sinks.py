@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,3 +77,17 @@ def materialize(df: DataFrame, spark: SparkSession, label: str) -> DataFrame:
     path = new_scratch_path(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def temporary(df: DataFrame, spark: SparkSession, label: str) -> Iterator[DataFrame]:
+    """``df`` written like :func:`materialize` does, for the length of a
+    ``with`` block: its files go at the end. Write what is made from it before
+    that."""
+    path = new_scratch_path(spark, label)
+    try:
+        df.write.parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
