@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from curbside.llm import text
 from curbside.operators.components import connected_components
-from curbside.sources.sinks import materialize
+from curbside.sources.sinks import materialize, temporary
 
 WORDS = 3
 PERCENT = 90
@@ -112,21 +112,23 @@ def tiled(spark: SparkSession, sets: DataFrame, percent: int) -> DataFrame:
     N-grams are taken in one order for all documents: those in the low part of
     the hash range first, then by the number of documents, which is exact."""
     by_ngram = Window.partitionBy("ngram").orderBy("doc_id")
-    shared = materialize(
-        sets.select("doc_id", F.posexplode("counted").alias("at", "ngram"), "low")
-        .select("ngram", "doc_id", (F.col("at") >= F.col("low")).alias("high")).repartition("ngram")
-        .withColumn("shared", F.lag("doc_id").over(by_ngram).isNotNull() | F.lead("doc_id").over(by_ngram).isNotNull())
-        .where("shared").drop("shared"), spark, "shared")
+    repeated = (sets.select("doc_id", F.posexplode("counted").alias("at", "ngram"), "low")
+                .select("ngram", "doc_id", (F.col("at") >= F.col("low")).alias("high")).repartition("ngram")
+                .withColumn("shared", F.lag("doc_id").over(by_ngram).isNotNull() | F.lead("doc_id").over(by_ngram).isNotNull())
+                .where("shared").drop("shared"))
     document = Window.partitionBy("doc_id")
-    ranked = (shared.join(shared.groupBy("ngram").agg(F.count("*").alias("documents")), "ngram")
-              .withColumn("rank", F.row_number().over(document.orderBy("high", "documents", "ngram")))
-              .withColumn("shared_low", F.count(F.when(~F.col("high"), 1)).over(document))
-              .withColumn("shared_all", F.count("*").over(document)))
-    # N-grams that no other document has come before the shared ones.
-    single = (F.when(F.col("high"), F.size("counted") - F.col("shared_all"))
-              .otherwise(F.col("low") - F.col("shared_low")))
-    return (ranked.join(sets.select("doc_id", "band", "n_shingles", "low", "counted"), "doc_id")
-            .where(F.col("rank") + single <= needed(F.col("n_shingles"), percent)).select("ngram", "doc_id", "band"))
+    with temporary(repeated, spark, "shared") as shared:
+        ranked = (shared.join(shared.groupBy("ngram").agg(F.count("*").alias("documents")), "ngram")
+                  .withColumn("rank", F.row_number().over(document.orderBy("high", "documents", "ngram")))
+                  .withColumn("shared_low", F.count(F.when(~F.col("high"), 1)).over(document))
+                  .withColumn("shared_all", F.count("*").over(document)))
+        # N-grams that no other document has come before the shared ones.
+        single = (F.when(F.col("high"), F.col("choice") - F.col("shared_all"))
+                  .otherwise(F.col("low") - F.col("shared_low")))
+        sizes = sets.select("doc_id", "band", "n_shingles", "low", F.size("counted").alias("choice"))
+        return materialize(ranked.join(sizes, "doc_id")
+                           .where(F.col("rank") + single <= needed(F.col("n_shingles"), percent))
+                           .select("ngram", "doc_id", "band"), spark, "tiles")
 
 
 def differing(a: str, b: str) -> Column:
@@ -238,17 +240,21 @@ def similar_groups(spark: SparkSession, docs: DataFrame, n: int = WORDS, percent
     id keep a null ``component_id``. Further columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    sets = materialize(described(docs, n, percent), spark, "sets")
-    stands_for = sets.where("same is not null and doc_id is not null").groupBy("same").agg(F.min("doc_id").alias("first_id"))
-    firsts = materialize(sets.join(stands_for.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-                         .dropDuplicates(["doc_id"]), spark, "firsts")
-    tiles = materialize(tiled(spark, firsts, percent), spark, "tiles")
-    groups = materialize(tiles.select("doc_id", F.col("doc_id").alias("component")).distinct(), spark, "groups")
-    marks = materialize(
-        firsts.join(groups, "doc_id", "left_semi").select("doc_id", "n_shingles", F.explode(F.array(
-            F.struct(F.col("band").alias("tile"), "bits"),
-            F.struct((F.col("band") - 1).alias("tile"), F.col("bits_below").alias("bits")))).alias("mark"))
-        .select("doc_id", "n_shingles", "mark.*"), spark, "marks")
+    with temporary(described(docs, n, percent), spark, "described") as rows:
+        sets = materialize(rows.select("doc_id", "n_shingles", "same"), spark, "sets")
+        stands_for = (sets.where("same is not null and doc_id is not null")
+                      .groupBy("same").agg(F.min("doc_id").alias("first_id")))
+        # An id that comes with several texts stands for one of them here.
+        chosen = materialize(stands_for.groupBy(F.col("first_id").alias("doc_id")).agg(F.min("same").alias("same")), spark, "firsts")
+        both = ["doc_id", "same"]
+        tiles = tiled(spark, rows.join(chosen, both, "left_semi").dropDuplicates(both), percent)
+        groups = materialize(tiles.select("doc_id", F.col("doc_id").alias("component")).distinct(), spark, "groups")
+        marks = materialize(
+            rows.join(chosen.join(groups, "doc_id", "left_semi"), both, "left_semi").dropDuplicates(both)
+            .select("doc_id", "n_shingles", F.explode(F.array(
+                F.struct(F.col("band").alias("tile"), "bits"),
+                F.struct((F.col("band") - 1).alias("tile"), F.col("bits_below").alias("bits")))).alias("mark"))
+            .select("doc_id", "n_shingles", "mark.*"), spark, "marks")
 
     turn, most, found = 0, 0, 1
     while found and 10 * found >= most:
