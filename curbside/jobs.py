@@ -32,6 +32,7 @@ from curbside.plans import pipeline as _pipeline
 from curbside.plans import quality as _quality
 from curbside.plans import responses as _responses
 from curbside.plans import sales as _sales
+from curbside.plans import star as _star
 from curbside.schemas import ALL_TABLES
 from curbside.sources import ingest as _ingest
 from curbside.sources.sinks import new_scratch_path, write_parquet
@@ -156,6 +157,14 @@ def order_line_view(spark: SparkSession, root: str, target: str | None = None) -
     view.withColumn("order_month", F.date_format("order_time", "yyyy-MM")).write \
         .mode("overwrite").partitionBy("order_month").parquet(target)
     return spark.read.parquet(target).select(*_sales.ORDER_LINE_VIEW_COLUMNS)
+
+
+def sales_star_schema(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the star schema of sales into ``target`` (a new folder by
+    default) and return its fact table."""
+    return _star.sales_star_schema(spark, _t(spark, root), target or new_scratch_path(spark, "star"))
+
+
 truck_fleet_summary = _on_folder(_sales.truck_fleet_summary)
 truck_menu_catalog = _on_folder(_sales.truck_menu_catalog)
 franchise_truck_counts = _on_folder(_sales.franchise_truck_counts)
