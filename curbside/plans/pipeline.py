@@ -35,9 +35,9 @@ def refresh(spark: SparkSession, landing_root: str, raw_root: str, curated: str,
 
 
 def quarantine_load(spark: SparkSession, tables: Tables, quarantine: str, clean_root: str) -> DataFrame:
-    """Write every failing field to the ``quarantine`` table and only the
-    passing rows of each checked table below ``clean_root``; returns the
-    quarantine table read back."""
+    """Write every failing field to the ``quarantine`` table and load only the
+    passing rows of each checked table into a typed table below ``clean_root``;
+    returns the quarantine table read back."""
     write_parquet(quality.typed_cast_rejects(tables), quarantine, files=None, overwrite=True)
     for name in quality.CHECKED_TABLES:
         write_parquet(quality.passing_rows(tables[name], name), f"{clean_root.rstrip('/')}/{name}",

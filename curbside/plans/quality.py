@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from curbside.functions import normalize_code, parse_order_time
 from curbside.operators.sales import order_combos
 from curbside.schemas import ALL_TABLES
+from curbside.sources.csv import CORRUPT, strict_typed
 from curbside.tables import Tables
 
 
@@ -151,6 +152,9 @@ def data_quality_profile(t: Tables, tables: list[str] | None = None) -> DataFram
             for f in fields]))
         long = df.select(cells.alias("c")).select("c.column_name", "c.value")
         per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+        # Columns of an empty table have a row too.
+        names = F.explode(F.array(*[F.lit(f.name) for f in fields])).alias("column_name")
+        per_value = per_value.unionAll(df.sparkSession.range(1).select(names, F.lit(None).cast("string"), F.lit(0).cast("bigint")))
         blank = (F.col("value").isNotNull() & F.col("column_name").isin(text_cols)
                  & F.col("value").rlike(r"^\s*$"))
         g = per_value.groupBy("column_name").agg(
@@ -260,18 +264,24 @@ def cast_failures(df: DataFrame, table: str) -> DataFrame:
 
 
 def passing_rows(df: DataFrame, table: str) -> DataFrame:
-    """The rows of ``table`` whose checked fields all pass."""
+    """The rows of ``table`` whose checked fields all pass, in the types of the
+    typed tables. Empty text is NULL there; other fields that don't convert
+    fail the load."""
     ok = F.lit(True)
     for t, col, rule in CAST_CHECKS:
         if t == table:
             text = F.col(col).cast("string")
             ok = ok & (text.isNull() | (text == "") | F.coalesce(_passes(text, rule), F.lit(False)))
-    return df.where(ok)
+    spec = ALL_TABLES[table]
+    text = df.where(ok).select(*[F.nullif(F.col(c).cast("string"), F.lit("")).alias(c) for c in spec.column_names],
+                               F.lit(None).cast("string").alias(CORRUPT))
+    return strict_typed(text, spec)
 
 
-CHECKED_TABLES = ["order_header", "order_detail", "menu", "country"]
+CHECKED_TABLES = ["order_header", "order_detail", "customer_loyalty", "menu", "country"]
 
 
 def typed_cast_rejects(t: Tables) -> DataFrame:
     """Every field occurrence that would fail the strict typed load."""
-    return reduce(DataFrame.unionAll, [cast_failures(t[n], n) for n in CHECKED_TABLES])
+    checked = {table for table, _, _ in CAST_CHECKS}
+    return reduce(DataFrame.unionAll, [cast_failures(t[n], n) for n in CHECKED_TABLES if n in checked])
