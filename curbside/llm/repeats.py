@@ -33,16 +33,25 @@ def word_reader(data: np.ndarray, offsets: np.ndarray) -> tuple[text.Sequence, n
     return text.Sequence(hashes), rows
 
 
-def anchored(docs: DataFrame, read: Reader, gram: int, width: int) -> DataFrame:
+def anchored(docs: DataFrame, read: Reader, gram: int, width: int, within: DataFrame | None = None) -> DataFrame:
     """One row per run: ``anchor``, ``body`` (equal for equal runs),
-    ``doc_id``, ``first`` and ``last`` window start in the document."""
+    ``doc_id``, ``first`` and ``last`` window start in the document. Only
+    windows that start in the ranges ``within`` take part, if given."""
+    docs, limited = docs.select("doc_id", "text"), within is not None
+    if limited:
+        docs = docs.join(per_document(within), "doc_id")
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id")
+            ids, among = batch.column("doc_id"), None
+            if limited:
+                at, (begin, end) = range_columns(batch.column("ranges"))
             for row, data, offsets in text.chunks(batch.column("text")):
                 values, offsets = read(data, offsets)
-                anchor, body, first, last = text.anchored_runs(values, offsets, gram, width)
+                if limited:
+                    own = at[row:row + len(offsets)]
+                    among = covered(offsets, own, begin[own[0]:own[-1]], end[own[0]:own[-1]], 1)
+                anchor, body, first, last = text.anchored_runs(values, offsets, gram, width, among)
                 doc = np.searchsorted(offsets, first, "right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [text.signed(anchor), text.signed(body), ids.take(pa.array(doc + row)),
@@ -50,7 +59,7 @@ def anchored(docs: DataFrame, read: Reader, gram: int, width: int) -> DataFrame:
                      pa.array((last - offsets[doc]).astype(np.int32))],
                     names=["anchor", "body", "doc_id", "first", "last"])
 
-    return docs.select("doc_id", "text").mapInArrow(
+    return docs.mapInArrow(
         runs, "anchor long, body long, doc_id long, first int, last int")
 
 

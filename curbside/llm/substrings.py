@@ -1,19 +1,22 @@
 """Removal of word passages that already occurred earlier in the corpus.
 
-The search doubles its length. Windows of half the wanted width are looked at
-first, and only those that occur more than once are extended to the full
-width. Of each full-width window, the occurrence with the smallest document
-id and position stays; every word that a later occurrence covers goes.
+The search doubles its length level by level. It starts with short sequences
+of words. A window stays a candidate only while the sequence that stands for
+it occurs more than once; then one of twice the length does, up to the whole
+window. The search ends when no candidates are left. Of each repeated window,
+the occurrence with the smallest document id and position stays; every word
+that a later occurrence covers goes.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,18 +28,24 @@ WIDTH = 20
 
 def later_windows(spark: SparkSession, docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """Ranges ``first``..``last`` of window starts per ``doc_id`` whose window
-    of ``width`` words also starts earlier."""
+    of ``width`` words also starts earlier.
+
+    Consecutive windows that share a sequence form a run. A run that equals an
+    earlier one as a whole is settled at its level. Those that share their
+    sequence but differ go on to the next, where a run is shorter; at full
+    length it is one window.
+    """
     docs = docs.where("doc_id is not null")
-    survivors = materialize(
-        repeats.shared_runs(repeats.anchored(docs, repeats.word_reader, max(width // 2, 1), width))
-        .where("earlier or mixed").select("doc_id", "first", "last", "earlier"), spark, "half-width")
-    doubled = repeats.without_repeated_rows(
-        repeats.windows_of(docs, survivors.where("not earlier"), repeats.word_reader, width),
-        ["window"], ["doc_id", "start"])
-    order = Window.partitionBy("window").orderBy("doc_id", "start")
-    late = (doubled.withColumn("earlier", F.lag("start").over(order).isNotNull()).where("earlier")
-            .select("doc_id", F.col("start").alias("first"), F.col("start").alias("last")))
-    return survivors.where("earlier").select("doc_id", "first", "last").unionByName(late)
+    length, candidates, settled = max(width // 4, 1), None, []
+    while True:
+        shared = repeats.shared_runs(repeats.anchored(docs, repeats.word_reader, length, width, candidates))
+        level = materialize(shared.where("earlier or mixed").select("doc_id", "first", "last", "earlier"), spark,
+                            f"repeated-{length}-words")
+        settled.append(level.where("earlier").select("doc_id", "first", "last"))
+        candidates = level.where("not earlier")
+        if length == width or candidates.isEmpty():
+            return reduce(DataFrame.unionByName, settled)
+        length = min(2 * length, width)
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, width: int = WIDTH, with_text: bool = True,

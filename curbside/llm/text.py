@@ -133,18 +133,19 @@ def window_starts(offsets: np.ndarray, width: int) -> np.ndarray:
     return np.cumsum(change[:-1]) == 0
 
 
-def anchored_runs(values: Sequence, offsets: np.ndarray, gram: int,
-                  width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def anchored_runs(values: Sequence, offsets: np.ndarray, gram: int, width: int,
+                  among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Share all windows of ``width`` values out to anchors.
 
     A window's anchor is its ``gram`` of the smallest hash, the leftmost of
     equals, so equal windows have equal anchors at equal places wherever they
     stand. Consecutive windows with one anchor form a run. Returns per run:
     the anchor's hash, a hash of all that the run's windows cover (with the
-    anchor's place in it), the first and the last window start.
+    anchor's place in it), the first and the last window start. ``among`` says
+    of each position whether a window that starts there takes part.
     """
     valid = window_starts(offsets, width) if values.size >= width else np.zeros(0, bool)
-    starts = np.flatnonzero(valid)
+    starts = np.flatnonzero(valid if among is None or not len(valid) else valid & among)
     if not len(starts):
         empty = np.zeros(0, np.int64)
         return empty.view(np.uint64), empty.view(np.uint64), empty, empty
