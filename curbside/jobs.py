@@ -154,7 +154,9 @@ def order_line_view(spark: SparkSession, root: str, target: str | None = None) -
     (a new folder by default) and return it read back."""
     target = target or new_scratch_path(spark, "order_line_view")
     view = _sales.order_line_view(_t(spark, root))
-    view.withColumn("order_month", F.date_format("order_time", "yyyy-MM")).write \
+    # In ranges of months, so that a task writes files for few of them.
+    view.withColumn("order_month", F.date_format("order_time", "yyyy-MM")) \
+        .repartitionByRange("order_month", "order_id").write \
         .mode("overwrite").partitionBy("order_month").parquet(target)
     return spark.read.parquet(target).select(*_sales.ORDER_LINE_VIEW_COLUMNS)
 

@@ -15,16 +15,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curbside.functions import normalize_code, parse_order_time
+from curbside.operators.orders import lines_by_order
 from curbside.operators.sales import order_combos
 from curbside.schemas import ALL_TABLES
 from curbside.sources.csv import CORRUPT, strict_typed
 from curbside.tables import Tables
 
 
+def single_lines(detail: DataFrame) -> DataFrame:
+    """Each order line once. Copies share their ids, so only these are compared,
+    and what follows per order needs no further exchange."""
+    return lines_by_order(detail).dropDuplicates(["order_id", "order_detail_id"])
+
+
 def order_total_reconciliation(t: Tables) -> DataFrame:
     """Header amounts that differ from the sum of their line prices."""
-    lines = (t["order_detail"].where(F.col("menu_item_id").isNotNull() & F.col("price").isNotNull())
-             .distinct().groupBy("order_id").agg(F.sum("price").alias("line_total")))
+    lines = (single_lines(t["order_detail"]).where(F.col("menu_item_id").isNotNull() & F.col("price").isNotNull())
+             .groupBy("order_id").agg(F.sum("price").alias("line_total")))
     pairs = order_combos(t["order_header"], "order_amount")
     j = pairs.join(lines, "order_id", "left").withColumn(
         "line_total", F.coalesce("line_total", F.lit(0).cast("decimal(38,4)")).cast("decimal(38,4)"))
@@ -64,12 +71,14 @@ def unknown_dimension_keys(t: Tables) -> DataFrame:
     for fact, col, dim, key in REFERENCES:
         keys = t[dim].select(F.col(key).alias("_v")).where(F.col("_v").isNotNull()) \
             .distinct().withColumn("_known", F.lit(True))
-        f = t[fact].select(F.col(col).alias("_v")).join(keys, "_v", "left")
+        # Rows are counted per value first: most orders have no customer, and
+        # all of them make one row of the join.
+        f = t[fact].groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_n")).join(keys, "_v", "left")
         unknown = F.col("_v").isNotNull() & F.col("_known").isNull()
         parts.append(f.agg(
-            F.sum(F.col("_v").isNull().cast("bigint")).alias("null_rows"),
-            F.sum(unknown.cast("bigint")).alias("unknown_rows"),
-            F.count_distinct(F.when(unknown, F.col("_v"))).alias("unknown_keys"),
+            F.sum(F.when(F.col("_v").isNull(), F.col("_n"))).alias("null_rows"),
+            F.sum(F.when(unknown, F.col("_n"))).alias("unknown_rows"),
+            F.count(F.when(unknown, F.lit(1))).alias("unknown_keys"),
         ).select(F.lit(f"{fact}.{col}").alias("reference"),
                  *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                    for c in ("null_rows", "unknown_rows", "unknown_keys")]))
@@ -208,7 +217,7 @@ def discount_usage(t: Tables) -> DataFrame:
         .cast("bigint").alias("discounted_orders"),
         F.sum(_decimal_or_null("order_discount_amount")).cast("decimal(38,4)").alias("order_discount"))
     order_months = h.select("order_id", "month").distinct()
-    lines = t["order_detail"].distinct().join(order_months, "order_id")
+    lines = single_lines(t["order_detail"]).join(order_months, "order_id")
     line = lines.groupBy("month").agg(
         F.count(F.when(F.col("discount_id").isNotNull(), F.lit(1))).cast("bigint").alias("discounted_lines"),
         F.sum(_decimal_or_null("order_item_discount_amount")).cast("decimal(38,4)").alias("line_discount"))
