@@ -77,30 +77,38 @@ FROM r
 """
 
 
-def near_texts(texts: DataFrame) -> DataFrame:
-    """``a``, ``b`` and ``errors`` for every two different ``text`` rows of
-    three or more characters that at most two insertions, deletions or
-    replacements turn into each other.
+def shortened(texts: DataFrame) -> DataFrame:
+    """``key``, the hash of a text without none, one or two of its characters,
+    for every choice of them, and the ``id`` of the text."""
+
+    def without(text: str, at: str) -> Column:
+        """``text`` without the character in that place; 0 leaves it whole."""
+        return F.concat(F.substring(text, F.lit(1), F.col(at) - 1), F.substring(text, F.col(at) + 1, F.length(text)))
 
-    Two errors leave one of a text's three thirds whole. Texts meet where one
-    has a third of the other, no further from its place than the errors
-    allow, and only those are compared."""
-    length = F.length("text")
+    last = texts.select("id", "text", F.explode(F.sequence(F.lit(0), F.length("text"))).alias("last")).select(
+        "id", "last", without("text", "last").alias("rest"))
+    return (last.select("id", "rest", F.explode(F.sequence(F.lit(0), F.greatest(F.col("last") - 1, F.lit(0)))).alias("first"))
+            .select("id", F.xxhash64(without("rest", "first")).alias("key")))
 
-    def third(n: Column, k: int) -> Column:
-        return F.floor((n + k) / 3).cast("int")
 
-    def piece(n: Column, k: int, shift: int) -> Column:
-        """The ``k``-th third of a text of length ``n``, moved by ``shift``."""
-        start = sum((third(n, i) for i in range(k)), F.lit(1 + shift))
-        return F.struct(n.alias("size"), F.lit(k).alias("k"), F.substring("text", start, third(n, k)).alias("piece"))
+def near_texts(texts: DataFrame) -> DataFrame:
+    """``a``, ``b`` and ``errors`` for every two different ``text`` rows that at
+    most two insertions, deletions or replacements turn into each other.
+
+    Such texts are equal once up to two characters are taken out of each, so
+    only texts that meet in this way are compared. Parts of a text, such as a
+    common first name, bring none together.
 
-    held = texts.select(F.col("text").alias("a"), F.explode(F.array(*[piece(length, k, 0) for k in range(3)])).alias("at"))
-    shifts = [(more, k, shift) for more in range(3) for k in range(3)
-              for shift in range(max(-k, more + k - 2), min(k, more + 2 - k) + 1)]
-    asked = texts.select(F.col("text").alias("b"), F.explode(F.array(*[piece(length - more, *at) for more, *at in shifts])).alias("at"))
-    pairs = held.join(asked, "at").where((F.length("a") < F.length("b")) | (F.col("a") < F.col("b"))).select("a", "b").distinct()
-    return pairs.withColumn("errors", F.levenshtein("a", "b", 2)).where("errors between 0 and 2")
+    Tables are joined by sorting: the shortened texts are some hundred times
+    the size that Spark expects of them, too much to send to every task."""
+    spread = texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    known = spread.select("text", F.monotonically_increasing_id().alias("id")).checkpoint()
+    keys = shortened(known)
+    a, b = (keys.select("key", F.col("id").alias(f"id_{x}")) for x in "ab")
+    pairs = a.hint("merge").join(b.hint("merge"), "key").where("id_a < id_b").select("id_a", "id_b").distinct()
+    for x in "ab":
+        pairs = pairs.join(known.select(F.col("id").alias(f"id_{x}"), F.col("text").alias(x)).hint("merge"), f"id_{x}")
+    return pairs.select("a", "b", F.levenshtein("a", "b", 2).alias("errors")).where("errors between 0 and 2")
 
 
 def fuzzy_customer_matches(t: Tables) -> DataFrame:
@@ -114,7 +122,7 @@ def fuzzy_customer_matches(t: Tables) -> DataFrame:
     near = near_texts(texts).unionByName(texts.select(F.col("text").alias("a"), F.col("text").alias("b"), F.lit(0).alias("errors")))
     a, b = (people.select(F.col("customer_id").alias(f"customer_{x}"), F.col("text").alias(x)) for x in "ab")
     ids = F.col("customer_a"), F.col("customer_b")
-    return (near.join(a, "a").join(b, "b").where(ids[0] != ids[1])
+    return (near.join(a.hint("merge"), "a").join(b.hint("merge"), "b").where(ids[0] != ids[1])
             .groupBy(F.least(*ids).alias("customer_a"), F.greatest(*ids).alias("customer_b")).agg(F.min("errors").alias("errors")))
 
 

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from curbside import jobs
 from curbside.plans import audiences, responses
@@ -91,6 +92,12 @@ def test_near_texts_finds_errors_everywhere(spark):
                    if abs(len(a) - len(b)) <= 2 and (n := errors(a, b)) <= 2}
 
 
+def test_near_texts_are_never_sent_whole_to_every_task(spark):
+    texts = spark.range(300).select(F.format_string("maria garcia %08d", "id").alias("text")).checkpoint()
+    found = audiences.near_texts(texts)
+    assert found.count() > 0 and "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_cuts_are_the_cheapest():
     rng = np.random.default_rng(5)
     assert responses.cheapest_cuts(np.array([7.0])) == responses.cheapest_cuts(np.full(9, 0.1)) == [0]
