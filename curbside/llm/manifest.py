@@ -93,6 +93,14 @@ class Shape:
             yield parents[node], slot
 
 
+def folded(way: Sequence[tuple[Parent, int]], digest: str) -> str:
+    """The root that a leaf with this digest leads to, hashed with its siblings
+    on every level of its way up."""
+    for parent, slot in way:
+        digest = parent.with_child(slot, digest)
+    return digest
+
+
 def numbered(spark: SparkSession, nodes: DataFrame, order: Sequence[str]) -> DataFrame:
     """``nodes`` with their place ``pos`` in their ``tree`` by ``order``, from 0,
     and the ``size`` of the tree. A large tree is numbered in slices."""
@@ -162,8 +170,9 @@ def verify(spark: SparkSession, rows: DataFrame, group: str = "source", key: str
     when the tree was built, see :func:`leaf_digest`) and ``present`` (its
     digest now; null: unchanged). Leaves are ordered by ``key`` within a group,
     and groups by name, null first. Returns for each row its ``key`` and
-    ``leaf``, the ``subroot`` of its group, the ``root``, ``folded_root`` (the
-    root with ``present`` in place of its leaf), ``verified`` (both are equal)
+    ``leaf``, the ``subroot`` of its group, the ``root``, ``folded_root`` (hashed
+    anew from ``present``, or else the leaf, and all siblings on the way up),
+    ``verified`` (it equals the root)
     and ``proof_sha256``, the digest of all siblings on the way up. With
     ``with_proof``, ``proof`` lists the siblings of each level.
 
@@ -194,13 +203,10 @@ def verify(spark: SparkSession, rows: DataFrame, group: str = "source", key: str
         for i, (leaf, present) in enumerate(zip(block["digest"].to_pylist(), block["present"].to_pylist())):
             near = list(shape.way_up(levels, i))
             way, siblings = near + higher, [parent.siblings(slot) for parent, slot in near] + beyond
-            root = folded = way[-1][0].digest if way else leaf
-            if present not in (None, leaf):
-                folded = present
-                for parent, slot in way:
-                    folded = parent.with_child(slot, folded)
+            root = way[-1][0].digest if way else leaf
             for column, value in zip(out.values(), (way[inside - 1][0].digest if inside else leaf, root,
-                                                    hashlib.sha256("".join(siblings).encode()).hexdigest(), folded, siblings)):
+                                                    hashlib.sha256("".join(siblings).encode()).hexdigest(),
+                                                    folded(way, leaf if present is None else present), siblings)):
                 column.append(value)
         if not with_proof:
             del out["proof"]

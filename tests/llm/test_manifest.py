@@ -83,3 +83,12 @@ def test_repeated_single_and_no_rows(spark):
     assert single.leaf == single.subroot == single.root == single.folded_root and single.verified
     assert single.proof_sha256 == digest()
     assert checked(spark, docs.limit(0), manifest.Shape()).count() == 0
+
+
+def test_unchanged_leaves_are_hashed_up_to_the_root():
+    shape, leaves = manifest.Shape(3, 2), [digest(str(i)) for i in range(9)]
+    levels = shape.grow(leaves, 9)
+    assert all(manifest.folded(list(shape.way_up(levels, i)), leaf) == levels[-1][0].digest for i, leaf in enumerate(leaves))
+    # A root that doesn't belong to the leaves is noticed from any of them.
+    levels[-1][0].digest = digest("another tree")
+    assert not any(manifest.folded(list(shape.way_up(levels, i)), leaf) == levels[-1][0].digest for i, leaf in enumerate(leaves))
