@@ -2,7 +2,7 @@
 
 A segmentation's score is the sum of its pieces' scores. Pieces never cross
 the beginning of a word, so a text's best segmentations follow from those of
-its words, and each distinct word of a chunk is segmented once. A forward
+its words, and a task segments a word once and remembers it. A forward
 Viterbi pass gives the best score of every prefix. Those scores are exact
 estimates of what remains for a search that starts at the end of the word and
 works backwards, so an A* search finds further segmentations in order of
@@ -36,10 +36,25 @@ NEVER = -1e8
 CHUNK_BYTES = 8_000_000
 # Longer words are segmented one by one.
 TOGETHER = 48
+# Bytes of the words whose segmentations a task remembers.
+REMEMBERED = 2_000_000
+
+# Powers of the base of the words' hashes.
+POWERS = np.cumprod(np.array([1] + [0x9E3779B97F4A7C15] * TOGETHER, np.uint64))
 
 Segmentation = tuple[float, list[int]]
 
 
+def spelled(word: bytes) -> str:
+    """A word of a text as the model's pieces spell it."""
+    return word.decode().replace(" ", SPACE)
+
+
+def letters_of(words: list[str], size: int) -> np.ndarray:
+    """The letters of words of one length; each word is a column."""
+    return np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(-1, size).T.astype(np.uint64, order="C")
+
+
 class Pieces:
     """The pieces of a model and the segmentations they allow."""
 
@@ -59,8 +74,16 @@ class Pieces:
         self.longest = max(map(len, self.score))
         self.missing = min(s for s, _ in self.score.values()) - BYTES_PENALTY
         self.further = lru_cache(100_000)(self.best)
-        names = [np.array([ord(c) for c in p], np.uint64) for p in self.score]
-        hashes = np.array([self._hash(n[None])[0, -1] for n in names], np.uint64)
+        self.remembered: dict[bytes, tuple[bytes, float, float]] = {}
+        self.held = 0
+        self._spelled = np.frombuffer(b"".join(self.text), np.uint8)
+        self._length = np.fromiter(map(len, self.text), np.int64, len(self.text))
+        self._start = np.cumsum(self._length) - self._length
+        names = list(self.score)
+        size, hashes = np.array(list(map(len, names))), np.empty(len(names), np.uint64)
+        for n in np.unique(size):
+            rows = np.flatnonzero(size == n)
+            hashes[rows] = self._hash(letters_of([names[r] for r in rows.tolist()], n))[n]
         order = np.argsort(hashes)
         self._hashes = hashes[order]
         self._scores = np.array([s for s, _ in self.score.values()])[order]
@@ -70,12 +93,12 @@ class Pieces:
 
     @staticmethod
     def _hash(letters: np.ndarray) -> np.ndarray:
-        """Hashes of the first one, two, ... letters of each row."""
-        out = np.empty(letters.shape, np.uint64)
-        h = np.zeros(len(letters), np.uint64)
-        for i in range(letters.shape[1]):
-            h = text.mix((h + letters[:, i] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
-            out[:, i] = h
+        """Hashes of the first none, one, two, ... letters of some words, which
+        are the columns. From ``start`` to ``end`` a word's hash is
+        ``h[end] - h[start] * POWERS[end - start]``."""
+        out = np.zeros((len(letters) + 1, letters.shape[1]), np.uint64)
+        for i, mixed in enumerate(text.mix(letters + np.uint64(1))):
+            out[i + 1] = out[i] * POWERS[1] + mixed
         return out
 
     def written(self, letter: str) -> list[int]:
@@ -115,15 +138,15 @@ class Pieces:
         """Forward Viterbi pass over words of one length, all at once: the best
         and second-best score of each, the length of the last piece of every
         prefix's best segmentation, and that piece (-1: bytes)."""
-        n, size = letters.shape
+        size, n = letters.shape
         first, second = np.full((size + 1, n), -np.inf), np.full((size + 1, n), -np.inf)
         first[0] = 0
         last, piece = np.zeros((size + 1, n), np.int64), np.full((size + 1, n), -1)
+        hashes = self._hash(letters)
         for start in range(size):
-            reach = min(self.longest, size - start)
-            hashes = self._hash(letters[:, start:start + reach])
-            for length in range(1, reach + 1):
-                h, end = hashes[:, length - 1], start + length
+            for length in range(1, min(self.longest, size - start) + 1):
+                end = start + length
+                h = hashes[end] - hashes[start] * POWERS[length]
                 rows = np.flatnonzero(self._likely[h >> np.uint64(44)])
                 at = np.minimum(np.searchsorted(self._hashes, h[rows]), len(self._hashes) - 1)
                 right = self._hashes[at] == h[rows]
@@ -142,10 +165,10 @@ class Pieces:
                 last[end, rows[better]], piece[end, rows[better]] = length, ids[better]
         return first[size], second[size], last, piece
 
-    def segment(self, words: list[str]) -> tuple[list[list[int]], np.ndarray, np.ndarray]:
-        """The best segmentation of each word, its score, and how much worse
-        the second-best scores."""
-        ids: list[list[int]] = [[]] * len(words)
+    def segment(self, words: list[str]) -> tuple[list[bytes], list[float], list[float]]:
+        """The best segmentation of each word (32-bit ids), its score, and how
+        much worse the second-best scores."""
+        ids = [b""] * len(words)
         score, gap = np.zeros(len(words)), np.full(len(words), np.inf)
         size = np.fromiter(map(len, words), np.int64, len(words))
         order = np.argsort(size, kind="stable")
@@ -154,21 +177,36 @@ class Pieces:
             if n > TOGETHER:
                 for r in rows:
                     found = self.best(words[r], 2)
-                    score[r], ids[r] = found[0]
+                    score[r], ids[r] = found[0][0], np.array(found[0][1], np.int32).tobytes()
                     gap[r] = found[0][0] - found[1][0] if len(found) > 1 else np.inf
                 continue
-            letters = np.frombuffer("".join(words[r] for r in rows).encode("utf-32-le"), np.uint32).reshape(-1, n)
-            score[rows], second, last, piece = self.best_of_equal_length(letters.astype(np.uint64))
+            score[rows], second, last, piece = self.best_of_equal_length(letters_of([words[r] for r in rows.tolist()], n))
             gap[rows] = score[rows] - second
             at, parts, every = np.full(len(rows), n), [], np.arange(len(rows))
             while at.any():
                 parts.append(np.where(at > 0, piece[at, every], -2))
                 at = at - last[at, every]
-            for r, found in zip(rows, np.stack(parts[::-1], 1).tolist()):
-                ids[r] = [i for i in found if i != -2]
-                if -1 in found:
-                    ids[r] = self.best(words[r], 1)[0][1]
-        return ids, score, gap
+            found = np.stack(parts[::-1], 1).astype(np.int32)
+            taken = found != -2
+            flat, ends = found[taken].tobytes(), (4 * np.cumsum(taken.sum(1))).tolist()
+            for r, begin, end in zip(rows.tolist(), [0, *ends], ends):
+                ids[r] = flat[begin:end]
+            for r in rows[(found == -1).any(1)].tolist():
+                ids[r] = np.array(self.best(words[r], 1)[0][1], np.int32).tobytes()
+        return ids, score.tolist(), gap.tolist()
+
+    def recall(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """What :meth:`segment` finds for some distinct words, of which only
+        those not remembered are segmented: all ids in a row, and the number of
+        ids, the score and the gap of each word."""
+        if self.held > REMEMBERED:
+            self.remembered, self.held = {}, 0
+        new = [w for w in words if w not in self.remembered]
+        self.remembered.update(zip(new, zip(*self.segment(list(map(spelled, new))))))
+        self.held += sum(map(len, new))
+        ids, score, gap = zip(*map(self.remembered.__getitem__, words)) if words else ((), (), ())
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        return np.frombuffer(b"".join(ids), np.int32), size, np.array(score, float), np.array(gap, float)
 
     def encode(self, column: pa.Array, n: int = BEST) -> Iterator[list[tuple[float, np.ndarray]]]:
         """The ``n`` best segmentations of each text, or all if there are
@@ -186,10 +224,8 @@ class Pieces:
             by_text = np.searchsorted(first, offsets)
             _, sample, code = np.unique(text.byte_sequence(data).stretches(first, end), return_index=True, return_inverse=True)
             raw = data.tobytes()
-            words = [raw[a:b].decode().replace(" ", SPACE) for a, b in zip(first[sample].tolist(), end[sample].tolist())]
-            ids, score, gap = self.segment(words)
-            size = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter((i for x in ids for i in x), np.int32, int(size.sum()))
+            words = [raw[a:b] for a, b in zip(first[sample].tolist(), end[sample].tolist())]
+            flat, size, score, gap = self.recall(words)
             begin = np.cumsum(size) - size
             for a, b in zip(by_text[:-1], by_text[1:]):
                 mine = code[a:b]
@@ -198,7 +234,7 @@ class Pieces:
                 best = flat[np.repeat(begin[mine] - starts, length) + np.arange(int(length.sum()))]
                 yield self._ranked(float(score[mine].sum()), best, mine, starts, words, gap, n)
 
-    def _ranked(self, total: float, best: np.ndarray, mine: np.ndarray, starts: np.ndarray, words: list[str],
+    def _ranked(self, total: float, best: np.ndarray, mine: np.ndarray, starts: np.ndarray, words: list[bytes],
                 gap: np.ndarray, n: int) -> list[tuple[float, np.ndarray]]:
         """Combine words' segmentations. Only the ``n - 1`` words that lose
         least by a change can differ from their best in the ``n`` best."""
@@ -206,7 +242,7 @@ class Pieces:
         close = np.arange(len(mine)) if len(mine) < n else np.argpartition(loss, n - 1)[:n - 1]
         close = np.sort(close[np.isfinite(loss[close])])
         ranked: list[tuple[float, tuple[int, ...]]] = [(0.0, ())]
-        options = [self.further(words[mine[i]], n) for i in close]
+        options = [self.further(spelled(words[mine[i]]), n) for i in close]
         for choices in options:
             ranked = heapq.nsmallest(n, ((lost + choices[0][0] - s, (*picked, k))
                                          for lost, picked in ranked for k, (s, _) in enumerate(choices)))
@@ -222,7 +258,10 @@ class Pieces:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that a segmentation spells."""
-        return b"".join(map(self.text.__getitem__, ids.tolist()))[1:].decode()
+        length = self._length[ids]
+        ends = np.cumsum(length)
+        at = np.repeat(self._start[ids] - ends + length, length)
+        return self._spelled[at + np.arange(len(at))].tobytes()[1:].decode()
 
 
 def encode_documents(docs: DataFrame, model_path: str, n: int = BEST, with_ids: bool = True) -> DataFrame:

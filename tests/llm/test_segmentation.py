@@ -54,3 +54,16 @@ def test_documents(spark, path, small_dir):
     best = found[found["doc_id"] >= 0].sort_values("rank").groupby("doc_id")["score"]
     assert best.apply(lambda s: s.is_monotonic_decreasing).all() and (best.size() == 3).mean() > 0.9
     assert segmentation.encode_documents(docs.limit(0), path).count() == 0
+
+
+def test_words_of_earlier_texts_are_remembered(path, monkeypatch):
+    pieces, asked = segmentation.Pieces(path), []
+    segment = pieces.segment
+    monkeypatch.setattr(pieces, "segment", lambda words: asked.extend(words) or segment(words))
+    first, again = (list(pieces.encode(pa.array([t]))) for t in ("one two é𝄞", "two one é𝄞"))
+    assert sorted(asked) == ["▁one", "▁two", "▁é𝄞"]
+    assert [s for s, _ in first[0]] == pytest.approx([s for s, _ in again[0]])
+    # With no room left, the words are forgotten and segmented anew.
+    monkeypatch.setattr(segmentation, "REMEMBERED", 0)
+    assert all(a == b and (i == j).all() for (a, i), (b, j) in zip(again[0], next(pieces.encode(pa.array(["two one é𝄞"])))))
+    assert len(asked) == 6
