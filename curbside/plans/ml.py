@@ -102,6 +102,10 @@ def daily_demand_forecast(t: Tables, days: int = FORECAST_DAYS, weeks: int = HIS
 TOP_ITEMS = 5
 # Items with similar buyers that each item speaks for, itself included.
 NEIGHBOURS = 20
+# Rows of similar items up to this count are broadcast (the items are counted first).
+BROADCAST_SIMILAR = 1_000_000
+# Purchases (customer and item) that one task scores at once.
+TASK_PURCHASES = 200_000
 
 
 def purchase_counts(t: Tables) -> DataFrame:
@@ -142,7 +146,14 @@ def item_recommendations(t: Tables, top: int = TOP_ITEMS, neighbours: int = NEIG
     those items, not on the whole menu.
     """
     purchases = purchase_counts(t).checkpoint()
-    scores = purchases.join(similar_items(purchases, neighbours), "menu_item_id").groupBy("customer_id", "similar_id").agg(
+    similar = similar_items(purchases, neighbours)
+    if purchases.select("menu_item_id").distinct().count() * neighbours <= BROADCAST_SIMILAR:
+        similar = F.broadcast(similar)
+    # Each purchase becomes a score for every neighbour of its item, so tasks
+    # are sized by purchases; their bytes would say too little.
+    tasks = max(t.spark.sparkContext.defaultParallelism, purchases.count() // TASK_PURCHASES)
+    dealt = purchases.repartition(tasks, "customer_id")
+    scores = dealt.join(similar, "menu_item_id").groupBy("customer_id", "similar_id").agg(
         F.round(F.sum(F.log1p("purchases") * F.col("similarity")), 9).alias("score"))
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "similar_id")
     return scores.withColumn("item_rank", F.row_number().over(best)).where(F.col("item_rank") <= top).select(
