@@ -9,6 +9,7 @@ import re
 
 import pytest
 
+from curbside.operators import orders
 from curbside.operators.orders import order_metrics, sales_lines
 from curbside.operators.sales import order_totals
 from curbside.plans import customers, ml, order_view, sales
@@ -100,3 +101,16 @@ SCALAR_USERS = [customers.churn_risk_customers, customers.customer_rfm_scores,
 def test_global_figures_attach_without_a_cross_join(spark, small_dir, capsys, no_broadcast, report):
     plan = _plan(report(Tables.from_folder(spark, small_dir)), capsys)
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_large_line_tables_are_dealt_by_rows_only(spark, small_dir, capsys, no_broadcast, monkeypatch):
+    monkeypatch.setattr(orders, "TASK_LINES", 100)
+    t = Tables.from_folder(spark, small_dir)
+    plan = _plan(order_totals(sales_lines(t["order_header"], t["order_detail"])), capsys)
+    of_lines = [e for e in _exchanges(plan) if "order_detail_id" in e]
+    assert len(of_lines) == 1 and "REPARTITION_BY_NUM" in of_lines[0], plan
+
+
+def test_recommendations_are_dealt_by_purchases(spark, small_dir, capsys):
+    plan = _plan(ml.item_recommendations(Tables.from_folder(spark, small_dir)), capsys)
+    assert re.search(r"hashpartitioning\(customer_id#\d+L?, \d+\), REPARTITION_BY_NUM", plan), plan
