@@ -158,15 +158,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) ->
 
 def keep_clean(docs: DataFrame, machine: Machine, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, with all columns.
-    The rows are filtered where they are read."""
+    Only the texts go to Python, and only the verdicts come back."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, text.CHUNK_ROWS):
-                rows = batch.slice(start, text.CHUNK_ROWS)
-                yield rows.filter(pa.array(machine.scores(rows.column("text")) < threshold))
+    @F.arrow_udf("boolean")
+    def clean(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:
+            yield pa.array(machine.scores(batch) < threshold)
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.where(clean("text"))
 
 
 def score(docs: DataFrame, machine: Machine) -> DataFrame:
