@@ -37,13 +37,21 @@ def incremental_ingest(spark: SparkSession, landing: dict[str, str], raw_root: s
                        checkpoint_root: str, trigger: dict | None = None,
                        max_files: int | None = None) -> DataFrame:
     """Load new files of each landing folder (``table -> folder``) into
-    ``<raw_root>/<table>`` and wait for the run to finish. Returns records
-    and distinct source files now held by each raw table."""
+    ``<raw_root>/<table>``, all tables at the same time, and wait for the runs
+    to finish. Returns records and distinct source files now held by each raw
+    table. If one table fails the others stop, and go on from their checkpoints
+    in the next run."""
     raw_root, checkpoint_root = raw_root.rstrip("/"), checkpoint_root.rstrip("/")
-    for name, folder in landing.items():
-        q = start_append(csv_stream(spark, folder, LAKE_TABLES[name].lake_schema(), max_files),
-                         f"{raw_root}/{name}", f"{checkpoint_root}/{name}", trigger)
-        q.awaitTermination()
+    running = []
+    try:
+        for name, folder in landing.items():
+            running.append(start_append(csv_stream(spark, folder, LAKE_TABLES[name].lake_schema(), max_files),
+                                        f"{raw_root}/{name}", f"{checkpoint_root}/{name}", trigger))
+        for q in running:
+            q.awaitTermination()
+    finally:
+        for q in running:
+            q.stop()
     return raw_table_summary(spark, raw_root, list(landing))
 
 
